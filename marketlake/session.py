@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -36,12 +38,37 @@ def build_session(app_name: str = "marketlake", master: str | None = None,
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the operators rely on (UTC session time, dynamic overwrite)."""
+    """Pin the settings the operators rely on and make the package importable on executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per Spark application (like ``--py-files``).
+
+    The grouped pandas functions of the ledger and the streaming state
+    functions are pickled by reference, so workers must be able to import it.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="marketlake-pkg-"), "marketlake.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
