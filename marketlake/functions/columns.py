@@ -47,6 +47,27 @@ def ticker_list(tickers: str | list[str] | None) -> list[str]:
     return out
 
 
+# Prices carry at most 8 decimals, so they are exact integers in units of 1e-8.
+PRICE_UNITS = 100_000_000
+
+
+def price_units(col: Column | str) -> Column:
+    """A price as an exact count of 1e-8 units (long)."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.round(c * F.lit(PRICE_UNITS)).cast("long")
+
+
+def half_up_quotient(total: Column, count: Column) -> Column:
+    """round(total / count) half away from zero, in exact integer arithmetic (long operands)."""
+    a = F.abs(total) * 2 + count
+    b = count * 2
+    return ((a - F.pmod(a, b)) / b).cast("long") * F.signum(total).cast("long")
+
+
+def units_to_price(units: Column) -> Column:
+    return units.cast("double") / F.lit(float(PRICE_UNITS))
+
+
 def _python_round_series(values: pd.Series, digits: pd.Series) -> pd.Series:
     return pd.Series([
         None if v is None or v != v else round(float(v), int(d))

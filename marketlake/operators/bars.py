@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import AS_OF, schemas
-from marketlake.functions import as_of_literal, nan_to_null, parse_iso_instant
+from marketlake.functions import (as_of_literal, half_up_quotient, nan_to_null, parse_iso_instant, price_units,
+                                  units_to_price)
 
 BAR_KEYS = ["ticker", "timestamp"]
 
@@ -68,8 +69,10 @@ def silver_columns(bars: DataFrame, as_of: str = AS_OF) -> DataFrame:
         nan_to_null("open").alias("open"), nan_to_null("high").alias("high"),
         nan_to_null("low").alias("low"), nan_to_null("close").alias("close"),
         nan_to_null("volume").alias("volume"),
-        F.round(F.col("high") - F.col("low"), 8).alias("bar_range"),
-        F.round((F.col("high") + F.col("low")) / 2, 8).alias("mid_price"),
+        # Exact 8-decimal arithmetic on price units: no binary error can cross a half-way tie.
+        units_to_price(price_units("high") - price_units("low")).alias("bar_range"),
+        units_to_price(half_up_quotient(price_units("high") + price_units("low"), F.lit(2).cast("long")))
+        .alias("mid_price"),
         F.round(F.try_divide(F.col("close") - F.col("open"), F.col("open")) * 100, 4).alias("close_pct_change"),
         parse_iso_instant("processed_at").alias("processed_at"),
         as_of_literal(as_of).alias("silver_loaded_at"),

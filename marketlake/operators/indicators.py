@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import AS_OF, schemas
-from marketlake.functions import as_of_literal
+from marketlake.functions import as_of_literal, half_up_quotient, price_units, units_to_price
 from marketlake.operators import series
 
 # Rows of look-back the deepest column needs (the 50-row average); the MACD
@@ -36,16 +36,26 @@ class Frames:
         return self.w.rowsBetween(Window.unboundedPreceding, 0)
 
 
+def mean_units(units: str, frame: Window) -> Column:
+    """Half-up mean of an 8-decimal column over a frame, exact: integer sum, integer rounding.
+
+    Means of closes are rounded to 8 places; summing them as 1e-8 units keeps
+    the result independent of summation order, so ties round the same way on
+    every engine and partitioning.
+    """
+    return half_up_quotient(F.sum(units).over(frame), F.count(units).over(frame))
+
+
 def _level_moving_averages(f: Frames) -> dict[str, Column]:
     c = F.col("close")
     return {
-        "sma_5": F.round(F.avg(c).over(f.rows(5)), 8),
-        "sma_20": F.round(F.avg(c).over(f.rows(20)), 8),
-        "sma_50": F.round(F.avg(c).over(f.rows(50)), 8),
+        "_u_sma_5": mean_units("_u_close", f.rows(5)),
+        "_u_sma_20": mean_units("_u_close", f.rows(20)),
+        "_u_sma_50": mean_units("_u_close", f.rows(50)),
         # The 12- and 26-row MACD legs are simple means, as in the stored gold layout.
-        "ema_12": F.round(F.avg(c).over(f.rows(12)), 8),
-        "ema_26": F.round(F.avg(c).over(f.rows(26)), 8),
-        "_prev_close": F.lag(c).over(f.w),
+        "_u_ema_12": mean_units("_u_close", f.rows(12)),
+        "_u_ema_26": mean_units("_u_close", f.rows(26)),
+        "_u_delta": F.coalesce(F.col("_u_close") - F.lag("_u_close").over(f.w), F.lit(0).cast("long")),
         "_sd_20": F.stddev_samp(c).over(f.rows(20)),
         "volatility_20": F.round(F.stddev_samp("close_pct_change").over(f.rows(20)), 6),
         "_vol_mean": F.avg("volume").over(f.rows(20)),
@@ -56,15 +66,17 @@ def _level_moving_averages(f: Frames) -> dict[str, Column]:
 
 
 def _level_bands(pv_offset: Column, v_offset: Column) -> dict[str, Column]:
-    delta = F.coalesce(F.col("close") - F.col("_prev_close"), F.lit(0.0))
+    delta = F.col("_u_delta")
     s1 = pv_offset + F.coalesce(F.col("_pv_run"), F.lit(0.0))
     s2 = v_offset + F.coalesce(F.col("_v_run"), F.lit(0.0))
+    averages = {name: units_to_price(F.col(f"_u_{name}")) for name in ("sma_5", "sma_20", "sma_50", "ema_12", "ema_26")}
     return {
-        "macd_line": F.round(F.col("ema_12") - F.col("ema_26"), 8),
-        "_gain": F.when(delta > 0, delta).otherwise(F.lit(0.0)),
-        "_loss": F.when(delta < 0, -delta).otherwise(F.lit(0.0)),
-        "bb_upper": F.round(F.col("sma_20") + F.col("_sd_20") * 2, 8),
-        "bb_lower": F.round(F.col("sma_20") - F.col("_sd_20") * 2, 8),
+        **averages,
+        "_u_macd_line": F.col("_u_ema_12") - F.col("_u_ema_26"),
+        "_gain": F.when(delta > 0, delta).otherwise(F.lit(0).cast("long")),
+        "_loss": F.when(delta < 0, -delta).otherwise(F.lit(0).cast("long")),
+        "bb_upper": F.round(units_to_price(F.col("_u_sma_20")) + F.col("_sd_20") * 2, 8),
+        "bb_lower": F.round(units_to_price(F.col("_u_sma_20")) - F.col("_sd_20") * 2, 8),
         "volume_avg_20": F.round(F.col("_vol_mean"), 2),
         "volume_z_20": F.when(F.col("_vol_sd") > 0,
                               F.round((F.col("volume") - F.col("_vol_mean")) / F.col("_vol_sd"), 4))
@@ -76,23 +88,26 @@ def _level_bands(pv_offset: Column, v_offset: Column) -> dict[str, Column]:
 def _level_signal_lines(f: Frames) -> dict[str, Column]:
     up, lo, sma = F.col("bb_upper"), F.col("bb_lower"), F.col("sma_20")
     return {
-        "macd_signal": F.round(F.avg("macd_line").over(f.rows(9)), 8),
-        "_gain_mean": F.avg("_gain").over(f.rows(14)),
-        "_loss_mean": F.avg("_loss").over(f.rows(14)),
+        "macd_line": units_to_price(F.col("_u_macd_line")),
+        "_u_macd_signal": mean_units("_u_macd_line", f.rows(9)),
+        # Sums of gains and losses over the same 14 rows: their ratio equals the ratio of the means.
+        "_gain_sum": F.sum("_gain").over(f.rows(14)),
+        "_loss_sum": F.sum("_loss").over(f.rows(14)),
         "bb_width": F.when(sma != 0, F.round((up - lo) / sma, 6)),
         "bb_pct_b": F.when(up != lo, F.round((F.col("close") - lo) / (up - lo), 4)),
     }
 
 
 def _level_oscillators(f: Frames) -> dict[str, Column]:
-    g, lo = F.col("_gain_mean"), F.col("_loss_mean")
+    g, lo = F.col("_gain_sum").cast("double"), F.col("_loss_sum").cast("double")
     return {
-        "macd_hist": F.round(F.col("macd_line") - F.col("macd_signal"), 8),
+        "macd_signal": units_to_price(F.col("_u_macd_signal")),
+        "macd_hist": units_to_price(F.col("_u_macd_line") - F.col("_u_macd_signal")),
         "rsi_14": F.when(lo == 0, F.lit(100.0)).otherwise(F.round(100 - 100 / (1 + g / lo), 4)),
         "_prev_sma_5": F.lag("sma_5").over(f.w),
         "_prev_sma_20": F.lag("sma_20").over(f.w),
         "_prev_macd_line": F.lag("macd_line").over(f.w),
-        "_prev_macd_signal": F.lag("macd_signal").over(f.w),
+        "_prev_macd_signal": units_to_price(F.lag("_u_macd_signal").over(f.w)),
     }
 
 
@@ -124,7 +139,7 @@ def composite(vote_sum: Column, buy_at: int = 2, sell_at: int = -2) -> Column:
 
 
 def _indicator_chain(df: DataFrame, f: Frames, pv_offset: Column, v_offset: Column) -> DataFrame:
-    out = df.withColumns(_level_moving_averages(f))
+    out = df.withColumn("_u_close", price_units("close")).withColumns(_level_moving_averages(f))
     out = out.withColumns(_level_bands(pv_offset, v_offset))
     out = out.withColumns(_level_signal_lines(f))
     out = out.withColumns(_level_oscillators(f))
@@ -156,7 +171,7 @@ def indicators(silver: DataFrame, block_rows: int | None = None) -> DataFrame:
               .withColumn("volume_for_sum", F.when(F.col(series.HALO), F.lit(None)).otherwise(F.col("volume")))
               .join(offsets, ["ticker", series.BLOCK], "left"))
     f = Frames(["ticker", series.BLOCK])
-    chain = staged.withColumns(_level_moving_averages(f))
+    chain = staged.withColumn("_u_close", price_units("close")).withColumns(_level_moving_averages(f))
     chain = chain.withColumns({
         "_pv_run": F.sum(F.col("close") * F.col("volume_for_sum")).over(f.running()),
         "_v_run": F.sum("volume_for_sum").over(f.running()),

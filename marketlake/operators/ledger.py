@@ -27,7 +27,7 @@ CLOSING_SCHEMA = ("session_id string, cash double, "
                   "last_run_value double, initial_cash double")
 
 
-def classify_signals(signals: DataFrame) -> DataFrame:
+def classify_signals(signals: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per signal_id with clean ticker and signal and a status.
 
     status is ``invalid_price_or_ticker`` for an empty ticker or a missing,
@@ -40,7 +40,8 @@ def classify_signals(signals: DataFrame) -> DataFrame:
     status = (F.when(invalid, F.lit(INVALID))
               .when(F.coalesce(signal.isin("BUY", "SELL"), F.lit(False)), signal)
               .otherwise(F.lit(HOLD)))
-    return (signals.dropDuplicates(["signal_id"])
+    unique = signals.dropDuplicates(["signal_id"]) if dedup else signals
+    return (unique
             .select("signal_id", "session_id", "run_at", ticker.alias("ticker"), signal.alias("signal"),
                     "close", status.alias("status")))
 

@@ -50,25 +50,25 @@ def sma_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.sma_strict(_prices(spark, data_dir), (7, 50))
 
 
-def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_features(_prices(spark, data_dir))
 
 
 def daily_features(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
     """Feature job: the daily series with its strict 7-day average, written partitioned by ticker."""
     folder = out_folder or run_folder(spark, "daily_features")
-    features = _features(spark, data_dir)
+    features = feature_rows(spark, data_dir)
     features.repartition("ticker").write.mode("overwrite").partitionBy("ticker").parquet(folder)
     back = spark.read.schema(features.schema).parquet(folder)
     return back.select(*features.columns)
 
 
 def trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.trend_regime(_features(spark, data_dir))
+    return daily.trend_regime(feature_rows(spark, data_dir))
 
 
 def regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily.regime_flips(daily.trend_regime(_features(spark, data_dir)))
+    return daily.regime_flips(daily.trend_regime(feature_rows(spark, data_dir)))
 
 
 def regime_watch(spark: SparkSession, data_dir: str, state_folder: str | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def regime_watch(spark: SparkSession, data_dir: str, state_folder: str | None =
     folder = state_folder or run_folder(spark, "regime_watch")
     state_path, alerts_path = f"{folder}/state", f"{folder}/alerts"
     state = spark.read.parquet(state_path) if exists(spark, state_path) else None
-    alerts, new_state = daily.regime_watch(daily.trend_regime(_features(spark, data_dir)), state)
+    alerts, new_state = daily.regime_watch(daily.trend_regime(feature_rows(spark, data_dir)), state)
     alerts.write.mode("append").parquet(alerts_path)
     staged = f"{folder}/state_next"
     new_state.write.mode("overwrite").parquet(staged)
@@ -119,3 +119,82 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     series = strategy.price_series(_prices(spark, data_dir))
     equity = strategy.strategy_equity(strategy.strategy_positions(strategy.kept_rows(series)))
     return strategy.strategy_backtest(equity, strategy.buy_and_hold(series))
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+
+SCAN_VENDOR_FILES_SQL = """
+SELECT source_key,
+       split_part(regexp_extract(source_key, '([^/]+)$', 1), '_', 1) AS ticker,
+       try_strptime(regexp_extract(regexp_extract(source_key, '([^/]+)$', 1), '^[^_]*_([0-9]{8}_[0-9]{6})', 1),
+                    '%Y%m%d_%H%M%S') AS fetched_at,
+       "timestamp", open, high, low, close, volume
+FROM vendor_files
+"""
+
+_VENDOR_VALID_SQL = f"""
+SELECT *,
+       coalesce(regexp_full_match("timestamp", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?')
+                AND try_strptime(substr("timestamp", 1, 10), '%Y-%m-%d') IS NOT NULL
+                AND (close IS NULL OR regexp_full_match(trim(close), '[+-]?[0-9]+(\\.[0-9]+)?')), FALSE) AS ok
+FROM ({SCAN_VENDOR_FILES_SQL})
+"""
+
+VENDOR_CLEAN_SQL = f"""
+SELECT source_key, any_value(ticker) AS ticker, any_value(fetched_at) AS fetched_at, count(*) AS rows,
+       bool_and(ok) AS accepted,
+       CASE WHEN bool_and(ok) THEN regexp_replace(source_key, '^raw/', 'cleaned/') END AS cleaned_key
+FROM ({_VENDOR_VALID_SQL}) GROUP BY source_key
+"""
+
+NORMALIZE_VENDOR_SQL = f"""
+WITH v AS ({_VENDOR_VALID_SQL}),
+f AS (SELECT source_key FROM v GROUP BY source_key HAVING bool_and(ok))
+SELECT source_key, ticker, fetched_at,
+       CAST(strptime(substr("timestamp", 1, 10), '%Y-%m-%d') AS TIMESTAMP) AS "timestamp",
+       open, high, low, CAST(trim(close) AS DOUBLE) AS price, volume
+FROM v WHERE source_key IN (SELECT source_key FROM f)
+"""
+
+DAILY_PRICES_SQL = f"""
+SELECT ticker, "timestamp" AS date, price, volume, source_key
+FROM ({NORMALIZE_VENDOR_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp" ORDER BY fetched_at DESC, source_key DESC) = 1
+"""
+
+SMA_STRICT_SQL = f"""
+WITH p AS ({DAILY_PRICES_SQL}),
+w AS (SELECT ticker, date, price,
+             CASE WHEN count(price) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) = 7
+                  THEN avg(price) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) END AS s7,
+             CASE WHEN count(price) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) = 50
+                  THEN avg(price) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) END AS s50
+      FROM p)
+SELECT ticker, date, 7 AS "window", price, s7 AS sma FROM w
+UNION ALL
+SELECT ticker, date, 50 AS "window", price, s50 AS sma FROM w
+"""
+
+TREND_REGIME_SQL = f"""
+WITH p AS ({DAILY_PRICES_SQL}),
+f AS (SELECT ticker, date, price,
+             CASE WHEN count(price) OVER w = 7 THEN avg(price) OVER w END AS sma_7
+      FROM p WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+SELECT ticker, date, price, sma_7,
+       CASE WHEN coalesce(price > sma_7, FALSE) THEN 'BULLISH' ELSE 'BEARISH' END AS regime,
+       CASE WHEN coalesce(price > sma_7, FALSE) THEN 'BUY/HOLD' ELSE 'SELL/STAY OUT' END AS action
+FROM f
+"""
+
+REGIME_FLIPS_SQL = f"""
+WITH t AS ({TREND_REGIME_SQL}),
+l AS (SELECT *, coalesce(lag(regime) OVER (PARTITION BY ticker ORDER BY date), '') AS from_regime FROM t)
+SELECT ticker, date, price, sma_7, from_regime, regime AS to_regime FROM l WHERE from_regime <> regime
+"""
+
+BUY_AND_HOLD_SQL = f"""
+SELECT ticker, min(date) AS first_date, max(date) AS last_date,
+       arg_min(price, date) AS first_price, arg_max(price, date) AS last_price,
+       10000 * arg_max(price, date) / arg_min(price, date) AS buy_and_hold
+FROM ({DAILY_PRICES_SQL}) WHERE price IS NOT NULL GROUP BY ticker
+"""

@@ -157,3 +157,155 @@ def signal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def asof_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.asof_signal_snapshots(gold_all(spark, data_dir))
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+
+PARSED_BRONZE_SQL = """
+SELECT *,
+       try_strptime(processed_at, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z',
+                                   '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']) AS p_at,
+       CASE WHEN isnan(open) THEN NULL ELSE open END AS n_open,
+       CASE WHEN isnan(high) THEN NULL ELSE high END AS n_high,
+       CASE WHEN isnan(low) THEN NULL ELSE low END AS n_low,
+       CASE WHEN isnan(close) THEN NULL ELSE close END AS n_close,
+       CASE WHEN isnan(volume) THEN NULL ELSE volume END AS n_volume
+FROM bronze_bars
+"""
+
+DEDUP_LATEST_SQL = f"""
+WITH b AS ({PARSED_BRONZE_SQL})
+SELECT "timestamp", open, high, low, close, volume, ticker, processed_at
+FROM b
+QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp"
+    ORDER BY p_at DESC NULLS LAST, n_close DESC NULLS LAST, n_volume DESC NULLS LAST, n_open DESC NULLS LAST,
+             n_high DESC NULLS LAST, n_low DESC NULLS LAST, processed_at DESC NULLS LAST) = 1
+"""
+
+_DEDUP_FLAGS_SQL = f"""
+WITH b AS ({PARSED_BRONZE_SQL})
+SELECT *
+FROM b
+QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp"
+    ORDER BY p_at DESC NULLS LAST, n_close DESC NULLS LAST, n_volume DESC NULLS LAST, n_open DESC NULLS LAST,
+             n_high DESC NULLS LAST, n_low DESC NULLS LAST, processed_at DESC NULLS LAST) = 1
+"""
+
+CLEAN_BARS_SQL = f"""
+WITH d AS ({_DEDUP_FLAGS_SQL})
+SELECT ticker, "timestamp", n_open AS open, n_high AS high, n_low AS low, n_close AS close, n_volume AS volume,
+       (CAST(round(n_high * 100000000) AS BIGINT) - CAST(round(n_low * 100000000) AS BIGINT)) / 100000000 AS bar_range,
+       ((CAST(round(n_high * 100000000) AS BIGINT) + CAST(round(n_low * 100000000) AS BIGINT) + 1) // 2)
+         / 100000000 AS mid_price,
+       CAST(round(CAST((n_close - n_open) / n_open * 100 AS DECIMAL(38,18)), 4) AS DOUBLE) AS close_pct_change,
+       p_at AS processed_at,
+       TIMESTAMPTZ '2026-01-01 00:00:00+00' AS silver_loaded_at,
+       CAST(year(timezone('UTC', "timestamp")) AS SMALLINT) AS year,
+       CAST(month(timezone('UTC', "timestamp")) AS TINYINT) AS month,
+       CAST(day(timezone('UTC', "timestamp")) AS TINYINT) AS day
+FROM d
+WHERE n_open IS NOT NULL AND n_high IS NOT NULL AND n_low IS NOT NULL AND n_close IS NOT NULL
+  AND NOT n_high < n_low AND n_open > 0 AND n_close > 0 AND coalesce(n_volume >= 0, TRUE)
+"""
+
+DUPLICATE_COUNT_SQL = """
+SELECT ticker, count(*) AS rows, count(DISTINCT "timestamp") AS distinct_bars,
+       count(*) - count(DISTINCT "timestamp") AS duplicates
+FROM bronze_bars GROUP BY ticker
+"""
+
+DQ_NULL_PROFILE_SQL = f"""
+WITH d AS ({_DEDUP_FLAGS_SQL}),
+c AS (
+  SELECT ticker, count(*) AS n,
+         count(*) FILTER (WHERE "timestamp" IS NULL) AS "timestamp",
+         count(*) FILTER (WHERE n_open IS NULL) AS open, count(*) FILTER (WHERE n_high IS NULL) AS high,
+         count(*) FILTER (WHERE n_low IS NULL) AS low, count(*) FILTER (WHERE n_close IS NULL) AS close
+  FROM d GROUP BY ticker)
+SELECT ticker, "column", null_count, null_count / n AS null_share
+FROM c UNPIVOT (null_count FOR "column" IN ("timestamp", open, high, low, close))
+"""
+
+LATE_BAR_REPORT_SQL = f"""
+WITH b AS ({PARSED_BRONZE_SQL})
+SELECT ticker, count(*) AS rows, count(*) FILTER (WHERE p_at IS NULL) AS unparsed_rows,
+       count(*) FILTER (WHERE epoch_us(p_at) - epoch_us("timestamp") > CAST(172800000000 AS BIGINT)) AS late_rows,
+       max((epoch_us(p_at) - epoch_us("timestamp")) / 3600000000.0) AS max_delay_hours
+FROM b GROUP BY ticker
+"""
+
+TICKER_SUMMARY_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL})
+SELECT ticker, count(*) AS total_rows, min("timestamp") AS earliest, max("timestamp") AS latest,
+       CAST(round(CAST(avg(close) AS DECIMAL(38,18)), 4) AS DOUBLE) AS avg_close, CAST(round(CAST(avg(volume) AS DECIMAL(38,18)), 2) AS DOUBLE) AS avg_volume
+FROM s GROUP BY ticker
+"""
+
+FILTER_LOOKBACK_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL})
+SELECT * FROM s WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 48 HOUR
+"""
+
+ORDERED_PREVIEW_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY ticker, "timestamp") AS INTEGER) AS rank, ticker, "timestamp", close
+FROM s ORDER BY ticker, "timestamp" LIMIT 20
+"""
+
+def _exact_mean_sql(units: str, frame: str) -> str:
+    """Half-up mean of 1e-8 price units over a frame, in integer arithmetic."""
+    total, n = f"sum({units}) OVER (w {frame})", f"count({units}) OVER (w {frame})"
+    return f"((2 * abs({total}) + {n}) // (2 * {n}) * sign({total})) / 100000000"
+
+
+TREND_AVERAGES_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL}), u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s)
+SELECT ticker, "timestamp", close,
+       {_exact_mean_sql("uc", "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW")} AS sma_5,
+       {_exact_mean_sql("uc", "ROWS BETWEEN 19 PRECEDING AND CURRENT ROW")} AS sma_20,
+       {_exact_mean_sql("uc", "ROWS BETWEEN 49 PRECEDING AND CURRENT ROW")} AS sma_50,
+       {_exact_mean_sql("uc", "ROWS BETWEEN 11 PRECEDING AND CURRENT ROW")} AS ema_12,
+       {_exact_mean_sql("uc", "ROWS BETWEEN 25 PRECEDING AND CURRENT ROW")} AS ema_26
+FROM u WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp")
+"""
+
+RSI_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL}), u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s),
+d AS (SELECT ticker, "timestamp", close,
+             coalesce(uc - lag(uc) OVER (PARTITION BY ticker ORDER BY "timestamp"), 0) AS delta FROM u),
+m AS (SELECT ticker, "timestamp", close,
+             sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER w AS g,
+             sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER w AS l
+      FROM d WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp" ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT ticker, "timestamp", close,
+       CASE WHEN l = 0 THEN 100.0
+            ELSE CAST(round(CAST(100 - 100 / (1 + CAST(g AS DOUBLE) / CAST(l AS DOUBLE)) AS DECIMAL(38,18)), 4) AS DOUBLE)
+       END AS rsi_14
+FROM m
+"""
+
+VOLATILITY_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL})
+SELECT ticker, "timestamp", close_pct_change,
+       CAST(round(CAST(stddev_samp(close_pct_change) OVER (PARTITION BY ticker ORDER BY "timestamp"
+             ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS DECIMAL(38,18)), 6) AS DOUBLE) AS volatility_20
+FROM s
+"""
+
+VOLUME_ZSCORE_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL}),
+m AS (SELECT ticker, "timestamp", volume, avg(volume) OVER w AS m, stddev_samp(volume) OVER w AS sd
+      FROM s WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp" ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT ticker, "timestamp", volume, CAST(round(CAST(m AS DECIMAL(38,18)), 2) AS DOUBLE) AS volume_avg_20,
+       CASE WHEN sd > 0 THEN CAST(round(CAST((volume - m) / sd AS DECIMAL(38,18)), 4) AS DOUBLE) ELSE 0.0 END AS volume_z_20
+FROM m
+"""
+
+VWAP_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL}),
+c AS (SELECT ticker, "timestamp", close, volume,
+             sum(close * volume) OVER w AS s1, sum(volume) OVER w AS s2
+      FROM s WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT ticker, "timestamp", close, volume, CASE WHEN s2 <> 0 THEN CAST(round(CAST(s1 / s2 AS DECIMAL(38,18)), 8) AS DOUBLE) END AS vwap
+FROM c
+"""

@@ -145,3 +145,82 @@ def paper_trading_run(spark: SparkSession, data_dir: str, out_folder: str | None
         "total_trades",
         (F.col("last_run_value") - F.col("initial_cash")).alias("_pnl"),
     ).withColumn("total_pnl", py_round(F.col("_pnl"), 2)).drop("_pnl")
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+
+CLASSIFY_SIGNALS_SQL = """
+WITH u AS (SELECT DISTINCT ON (signal_id) * FROM trade_signals),
+c AS (SELECT signal_id, session_id, run_at, upper(trim(ticker)) AS ticker, upper(trim(signal)) AS signal, close FROM u)
+SELECT *, CASE WHEN ticker IS NULL OR ticker = '' OR close IS NULL OR isnan(close) OR close <= 0
+               THEN 'invalid_price_or_ticker'
+               WHEN signal IN ('BUY', 'SELL') THEN signal ELSE 'signal_is_hold' END AS status
+FROM c
+"""
+
+FILTER_TICKERS_SQL = """
+WITH items AS (
+  SELECT DISTINCT session_id, upper(trim(t)) AS ticker
+  FROM accounts, unnest(string_split(coalesce(tickers, ''), ',')) AS x(t)
+  WHERE upper(trim(t)) <> '')
+SELECT session_id, ticker, FALSE AS all_tickers FROM items
+UNION ALL
+SELECT session_id, NULL AS ticker, TRUE AS all_tickers FROM accounts
+WHERE session_id NOT IN (SELECT session_id FROM items)
+"""
+
+PORTFOLIO_STATE_SQL = """
+SELECT a.session_id,
+       CASE WHEN p.session_id IS NULL THEN a.initial_cash ELSE p.cash END AS cash,
+       CASE WHEN p.session_id IS NULL THEN [] ELSE p.positions END AS positions,
+       CASE WHEN p.session_id IS NULL THEN 0 ELSE p.total_trades END AS total_trades,
+       CASE WHEN p.session_id IS NULL THEN a.created_at ELSE p.created_at END AS created_at,
+       CASE WHEN p.session_id IS NULL THEN NULL ELSE p.updated_at END AS updated_at,
+       p.session_id IS NULL AS seeded
+FROM accounts a LEFT JOIN portfolios p USING (session_id)
+"""
+
+LOOKUP_PORTFOLIO_SQL = "SELECT * FROM portfolios WHERE session_id = 'default'"
+
+RECENT_TRADES_SQL = """
+SELECT session_id, CAST(row_number() OVER (PARTITION BY session_id ORDER BY "timestamp" DESC, trade_id) AS INTEGER) AS rank,
+       trade_id, ticker, action, quantity, price, notional, signal, pnl, "timestamp"
+FROM trade_log
+QUALIFY rank <= 50
+"""
+
+ACCOUNT_TRADE_STATS_SQL = """
+WITH f AS (SELECT session_id, ticker, action, quantity, price, notional, signal, pnl, "timestamp", count(*) AS copies
+           FROM trade_log GROUP BY ALL)
+SELECT session_id, sum(copies) AS rows, count(*) AS fills,
+       count(*) FILTER (WHERE action = 'BUY') AS buys, count(*) FILTER (WHERE action = 'SELL') AS sells,
+       CAST(round(CAST(coalesce(sum(pnl) FILTER (WHERE action = 'SELL'), 0) AS DECIMAL(38,18)), 2) AS DOUBLE) AS realized_pnl,
+       count(*) FILTER (WHERE action = 'SELL' AND pnl > 0) AS winning_sells,
+       sum(copies) - count(*) AS retried_rows, min("timestamp") AS first_trade, max("timestamp") AS last_trade
+FROM f GROUP BY session_id
+"""
+
+TRADE_LOG_CHECK_SQL = """
+SELECT 'retried_fill' AS "check",
+       (SELECT count(*) FROM trade_log) - (SELECT count(*) FROM (SELECT DISTINCT session_id, ticker, action, quantity,
+        price, notional, signal, pnl, "timestamp" FROM trade_log)) AS violations
+UNION ALL SELECT 'bad_action', count(*) FILTER (WHERE action NOT IN ('BUY', 'SELL')) FROM trade_log
+UNION ALL SELECT 'notional_mismatch', count(*) FILTER (WHERE abs(notional - quantity * price) > 0.0051) FROM trade_log
+UNION ALL SELECT 'buy_with_pnl', count(*) FILTER (WHERE action = 'BUY' AND pnl <> 0) FROM trade_log
+UNION ALL SELECT 'non_positive_amount', count(*) FILTER (WHERE quantity <= 0 OR price <= 0) FROM trade_log
+UNION ALL SELECT 'signal_differs', count(*) FILTER (WHERE signal <> action) FROM trade_log
+"""
+
+PORTFOLIO_RECONCILE_SQL = """
+WITH last AS (
+  SELECT session_id, ticker, action, quantity FROM trade_log
+  QUALIFY row_number() OVER (PARTITION BY session_id, ticker ORDER BY "timestamp" DESC, trade_id DESC) = 1),
+logged AS (SELECT session_id, ticker, CASE WHEN action = 'BUY' THEN quantity END AS logged_qty FROM last),
+stored AS (SELECT session_id, p.ticker AS ticker, p.qty AS stored_qty
+           FROM (SELECT session_id, unnest(positions) AS p FROM portfolios))
+SELECT coalesce(s.session_id, l.session_id) AS session_id, coalesce(s.ticker, l.ticker) AS ticker,
+       s.stored_qty, l.logged_qty
+FROM stored s FULL OUTER JOIN logged l ON s.session_id = l.session_id AND s.ticker = l.ticker
+WHERE (s.stored_qty IS NULL) <> (l.logged_qty IS NULL)
+   OR (s.stored_qty IS NOT NULL AND l.logged_qty IS NOT NULL AND abs(s.stored_qty - l.logged_qty) > 1e-8)
+"""

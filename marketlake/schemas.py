@@ -63,7 +63,7 @@ SNAPSHOT_COLUMNS = [
     "signal_golden_cross", "signal_macd", "signal_rsi", "signal_bb", "signal_composite",
 ]
 
-SNAPSHOT = T.StructType([f for f in GOLD.fields if f.name in SNAPSHOT_COLUMNS])
+SNAPSHOT = T.StructType([GOLD[c] for c in SNAPSHOT_COLUMNS])
 
 POSITION = T.StructType([
     T.StructField("ticker", T.StringType()),

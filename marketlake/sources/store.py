@@ -32,6 +32,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.getFileStatus(hpath).isDirectory()
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     fs, hpath = _fs(spark, path)

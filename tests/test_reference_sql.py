@@ -1,0 +1,54 @@
+"""Each query against its DuckDB reference SQL on the sf0.01 tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from marketlake.plans import daily, hourly, logs, trading
+from tests.compare import duck, mismatches
+
+CASES = {
+    "dedup_latest": (hourly.dedup_latest, hourly.DEDUP_LATEST_SQL),
+    "clean_bars": (hourly.clean_bars, hourly.CLEAN_BARS_SQL),
+    "duplicate_count": (hourly.duplicate_count, hourly.DUPLICATE_COUNT_SQL),
+    "dq_null_profile": (hourly.dq_null_profile, hourly.DQ_NULL_PROFILE_SQL),
+    "late_bar_report": (hourly.late_bar_report, hourly.LATE_BAR_REPORT_SQL),
+    "ticker_summary": (hourly.ticker_summary, hourly.TICKER_SUMMARY_SQL),
+    "filter_lookback": (hourly.filter_lookback, hourly.FILTER_LOOKBACK_SQL),
+    "ordered_preview": (hourly.ordered_preview, hourly.ORDERED_PREVIEW_SQL),
+    "trend_averages": (hourly.trend_averages, hourly.TREND_AVERAGES_SQL),
+    "rsi": (hourly.rsi, hourly.RSI_SQL),
+    "volatility": (hourly.volatility, hourly.VOLATILITY_SQL),
+    "volume_zscore": (hourly.volume_zscore, hourly.VOLUME_ZSCORE_SQL),
+    "vwap": (hourly.vwap, hourly.VWAP_SQL),
+    "scan_vendor_files": (daily.scan_vendor_files, daily.SCAN_VENDOR_FILES_SQL),
+    "vendor_clean": (daily.vendor_clean, daily.VENDOR_CLEAN_SQL),
+    "normalize_vendor": (daily.normalize_vendor, daily.NORMALIZE_VENDOR_SQL),
+    "daily_prices": (daily.daily_prices, daily.DAILY_PRICES_SQL),
+    "sma_strict": (daily.sma_strict, daily.SMA_STRICT_SQL),
+    "trend_regime": (daily.trend_regime, daily.TREND_REGIME_SQL),
+    "regime_flips": (daily.regime_flips, daily.REGIME_FLIPS_SQL),
+    "buy_and_hold": (daily.buy_and_hold, daily.BUY_AND_HOLD_SQL),
+    "ingest_alerts": (logs.ingest_alerts, logs.INGEST_ALERTS_SQL),
+    "service_log_summary": (logs.service_log_summary, logs.SERVICE_LOG_SUMMARY_SQL),
+    "classify_signals": (trading.classify_signals, trading.CLASSIFY_SIGNALS_SQL),
+    "filter_tickers": (trading.filter_tickers, trading.FILTER_TICKERS_SQL),
+    "portfolio_state": (trading.portfolio_state, trading.PORTFOLIO_STATE_SQL),
+    "lookup_portfolio": (trading.lookup_portfolio, trading.LOOKUP_PORTFOLIO_SQL),
+    "recent_trades": (trading.recent_trades, trading.RECENT_TRADES_SQL),
+    "account_trade_stats": (trading.account_trade_stats, trading.ACCOUNT_TRADE_STATS_SQL),
+    "trade_log_check": (trading.trade_log_check, trading.TRADE_LOG_CHECK_SQL),
+    "portfolio_reconcile": (trading.portfolio_reconcile, trading.PORTFOLIO_RECONCILE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, name, folder):
+    fn, sql = CASES[name]
+    data_dir = f"{data_root}/{folder}"
+    df = fn(spark, data_dir)
+    cols, expected = duck(data_dir, sql)
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols], (df.columns, cols)
+    bad = mismatches(df.collect(), expected, df.columns)
+    assert not bad, bad[:5]
