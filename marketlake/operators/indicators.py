@@ -36,25 +36,41 @@ class Frames:
         return self.w.rowsBetween(Window.unboundedPreceding, 0)
 
 
-def mean_units(units: str, frame: Window) -> Column:
-    """Half-up mean of an 8-decimal column over a frame, exact: integer sum, integer rounding.
+def _cum(units: str) -> Column:
+    return F.col(units).cast("decimal(38,0)")
 
-    Means of closes are rounded to 8 places; summing them as 1e-8 units keeps
-    the result independent of summation order, so ties round the same way on
+
+def trailing_sum(cum: str, n: int, f: Frames) -> Column:
+    """Exact sum of the last ``n`` rows from a running total: total now minus total n rows back.
+
+    Running totals and offsets cost O(1) per row, where a sliding frame
+    re-adds its whole frame on every row. Totals are DECIMAL(38,0), so they
+    cannot overflow for any realistic series length.
+    """
+    back = F.lag(cum, n).over(f.w)
+    return (F.col(cum) - F.coalesce(back, F.lit(0).cast("decimal(38,0)"))).cast("long")
+
+
+def trailing_count(n: int) -> Column:
+    """Rows in a trailing frame of ``n``: fewer at the start of the partition."""
+    return F.least(F.col("_rn"), F.lit(n).cast("long"))
+
+
+def mean_units(cum: str, n: int, f: Frames) -> Column:
+    """Half-up mean of an 8-decimal column over the last ``n`` rows, exact in integer arithmetic.
+
+    Means of closes are rounded to 8 places; working in 1e-8 units keeps the
+    result independent of summation order, so ties round the same way on
     every engine and partitioning.
     """
-    return half_up_quotient(F.sum(units).over(frame), F.count(units).over(frame))
+    return half_up_quotient(trailing_sum(cum, n, f), trailing_count(n))
 
 
-def _level_moving_averages(f: Frames) -> dict[str, Column]:
+def _level_running(f: Frames) -> dict[str, Column]:
     c = F.col("close")
     return {
-        "_u_sma_5": mean_units("_u_close", f.rows(5)),
-        "_u_sma_20": mean_units("_u_close", f.rows(20)),
-        "_u_sma_50": mean_units("_u_close", f.rows(50)),
-        # The 12- and 26-row MACD legs are simple means, as in the stored gold layout.
-        "_u_ema_12": mean_units("_u_close", f.rows(12)),
-        "_u_ema_26": mean_units("_u_close", f.rows(26)),
+        "_rn": F.row_number().over(f.w).cast("long"),
+        "_cum_close": F.sum(_cum("_u_close")).over(f.running()),
         "_u_delta": F.coalesce(F.col("_u_close") - F.lag("_u_close").over(f.w), F.lit(0).cast("long")),
         "_sd_20": F.stddev_samp(c).over(f.rows(20)),
         "volatility_20": F.round(F.stddev_samp("close_pct_change").over(f.rows(20)), 6),
@@ -65,16 +81,28 @@ def _level_moving_averages(f: Frames) -> dict[str, Column]:
     }
 
 
+def _level_moving_averages(f: Frames) -> dict[str, Column]:
+    gain = F.when(F.col("_u_delta") > 0, F.col("_u_delta")).otherwise(F.lit(0).cast("long"))
+    loss = F.when(F.col("_u_delta") < 0, -F.col("_u_delta")).otherwise(F.lit(0).cast("long"))
+    return {
+        "_u_sma_5": mean_units("_cum_close", 5, f),
+        "_u_sma_20": mean_units("_cum_close", 20, f),
+        "_u_sma_50": mean_units("_cum_close", 50, f),
+        # The 12- and 26-row MACD legs are simple means, as in the stored gold layout.
+        "_u_ema_12": mean_units("_cum_close", 12, f),
+        "_u_ema_26": mean_units("_cum_close", 26, f),
+        "_cum_gain": F.sum(gain.cast("decimal(38,0)")).over(f.running()),
+        "_cum_loss": F.sum(loss.cast("decimal(38,0)")).over(f.running()),
+    }
+
+
 def _level_bands(pv_offset: Column, v_offset: Column) -> dict[str, Column]:
-    delta = F.col("_u_delta")
     s1 = pv_offset + F.coalesce(F.col("_pv_run"), F.lit(0.0))
     s2 = v_offset + F.coalesce(F.col("_v_run"), F.lit(0.0))
     averages = {name: units_to_price(F.col(f"_u_{name}")) for name in ("sma_5", "sma_20", "sma_50", "ema_12", "ema_26")}
     return {
         **averages,
         "_u_macd_line": F.col("_u_ema_12") - F.col("_u_ema_26"),
-        "_gain": F.when(delta > 0, delta).otherwise(F.lit(0).cast("long")),
-        "_loss": F.when(delta < 0, -delta).otherwise(F.lit(0).cast("long")),
         "bb_upper": F.round(units_to_price(F.col("_u_sma_20")) + F.col("_sd_20") * 2, 8),
         "bb_lower": F.round(units_to_price(F.col("_u_sma_20")) - F.col("_sd_20") * 2, 8),
         "volume_avg_20": F.round(F.col("_vol_mean"), 2),
@@ -89,25 +117,36 @@ def _level_signal_lines(f: Frames) -> dict[str, Column]:
     up, lo, sma = F.col("bb_upper"), F.col("bb_lower"), F.col("sma_20")
     return {
         "macd_line": units_to_price(F.col("_u_macd_line")),
-        "_u_macd_signal": mean_units("_u_macd_line", f.rows(9)),
+        "_cum_macd": F.sum(_cum("_u_macd_line")).over(f.running()),
+        "_prev_sma_5": F.lag("sma_5").over(f.w),
+        "_prev_sma_20": F.lag("sma_20").over(f.w),
+        "_prev_macd_line": units_to_price(F.lag("_u_macd_line").over(f.w)),
         # Sums of gains and losses over the same 14 rows: their ratio equals the ratio of the means.
-        "_gain_sum": F.sum("_gain").over(f.rows(14)),
-        "_loss_sum": F.sum("_loss").over(f.rows(14)),
+        "_gain_sum": trailing_sum("_cum_gain", 14, f),
+        "_loss_sum": trailing_sum("_cum_loss", 14, f),
         "bb_width": F.when(sma != 0, F.round((up - lo) / sma, 6)),
         "bb_pct_b": F.when(up != lo, F.round((F.col("close") - lo) / (up - lo), 4)),
     }
 
 
+def _level_macd_signal(f: Frames) -> dict[str, Column]:
+    """The 9-row MACD signal line now and on the previous row, from one running total."""
+    zero = F.lit(0).cast("decimal(38,0)")
+    prev_sum = (F.lag("_cum_macd", 1).over(f.w) - F.coalesce(F.lag("_cum_macd", 10).over(f.w), zero)).cast("long")
+    prev_n = F.least(F.col("_rn") - 1, F.lit(9).cast("long"))
+    return {
+        "_u_macd_signal": mean_units("_cum_macd", 9, f),
+        "_u_prev_macd_signal": F.when(F.col("_rn") > 1, half_up_quotient(prev_sum, prev_n)),
+    }
+
+
 def _level_oscillators(f: Frames) -> dict[str, Column]:
     g, lo = F.col("_gain_sum").cast("double"), F.col("_loss_sum").cast("double")
     return {
         "macd_signal": units_to_price(F.col("_u_macd_signal")),
         "macd_hist": units_to_price(F.col("_u_macd_line") - F.col("_u_macd_signal")),
         "rsi_14": F.when(lo == 0, F.lit(100.0)).otherwise(F.round(100 - 100 / (1 + g / lo), 4)),
-        "_prev_sma_5": F.lag("sma_5").over(f.w),
-        "_prev_sma_20": F.lag("sma_20").over(f.w),
-        "_prev_macd_line": F.lag("macd_line").over(f.w),
-        "_prev_macd_signal": units_to_price(F.lag("_u_macd_signal").over(f.w)),
+        "_prev_macd_signal": units_to_price(F.col("_u_prev_macd_signal")),
     }
 
 
@@ -138,10 +177,15 @@ def composite(vote_sum: Column, buy_at: int = 2, sell_at: int = -2) -> Column:
             .otherwise(F.lit("HOLD")))
 
 
-def _indicator_chain(df: DataFrame, f: Frames, pv_offset: Column, v_offset: Column) -> DataFrame:
-    out = df.withColumn("_u_close", price_units("close")).withColumns(_level_moving_averages(f))
+def _chain(df: DataFrame, f: Frames, running: dict[str, Column] | None, pv_offset: Column,
+           v_offset: Column) -> DataFrame:
+    out = df.withColumn("_u_close", price_units("close")).withColumns(_level_running(f))
+    if running:
+        out = out.withColumns(running)
+    out = out.withColumns(_level_moving_averages(f))
     out = out.withColumns(_level_bands(pv_offset, v_offset))
     out = out.withColumns(_level_signal_lines(f))
+    out = out.withColumns(_level_macd_signal(f))
     out = out.withColumns(_level_oscillators(f))
     out = out.withColumns(vote_columns())
     vote_sum = (F.col("signal_golden_cross").cast("int") + F.col("signal_macd").cast("int")
@@ -159,31 +203,21 @@ def indicators(silver: DataFrame, block_rows: int | None = None) -> DataFrame:
     the earlier blocks. Both give the same values.
     """
     if not block_rows:
-        return _indicator_chain(silver, Frames(["ticker"]), F.lit(0.0), F.lit(0.0))
+        return _chain(silver, Frames(["ticker"]), None, F.lit(0.0), F.lit(0.0))
     pos = series.add_positions(silver, "ticker", "timestamp")
     blocked = series.with_halo(pos, block_rows, WARMUP_ROWS)
     own = blocked.where(~F.col(series.HALO))
     offsets = series.block_offsets(
         own.withColumn("_pv", F.col("close") * F.col("volume")),
         "ticker", {"_pv_off": "_pv", "_v_off": "volume"})
-    # Halo rows have their own sums zeroed so they do not enter the block's running totals.
-    staged = (blocked
-              .withColumn("volume_for_sum", F.when(F.col(series.HALO), F.lit(None)).otherwise(F.col("volume")))
-              .join(offsets, ["ticker", series.BLOCK], "left"))
+    staged = blocked.join(offsets, ["ticker", series.BLOCK], "left")
     f = Frames(["ticker", series.BLOCK])
-    chain = staged.withColumn("_u_close", price_units("close")).withColumns(_level_moving_averages(f))
-    chain = chain.withColumns({
-        "_pv_run": F.sum(F.col("close") * F.col("volume_for_sum")).over(f.running()),
-        "_v_run": F.sum("volume_for_sum").over(f.running()),
-    })
-    chain = chain.withColumns(_level_bands(F.coalesce(F.col("_pv_off"), F.lit(0.0)),
-                                           F.coalesce(F.col("_v_off"), F.lit(0.0))))
-    chain = chain.withColumns(_level_signal_lines(f))
-    chain = chain.withColumns(_level_oscillators(f))
-    chain = chain.withColumns(vote_columns())
-    vote_sum = (F.col("signal_golden_cross").cast("int") + F.col("signal_macd").cast("int")
-                + F.col("signal_rsi").cast("int") + F.col("signal_bb").cast("int"))
-    chain = chain.withColumn("vote_sum", vote_sum).withColumn("signal_composite", composite(F.col("vote_sum")))
+    # Halo rows only warm up the frames; they add nothing to the block's VWAP totals.
+    own_volume = F.when(F.col(series.HALO), F.lit(None)).otherwise(F.col("volume"))
+    running = {"_pv_run": F.sum(F.col("close") * own_volume).over(f.running()),
+               "_v_run": F.sum(own_volume).over(f.running())}
+    chain = _chain(staged, f, running, F.coalesce(F.col("_pv_off"), F.lit(0.0)),
+                   F.coalesce(F.col("_v_off"), F.lit(0.0)))
     return chain.where(~F.col(series.HALO))
 
 

@@ -24,28 +24,29 @@ def silver(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     return bars.clean_bars(bronze(spark, data_dir), as_of)
 
 
-def block_rows_for(spark: SparkSession, silver_df: DataFrame) -> int | None:
+def block_rows_for(spark: SparkSession, rows: DataFrame) -> int | None:
     """Block size for the indicator windows, or None when every ticker fits one task.
 
-    Reads one number: the row count of the largest ticker, from a partial
-    aggregate over the silver rows.
+    ``rows`` is any superset of the bars per ticker (raw bronze is enough: it
+    holds at least as many rows as silver), so the check is one partial
+    count over a column-pruned scan and never re-runs the cleaning. Setting
+    ``marketlake.indicators.blockRows`` to 0 turns blocking off.
     """
     limit = int(spark.conf.get("marketlake.indicators.blockRows", str(DEFAULT_BLOCK_ROWS)))
-    largest = (silver_df.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
+    if limit <= 0:
+        return None
+    largest = (rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
                .agg(F.max("n").alias("m")).first()["m"])
     return limit if largest is not None and largest > limit else None
 
 
-def gold(spark: SparkSession, silver_df: DataFrame, as_of: str = AS_OF) -> DataFrame:
-    return indicators.gold_features(silver_df, as_of, block_rows_for(spark, silver_df))
-
-
 def gold_all(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Gold rows over the whole clean history."""
-    return gold(spark, silver(spark, data_dir, as_of), as_of)
+    raw = bronze(spark, data_dir)
+    return indicators.gold_features(bars.clean_bars(raw, as_of), as_of, block_rows_for(spark, raw))
 
 
 def indicator_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Every indicator column (and vote_sum) per clean bar."""
-    s = silver(spark, data_dir, as_of)
-    return indicators.indicators(s, block_rows_for(spark, s))
+    raw = bronze(spark, data_dir)
+    return indicators.indicators(bars.clean_bars(raw, as_of), block_rows_for(spark, raw))

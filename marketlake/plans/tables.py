@@ -44,10 +44,8 @@ def silver_backfill_job(spark: SparkSession, bronze_df: DataFrame, silver_path:
     deduped = bars.dedup_latest(bronze_df)
     good, bad = bars.split_clean_and_quarantine(deduped, as_of)
     store.write_partitioned(good, silver_path)
-    bad_out = bad.withColumn("year", F.year("timestamp").cast("smallint")) \
-                 .withColumn("month", F.month("timestamp").cast("tinyint")) \
-                 .withColumn("day", F.dayofmonth("timestamp").cast("tinyint"))
-    store.write_partitioned(bad_out, quarantine_path)
+    # Quarantined bars are few; one folder per ticker keeps them in a handful of files.
+    store.write_partitioned(bad, quarantine_path, ["ticker"])
     silver_back = store.read_table(spark, silver_path, schemas.SILVER)
     quarantined = spark.read.parquet(quarantine_path)
     counts = quality.duplicate_count(bronze_df)
@@ -98,17 +96,21 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rows(spark: SparkSession, silver_df: DataFrame, as_of: str = AS_OF, lookback_days: int = 90,
-              fresh_hours: int = 48) -> DataFrame:
-    """Gold over the last ``lookback_days`` of silver, trimmed to the last ``fresh_hours`` after the windows."""
+              fresh_hours: int = 48, sizing: DataFrame | None = None) -> DataFrame:
+    """Gold over the last ``lookback_days`` of silver, trimmed to the last ``fresh_hours`` after the windows.
+
+    ``sizing`` is a cheap superset of the rows per ticker (such as the raw
+    scan) used to decide whether hot tickers need blocked windows.
+    """
     loaded = bars.filter_lookback(silver_df, as_of, days=lookback_days)
-    gold = indicators.gold_features(loaded, as_of, block_rows_for(spark, loaded))
+    gold = indicators.gold_features(loaded, as_of, block_rows_for(spark, loaded if sizing is None else sizing))
     return bars.filter_lookback(gold, as_of, hours=fresh_hours)
 
 
 def gold_refresh_job(spark: SparkSession, silver_df: DataFrame, gold_path: str, snapshot_path: str,
-                     as_of: str = AS_OF) -> DataFrame:
+                     as_of: str = AS_OF, sizing: DataFrame | None = None) -> DataFrame:
     """Hourly gold job: recompute, upsert the fresh rows, republish the snapshot; returns the fresh rows."""
-    fresh = gold_rows(spark, silver_df, as_of)
+    fresh = gold_rows(spark, silver_df, as_of, sizing=sizing)
     staged = f"{gold_path}_fresh"
     fresh.write.mode("overwrite").parquet(staged)
     kept = spark.read.schema(schemas.GOLD).parquet(staged)
@@ -121,33 +123,38 @@ def gold_refresh_job(spark: SparkSession, silver_df: DataFrame, gold_path: str,
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "gold_refresh")
-    return gold_refresh_job(spark, silver(spark, data_dir), f"{folder}/gold", f"{folder}/snapshot")
+    raw = bronze(spark, data_dir)
+    return gold_refresh_job(spark, bars.clean_bars(raw), f"{folder}/gold", f"{folder}/snapshot", sizing=raw)
 
 
 def publish_signal_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the newest fresh gold row per ticker as one file and return it as read back."""
     folder = run_folder(spark, "snapshot")
-    fresh = gold_rows(spark, silver(spark, data_dir))
+    raw = bronze(spark, data_dir)
+    fresh = gold_rows(spark, bars.clean_bars(raw), sizing=raw)
     store.publish_snapshot(signals.latest_per_ticker(fresh), f"{folder}/snapshot")
     return store.read_snapshot(spark, f"{folder}/snapshot")
 
 
-def gold_backfill_job(spark: SparkSession, silver_df: DataFrame, gold_path: str, as_of: str = AS_OF) -> DataFrame:
+def gold_backfill_job(spark: SparkSession, silver_df: DataFrame, gold_path: str, as_of: str = AS_OF,
+                      sizing: DataFrame | None = None) -> DataFrame:
     """Rebuild gold over the whole clean history (overwrite) and report signal counts per ticker."""
-    gold = indicators.gold_features(silver_df, as_of, block_rows_for(spark, silver_df))
+    gold = indicators.gold_features(silver_df, as_of, block_rows_for(spark, silver_df if sizing is None else sizing))
     store.write_partitioned(gold, gold_path)
     return signals.signal_counts(store.read_table(spark, gold_path, schemas.GOLD))
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold_backfill_job(spark, silver(spark, data_dir), f"{run_folder(spark, 'gold')}/gold")
+    raw = bronze(spark, data_dir)
+    return gold_backfill_job(spark, bars.clean_bars(raw), f"{run_folder(spark, 'gold')}/gold", sizing=raw)
 
 
 def scan_table(spark: SparkSession, data_dir: str, tickers: str = "qvx", lookback_days: int = 90,
                as_of: str = AS_OF) -> DataFrame:
     """Write the gold table, then read it back for a ticker list and a lookback, pruning partitions."""
     path = f"{run_folder(spark, 'gold')}/gold"
-    gold = indicators.gold_features(silver(spark, data_dir), as_of)
+    raw = bronze(spark, data_dir)
+    gold = indicators.gold_features(bars.clean_bars(raw, as_of), as_of, block_rows_for(spark, raw))
     store.write_partitioned(gold, path)
     since = as_of_literal(as_of) - F.make_dt_interval(F.lit(lookback_days))
     return store.read_table(spark, path, schemas.GOLD, tickers, since)
@@ -169,7 +176,7 @@ def row_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFr
     """Row counts of one hourly run, as a single aggregate over tagged counts."""
     raw = bronze(spark, data_dir)
     clean = bars.clean_bars(raw, as_of)
-    fresh = gold_rows(spark, clean, as_of)
+    fresh = gold_rows(spark, clean, as_of, sizing=raw)
     parts = [
         bars.filter_lookback(raw, as_of, hours=48).select(F.lit("bronze_rows_48h").alias("k"), F.lit(1).alias("v")),
         bars.filter_lookback(clean, as_of, days=90).select(F.lit("silver_rows_90d").alias("k"), F.lit(1).alias("v")),

@@ -48,10 +48,21 @@ def _staging(path: str) -> str:
     return f"{path.rstrip('/')}_staging_{uuid.uuid4().hex[:12]}"
 
 
+def by_partition(df: DataFrame, parts: list[str]) -> DataFrame:
+    """Cluster rows by their table partition so each partition folder gets one file.
+
+    The shuffle gets an explicit width (the session's shuffle partitions):
+    adaptive execution would otherwise merge a small input into one task,
+    which then writes every partition folder one after another.
+    """
+    width = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(width, *parts)
+
+
 def write_partitioned(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table (content and schema), partitioned by ticker and date."""
     parts = partition_by or PARTITION_COLUMNS
-    (df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (by_partition(df, parts).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*parts).parquet(path))
 
 
@@ -91,9 +102,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
     merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
     staging = _staging(path)
     try:
-        merged.repartition(*parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
+        by_partition(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
         staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        (staged.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_partition(staged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(path))
     finally:
         remove_own(spark, staging)
@@ -109,10 +120,10 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
     src = read_table(spark, path, schema, tickers)
     staging = _staging(path)
     try:
-        (src.repartition(*parts).sortWithinPartitions(*parts, order)
+        (by_partition(src, parts).sortWithinPartitions(*parts, order)
          .write.mode("overwrite").partitionBy(*parts).parquet(staging))
         staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        (staged.repartition(*parts).sortWithinPartitions(*parts, order)
+        (by_partition(staged, parts).sortWithinPartitions(*parts, order)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(path))
     finally:
