@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake import AS_OF
 from marketlake.operators import bars, quality, reports, signals
 from marketlake.plans.common import bronze, gold_all, indicator_rows, silver
+from marketlake.session import run_folder
+from marketlake.sources import store
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +137,13 @@ def lookup_ticker(spark: SparkSession, data_dir: str, ticker: str = " qvx ") ->
     return signals.lookup_ticker(signals.latest_signals(gold_all(spark, data_dir)), ticker)
 
 
-def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest signals as JSON records, one per ticker."""
-    return reports.json_records(signals.latest_signals(gold_all(spark, data_dir)))
+def export_json(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Latest signals as JSON records, one per ticker, written as a JSON-lines file and read back."""
+    folder = folder or f"{run_folder(spark, 'export')}/signals_json"
+    records = reports.json_records(signals.latest_signals(gold_all(spark, data_dir)))
+    store.write_json_lines(records.coalesce(1), folder)
+    back = spark.read.text(folder).withColumnRenamed("value", "json")
+    return back.select(F.get_json_object("json", "$.ticker").alias("ticker"), "json")
 
 
 def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,9 +81,10 @@ def silver_refresh_job(spark: SparkSession, bronze_df: DataFrame, silver_path: s
         if passed:
             batch = bars.silver_columns(deduped, as_of)
             store.upsert(spark, batch, silver_path, schemas.SILVER)
-            touched = ",".join(sorted({r["ticker"] for r in batch.select("ticker").distinct().collect()}))
-            if touched:
-                store.compact(spark, silver_path, schemas.SILVER, touched)
+            touched = batch.select(*store.PARTITION_COLUMNS).distinct()
+            store.compact(spark, silver_path, schemas.SILVER, only=touched)
+            reports.ticker_summary(store.read_table(spark, silver_path, schemas.SILVER)) \
+                .write.mode("overwrite").parquet(f"{silver_path}_summary")
     finally:
         deduped.unpersist()
     return spark.createDataFrame(rows, report.schema), passed

@@ -111,13 +111,18 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
-            order: str = "timestamp", partition_by: list[str] | None = None) -> DataFrame:
-    """Rewrite partitions (all, or the listed tickers') as one file each, rows in ``order``.
+            order: str = "timestamp", partition_by: list[str] | None = None,
+            only: DataFrame | None = None) -> DataFrame:
+    """Rewrite partitions (all, the listed tickers', or those in ``only``) as one file each, rows in ``order``.
 
-    Returns per partition the row count and the number of files read back.
+    ``only`` holds partition-column values (such as the partitions an upsert
+    touched). Returns per rewritten partition the row count and the number of
+    files read back.
     """
     parts = partition_by or PARTITION_COLUMNS
     src = read_table(spark, path, schema, tickers)
+    if only is not None:
+        src = src.join(F.broadcast(only.select(*parts).distinct()), parts, "left_semi")
     staging = _staging(path)
     try:
         (by_partition(src, parts).sortWithinPartitions(*parts, order)
@@ -128,7 +133,8 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
          .partitionBy(*parts).parquet(path))
     finally:
         remove_own(spark, staging)
-    return partition_files(spark, path, schema, tickers)
+    files = partition_files(spark, path, schema, tickers)
+    return files if only is None else files.join(only.select(*parts).distinct(), parts, "left_semi")
 
 
 def partition_files(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
