@@ -316,3 +316,162 @@ c AS (SELECT ticker, "timestamp", close, volume,
 SELECT ticker, "timestamp", close, volume, CASE WHEN s2 <> 0 THEN CAST(round(CAST(s1 / s2 AS DECIMAL(38,18)), 8) AS DOUBLE) END AS vwap
 FROM c
 """
+
+
+def _r(expr: str, digits: int) -> str:
+    """Half-up rounding of a double through DECIMAL, as the contract's rounding is stated."""
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
+
+
+def _mean_units_sql(units: str, n: int) -> str:
+    total = f"sum({units}) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    count = f"count({units}) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    return f"((2 * abs({total}) + {count}) // (2 * {count}) * sign({total}))"
+
+
+GOLD_FEATURES_SQL = f"""
+WITH s AS ({CLEAN_BARS_SQL}),
+u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s),
+a AS (
+  SELECT *,
+         {_mean_units_sql("uc", 5)} AS u5, {_mean_units_sql("uc", 20)} AS u20, {_mean_units_sql("uc", 50)} AS u50,
+         {_mean_units_sql("uc", 12)} AS u12, {_mean_units_sql("uc", 26)} AS u26,
+         stddev_samp(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd20,
+         stddev_samp(close_pct_change) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vol20,
+         avg(volume) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vm,
+         stddev_samp(volume) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vsd,
+         sum(close * volume) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s1,
+         sum(volume) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s2,
+         coalesce(uc - lag(uc) OVER w, 0) AS delta
+  FROM u WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp")),
+b AS (
+  SELECT *, u12 - u26 AS ml,
+         u20 / 100000000 AS sma_20,
+         {_r("u20 / 100000000 + 2 * sd20", 8)} AS bb_upper,
+         {_r("u20 / 100000000 - 2 * sd20", 8)} AS bb_lower,
+         sum(CASE WHEN delta > 0 THEN delta ELSE 0 END) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS g,
+         sum(CASE WHEN delta < 0 THEN -delta ELSE 0 END) OVER (w ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS l
+  FROM a WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp")),
+c AS (
+  SELECT *, {_mean_units_sql("ml", 9)} AS ms FROM b WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp")),
+d AS (
+  SELECT *,
+         lag(u5) OVER w AS p5, lag(u20) OVER w AS p20, lag(ml) OVER w AS pml, lag(ms) OVER w AS pms,
+         CASE WHEN l = 0 THEN 100.0 ELSE {_r("100 - 100 / (1 + CAST(g AS DOUBLE) / CAST(l AS DOUBLE))", 4)} END AS rsi_14,
+         CASE WHEN bb_upper <> bb_lower THEN {_r("(close - bb_lower) / (bb_upper - bb_lower)", 4)} END AS bb_pct_b
+  FROM c WINDOW w AS (PARTITION BY ticker ORDER BY "timestamp")),
+e AS (
+  SELECT *,
+         CAST(CASE WHEN u5 > u20 AND p5 <= p20 THEN 1 WHEN u5 < u20 AND p5 >= p20 THEN -1 ELSE 0 END AS TINYINT) AS signal_golden_cross,
+         CAST(CASE WHEN ml > ms AND pml <= pms THEN 1 WHEN ml < ms AND pml >= pms THEN -1 ELSE 0 END AS TINYINT) AS signal_macd,
+         CAST(CASE WHEN rsi_14 < 30 THEN 1 WHEN rsi_14 > 70 THEN -1 ELSE 0 END AS TINYINT) AS signal_rsi,
+         CAST(CASE WHEN bb_pct_b <= 0.05 THEN 1 WHEN bb_pct_b >= 0.95 THEN -1 ELSE 0 END AS TINYINT) AS signal_bb
+  FROM d)
+SELECT ticker, "timestamp", open, high, low, close, volume,
+       u5 / 100000000 AS sma_5, sma_20, u50 / 100000000 AS sma_50, u12 / 100000000 AS ema_12, u26 / 100000000 AS ema_26,
+       ml / 100000000 AS macd_line, ms / 100000000 AS macd_signal, (ml - ms) / 100000000 AS macd_hist, rsi_14,
+       bb_upper, bb_lower,
+       CASE WHEN sma_20 <> 0 THEN {_r("(bb_upper - bb_lower) / sma_20", 6)} END AS bb_width, bb_pct_b,
+       {_r("vol20", 6)} AS volatility_20,
+       CASE WHEN s2 <> 0 THEN {_r("s1 / s2", 8)} END AS vwap,
+       {_r("vm", 2)} AS volume_avg_20,
+       CASE WHEN vsd > 0 THEN {_r("(volume - vm) / vsd", 4)} ELSE 0.0 END AS volume_z_20,
+       signal_golden_cross, signal_macd, signal_rsi, signal_bb,
+       CASE WHEN CAST(signal_golden_cross AS INT) + signal_macd + signal_rsi + signal_bb >= 2 THEN 'BUY'
+            WHEN CAST(signal_golden_cross AS INT) + signal_macd + signal_rsi + signal_bb <= -2 THEN 'SELL'
+            ELSE 'HOLD' END AS signal_composite,
+       silver_loaded_at, year, month, day, TIMESTAMPTZ '2026-01-01 00:00:00+00' AS gold_loaded_at
+FROM e
+"""
+
+_SNAPSHOT_COLS = ('ticker, "timestamp", close, rsi_14, macd_line, macd_signal, bb_pct_b, signal_golden_cross, '
+                  'signal_macd, signal_rsi, signal_bb, signal_composite')
+
+LATEST_SIGNALS_SQL = f"""
+SELECT {_SNAPSHOT_COLS} FROM ({GOLD_FEATURES_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "timestamp" DESC) = 1
+"""
+
+MACD_SQL = f'SELECT ticker, "timestamp", macd_line, macd_signal, macd_hist FROM ({GOLD_FEATURES_SQL})'
+
+BOLLINGER_BANDS_SQL = (f'SELECT ticker, "timestamp", close, sma_20, bb_upper, bb_lower, bb_width, bb_pct_b '
+                       f'FROM ({GOLD_FEATURES_SQL})')
+
+GOLDEN_CROSS_VOTES_SQL = f'SELECT ticker, "timestamp", sma_5, sma_20, signal_golden_cross FROM ({GOLD_FEATURES_SQL})'
+
+MACD_CROSS_VOTES_SQL = f'SELECT ticker, "timestamp", macd_line, macd_signal, signal_macd FROM ({GOLD_FEATURES_SQL})'
+
+RSI_VOTES_SQL = f'SELECT ticker, "timestamp", rsi_14, signal_rsi FROM ({GOLD_FEATURES_SQL})'
+
+BAND_VOTES_SQL = f'SELECT ticker, "timestamp", bb_pct_b, signal_bb FROM ({GOLD_FEATURES_SQL})'
+
+COMPOSITE_SIGNALS_SQL = f"""
+SELECT ticker, "timestamp", signal_golden_cross, signal_macd, signal_rsi, signal_bb,
+       CAST(signal_golden_cross AS INT) + signal_macd + signal_rsi + signal_bb AS vote_sum, signal_composite
+FROM ({GOLD_FEATURES_SQL})
+"""
+
+SIGNAL_DISTRIBUTION_SQL = f"""
+SELECT ticker, signal_composite, count(*) AS rows FROM ({GOLD_FEATURES_SQL}) GROUP BY ALL
+"""
+
+SIGNAL_BREADTH_SQL = f"""
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', "timestamp"))) AS hour, count(*) AS bars,
+       count(DISTINCT ticker) AS tickers,
+       count(*) FILTER (WHERE signal_composite = 'BUY') AS buy,
+       count(*) FILTER (WHERE signal_composite = 'SELL') AS sell,
+       count(*) FILTER (WHERE signal_composite = 'HOLD') AS hold
+FROM ({GOLD_FEATURES_SQL}) GROUP BY ALL
+"""
+
+SIGNAL_CHANGES_SQL = f"""
+SELECT ticker, "timestamp", close, from_signal, to_signal FROM (
+  SELECT ticker, "timestamp", close, lag(signal_composite) OVER (PARTITION BY ticker ORDER BY "timestamp") AS from_signal,
+         signal_composite AS to_signal
+  FROM ({GOLD_FEATURES_SQL}))
+WHERE from_signal IS NOT NULL AND from_signal <> to_signal
+"""
+
+FILTER_BY_SIGNAL_SQL = f"SELECT * FROM ({LATEST_SIGNALS_SQL}) WHERE signal_composite = 'SELL'"
+
+LOOKUP_TICKER_SQL = f"SELECT * FROM ({LATEST_SIGNALS_SQL}) WHERE upper(ticker) = 'QVX'"
+
+SIGNAL_SUMMARY_VIEW_SQL = f"""
+SELECT ticker, "timestamp", close, rsi_14, macd_line, macd_signal, signal_golden_cross, signal_macd, signal_rsi,
+       signal_bb, signal_composite
+FROM ({LATEST_SIGNALS_SQL})
+"""
+
+BAD_BAR_ROWS_SQL = f"""
+WITH d AS ({_DEDUP_FLAGS_SQL}),
+f AS (SELECT *, list_filter([
+        CASE WHEN n_open IS NULL THEN 'null_open' END, CASE WHEN n_high IS NULL THEN 'null_high' END,
+        CASE WHEN n_low IS NULL THEN 'null_low' END, CASE WHEN n_close IS NULL THEN 'null_close' END,
+        CASE WHEN n_high < n_low THEN 'high_below_low' END,
+        CASE WHEN n_open <= 0 OR n_close <= 0 THEN 'non_positive_price' END,
+        CASE WHEN n_volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL) AS failed_checks FROM d)
+SELECT "timestamp", open, high, low, close, volume, ticker, processed_at, failed_checks
+FROM f WHERE len(failed_checks) > 0
+"""
+
+DQ_REPORT_SQL = f"""
+WITH d AS ({_DEDUP_FLAGS_SQL}),
+c AS (SELECT count(*) AS n,
+             CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS non_empty,
+             count(*) FILTER (WHERE ticker IS NULL) AS null_ticker,
+             count(*) FILTER (WHERE "timestamp" IS NULL) AS null_timestamp,
+             count(*) FILTER (WHERE n_open IS NULL) AS null_open, count(*) FILTER (WHERE n_high IS NULL) AS null_high,
+             count(*) FILTER (WHERE n_low IS NULL) AS null_low, count(*) FILTER (WHERE n_close IS NULL) AS null_close,
+             count(*) FILTER (WHERE n_high < n_low) AS high_below_low,
+             count(*) FILTER (WHERE n_open <= 0 OR n_close <= 0) AS non_positive_price,
+             count(*) FILTER (WHERE n_volume < 0) AS negative_volume
+      FROM d),
+p AS (SELECT n, "check", CAST(violations AS BIGINT) AS violations FROM c
+      UNPIVOT (violations FOR "check" IN (non_empty, null_ticker, null_timestamp, null_open, null_high, null_low,
+                                          null_close, high_below_low, non_positive_price, negative_volume)))
+SELECT "check", violations,
+       CASE WHEN "check" = 'non_empty' THEN CAST(violations AS DOUBLE) WHEN n = 0 THEN 0.0
+            ELSE violations / n END AS share,
+       violations = 0 AS passed
+FROM p
+"""

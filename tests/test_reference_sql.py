@@ -21,6 +21,23 @@ CASES = {
     "volatility": (hourly.volatility, hourly.VOLATILITY_SQL),
     "volume_zscore": (hourly.volume_zscore, hourly.VOLUME_ZSCORE_SQL),
     "vwap": (hourly.vwap, hourly.VWAP_SQL),
+    "gold_features": (hourly.gold_features, hourly.GOLD_FEATURES_SQL),
+    "latest_signals": (hourly.latest_signals, hourly.LATEST_SIGNALS_SQL),
+    "macd": (hourly.macd, hourly.MACD_SQL),
+    "bollinger_bands": (hourly.bollinger_bands, hourly.BOLLINGER_BANDS_SQL),
+    "golden_cross_votes": (hourly.golden_cross_votes, hourly.GOLDEN_CROSS_VOTES_SQL),
+    "macd_cross_votes": (hourly.macd_cross_votes, hourly.MACD_CROSS_VOTES_SQL),
+    "rsi_votes": (hourly.rsi_votes, hourly.RSI_VOTES_SQL),
+    "band_votes": (hourly.band_votes, hourly.BAND_VOTES_SQL),
+    "composite_signals": (hourly.composite_signals, hourly.COMPOSITE_SIGNALS_SQL),
+    "signal_distribution": (hourly.signal_distribution, hourly.SIGNAL_DISTRIBUTION_SQL),
+    "signal_breadth": (hourly.signal_breadth, hourly.SIGNAL_BREADTH_SQL),
+    "signal_changes": (hourly.signal_changes, hourly.SIGNAL_CHANGES_SQL),
+    "filter_by_signal": (hourly.filter_by_signal, hourly.FILTER_BY_SIGNAL_SQL),
+    "lookup_ticker": (hourly.lookup_ticker, hourly.LOOKUP_TICKER_SQL),
+    "signal_summary_view": (hourly.signal_summary_view, hourly.SIGNAL_SUMMARY_VIEW_SQL),
+    "bad_bar_rows": (hourly.bad_bar_rows, hourly.BAD_BAR_ROWS_SQL),
+    "dq_report": (hourly.dq_report, hourly.DQ_REPORT_SQL),
     "scan_vendor_files": (daily.scan_vendor_files, daily.SCAN_VENDOR_FILES_SQL),
     "vendor_clean": (daily.vendor_clean, daily.VENDOR_CLEAN_SQL),
     "normalize_vendor": (daily.normalize_vendor, daily.NORMALIZE_VENDOR_SQL),
