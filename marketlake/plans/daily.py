@@ -123,6 +123,11 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
+
+def _r(expr: str, digits: int) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
+
+
 SCAN_VENDOR_FILES_SQL = """
 SELECT source_key,
        split_part(regexp_extract(source_key, '([^/]+)$', 1), '_', 1) AS ticker,
@@ -198,3 +203,61 @@ SELECT ticker, min(date) AS first_date, max(date) AS last_date,
        10000 * arg_max(price, date) / arg_min(price, date) AS buy_and_hold
 FROM ({DAILY_PRICES_SQL}) WHERE price IS NOT NULL GROUP BY ticker
 """
+
+DAILY_FEATURES_SQL = f"""
+SELECT ticker, date AS "timestamp", price, volume, date,
+       CASE WHEN count(price) OVER w = 7 THEN avg(price) OVER w END AS sma_7
+FROM ({DAILY_PRICES_SQL}) WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+_KEPT_SQL = f"""
+WITH p AS (SELECT ticker, date, price FROM ({DAILY_PRICES_SQL}) WHERE price IS NOT NULL),
+m AS (SELECT ticker, date, price, row_number() OVER w AS rn,
+             avg(price) OVER (w ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS a7,
+             avg(price) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS a20,
+             avg(price) OVER (w ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS a50,
+             avg(price) OVER (w ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS a200
+      FROM p WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+k AS (SELECT ticker, 7 AS "window", date, price, CASE WHEN rn >= 7 THEN {_r("a7", 8)} END AS sma FROM m
+      UNION ALL SELECT ticker, 20, date, price, CASE WHEN rn >= 20 THEN {_r("a20", 8)} END FROM m
+      UNION ALL SELECT ticker, 50, date, price, CASE WHEN rn >= 50 THEN {_r("a50", 8)} END FROM m
+      UNION ALL SELECT ticker, 200, date, price, CASE WHEN rn >= 200 THEN {_r("a200", 8)} END FROM m)
+SELECT * FROM k WHERE sma IS NOT NULL
+"""
+
+PERIOD_RETURNS_SQL = f"""
+SELECT ticker, "window", date, price, sma,
+       price / lag(price) OVER (PARTITION BY ticker, "window" ORDER BY date) - 1 AS period_return
+FROM ({_KEPT_SQL})
+"""
+
+STRATEGY_POSITIONS_SQL = f"""
+WITH t AS (SELECT *, CASE WHEN row_number() OVER (PARTITION BY ticker, "window" ORDER BY date) = 1 THEN 0
+                          WHEN price > sma THEN 1 WHEN price < sma THEN 0 END AS target
+           FROM ({_KEPT_SQL}))
+SELECT ticker, "window", date, price, sma,
+       CAST(last_value(target IGNORE NULLS) OVER (PARTITION BY ticker, "window" ORDER BY date
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS INTEGER) AS position
+FROM t
+"""
+
+QUOTE_REGIME_SQL = f"""
+WITH s AS (SELECT * FROM ({SMA_STRICT_SQL}) WHERE "window" = 50),
+last AS (SELECT ticker, date, price, sma AS sma_50 FROM s
+         QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1),
+q AS (SELECT upper(trim(ticker)) AS ticker, price AS quote FROM spot_quotes
+      QUALIFY row_number() OVER (PARTITION BY upper(trim(ticker)) ORDER BY quoted_at DESC, quote_id DESC) = 1),
+j AS (SELECT l.ticker, l.date, l.sma_50, q.quote,
+             CASE WHEN q.quote IS NULL OR q.quote = 0 THEN l.price ELSE q.quote END AS used_price
+      FROM last l LEFT JOIN q USING (ticker))
+SELECT *, CASE WHEN coalesce(used_price > sma_50, FALSE) THEN 'BULLISH' ELSE 'BEARISH' END AS regime FROM j
+"""
+
+VENDOR_REVISIONS_SQL = f"""
+WITH n AS ({NORMALIZE_VENDOR_SQL}),
+g AS (SELECT ticker, "timestamp" AS date, count(DISTINCT source_key) AS files, count(DISTINCT price) AS prices,
+             min(price) AS min_price, max(price) AS max_price FROM n GROUP BY ALL)
+SELECT g.ticker, g.date, g.files, g.min_price, g.max_price, p.price AS final_price
+FROM g LEFT JOIN ({DAILY_PRICES_SQL}) p ON p.ticker = g.ticker AND p.date = g.date
+WHERE g.files >= 2 AND g.prices >= 2
+"""

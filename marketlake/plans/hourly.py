@@ -329,8 +329,10 @@ def _mean_units_sql(units: str, n: int) -> str:
     return f"((2 * abs({total}) + {count}) // (2 * {count}) * sign({total}))"
 
 
-GOLD_FEATURES_SQL = f"""
-WITH s AS ({CLEAN_BARS_SQL}),
+def gold_sql(silver_sql: str) -> str:
+    """Reference SQL of the gold layout over the rows of ``silver_sql``."""
+    return f"""
+WITH s AS ({silver_sql}),
 u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s),
 a AS (
   SELECT *,
@@ -384,11 +386,14 @@ SELECT ticker, "timestamp", open, high, low, close, volume,
 FROM e
 """
 
-_SNAPSHOT_COLS = ('ticker, "timestamp", close, rsi_14, macd_line, macd_signal, bb_pct_b, signal_golden_cross, '
+
+GOLD_FEATURES_SQL = gold_sql(CLEAN_BARS_SQL)
+
+SNAPSHOT_COLUMNS_SQL = ('ticker, "timestamp", close, rsi_14, macd_line, macd_signal, bb_pct_b, signal_golden_cross, '
                   'signal_macd, signal_rsi, signal_bb, signal_composite')
 
 LATEST_SIGNALS_SQL = f"""
-SELECT {_SNAPSHOT_COLS} FROM ({GOLD_FEATURES_SQL})
+SELECT {SNAPSHOT_COLUMNS_SQL} FROM ({GOLD_FEATURES_SQL})
 QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "timestamp" DESC) = 1
 """
 
@@ -454,6 +459,16 @@ SELECT "timestamp", open, high, low, close, volume, ticker, processed_at, failed
 FROM f WHERE len(failed_checks) > 0
 """
 
+ASOF_SIGNAL_SNAPSHOTS_SQL = f"""
+WITH g AS ({GOLD_FEATURES_SQL}),
+runs AS (SELECT unnest(range(TIMESTAMPTZ '2025-01-01 01:00:00+00', TIMESTAMPTZ '2026-01-01 01:00:00+00',
+                             INTERVAL 1 HOUR)) AS run_at)
+SELECT r.run_at, g.ticker, g."timestamp", g.close, g.rsi_14, g.macd_line, g.macd_signal, g.bb_pct_b,
+       g.signal_golden_cross, g.signal_macd, g.signal_rsi, g.signal_bb, g.signal_composite
+FROM runs r JOIN g ON g."timestamp" < r.run_at AND g."timestamp" >= r.run_at - INTERVAL 48 HOUR
+QUALIFY row_number() OVER (PARTITION BY r.run_at, g.ticker ORDER BY g."timestamp" DESC) = 1
+"""
+
 DQ_REPORT_SQL = f"""
 WITH d AS ({_DEDUP_FLAGS_SQL}),
 c AS (SELECT count(*) AS n,

@@ -9,6 +9,7 @@ from marketlake import AS_OF, schemas
 from marketlake.functions import as_of_literal
 from marketlake.operators import bars, indicators, quality, reports, signals
 from marketlake.plans.common import block_rows_for, bronze, silver
+from marketlake.plans.hourly import CLEAN_BARS_SQL, GOLD_FEATURES_SQL, SNAPSHOT_COLUMNS_SQL, gold_sql
 from marketlake.session import run_folder
 from marketlake.sources import store
 
@@ -188,3 +189,44 @@ def row_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFr
     tagged = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
     names = ["bronze_rows_48h", "silver_rows_90d", "gold_rows_48h", "actionable_48h"]
     return tagged.agg(*[F.count_if(F.col("k") == n).alias(n) for n in names])
+
+
+# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+
+SCAN_BRONZE_SQL = "SELECT * FROM bronze_bars WHERE ticker IN ('QVX', 'ZZ9')"
+
+WRITE_PARTITIONED_SQL = CLEAN_BARS_SQL
+
+GOLD_REFRESH_SQL = f"""
+SELECT * FROM ({gold_sql(f"SELECT * FROM ({CLEAN_BARS_SQL}) WHERE \"timestamp\" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY")})
+WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 48 HOUR
+"""
+
+PUBLISH_SIGNAL_SNAPSHOT_SQL = f"""
+SELECT {SNAPSHOT_COLUMNS_SQL} FROM ({GOLD_REFRESH_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "timestamp" DESC) = 1
+"""
+
+HOURLY_REFRESH_SQL = PUBLISH_SIGNAL_SNAPSHOT_SQL
+
+SCAN_TABLE_SQL = f"""
+SELECT * FROM ({GOLD_FEATURES_SQL})
+WHERE ticker = 'QVX' AND "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY
+"""
+
+GOLD_BACKFILL_SQL = f"""
+SELECT ticker, count(*) AS rows, count(*) FILTER (WHERE signal_composite = 'BUY') AS buy_rows,
+       count(*) FILTER (WHERE signal_composite = 'SELL') AS sell_rows,
+       count(*) FILTER (WHERE signal_composite = 'HOLD') AS hold_rows,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM ({GOLD_FEATURES_SQL}) GROUP BY ticker
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT (SELECT count(*) FROM bronze_bars
+        WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 48 HOUR) AS bronze_rows_48h,
+       (SELECT count(*) FROM ({CLEAN_BARS_SQL})
+        WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY) AS silver_rows_90d,
+       (SELECT count(*) FROM ({GOLD_REFRESH_SQL})) AS gold_rows_48h,
+       (SELECT count(*) FROM ({GOLD_REFRESH_SQL}) WHERE signal_composite IN ('BUY', 'SELL')) AS actionable_48h
+"""

@@ -224,3 +224,17 @@ FROM stored s FULL OUTER JOIN logged l ON s.session_id = l.session_id AND s.tick
 WHERE (s.stored_qty IS NULL) <> (l.logged_qty IS NULL)
    OR (s.stored_qty IS NOT NULL AND l.logged_qty IS NOT NULL AND abs(s.stored_qty - l.logged_qty) > 1e-8)
 """
+
+_PASSING_SQL = f"""
+WITH c AS ({CLASSIFY_SIGNALS_SQL}), f AS ({FILTER_TICKERS_SQL})
+SELECT c.* FROM c WHERE EXISTS (SELECT 1 FROM f WHERE f.session_id = c.session_id
+                                AND (f.all_tickers OR f.ticker = c.ticker))
+"""
+
+ACTIONABLE_SIGNALS_SQL = f"""
+WITH p AS ({_PASSING_SQL}),
+held AS (SELECT session_id, unnest(positions).ticker AS ticker FROM portfolios)
+SELECT signal_id, session_id, run_at, ticker, status AS action FROM p
+WHERE (status = 'BUY' AND NOT EXISTS (SELECT 1 FROM held h WHERE h.session_id = p.session_id AND h.ticker = p.ticker))
+   OR (status = 'SELL' AND EXISTS (SELECT 1 FROM held h WHERE h.session_id = p.session_id AND h.ticker = p.ticker))
+"""

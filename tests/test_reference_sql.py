@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import daily, hourly, logs, trading
+from marketlake.plans import daily, hourly, logs, tables, trading
 from tests.compare import duck, mismatches
 
 CASES = {
@@ -38,6 +38,21 @@ CASES = {
     "signal_summary_view": (hourly.signal_summary_view, hourly.SIGNAL_SUMMARY_VIEW_SQL),
     "bad_bar_rows": (hourly.bad_bar_rows, hourly.BAD_BAR_ROWS_SQL),
     "dq_report": (hourly.dq_report, hourly.DQ_REPORT_SQL),
+    "asof_signal_snapshots": (hourly.asof_signal_snapshots, hourly.ASOF_SIGNAL_SNAPSHOTS_SQL),
+    "scan_bronze": (tables.scan_bronze, tables.SCAN_BRONZE_SQL),
+    "write_partitioned": (tables.write_partitioned, tables.WRITE_PARTITIONED_SQL),
+    "gold_refresh": (tables.gold_refresh, tables.GOLD_REFRESH_SQL),
+    "publish_signal_snapshot": (tables.publish_signal_snapshot, tables.PUBLISH_SIGNAL_SNAPSHOT_SQL),
+    "hourly_refresh": (tables.hourly_refresh, tables.HOURLY_REFRESH_SQL),
+    "scan_table": (tables.scan_table, tables.SCAN_TABLE_SQL),
+    "gold_backfill": (tables.gold_backfill, tables.GOLD_BACKFILL_SQL),
+    "row_counts": (tables.row_counts, tables.ROW_COUNTS_SQL),
+    "daily_features": (daily.daily_features, daily.DAILY_FEATURES_SQL),
+    "period_returns": (daily.period_returns, daily.PERIOD_RETURNS_SQL),
+    "strategy_positions": (daily.strategy_positions, daily.STRATEGY_POSITIONS_SQL),
+    "quote_regime": (daily.quote_regime, daily.QUOTE_REGIME_SQL),
+    "vendor_revisions": (daily.vendor_revisions, daily.VENDOR_REVISIONS_SQL),
+    "actionable_signals": (trading.actionable_signals, trading.ACTIONABLE_SIGNALS_SQL),
     "scan_vendor_files": (daily.scan_vendor_files, daily.SCAN_VENDOR_FILES_SQL),
     "vendor_clean": (daily.vendor_clean, daily.VENDOR_CLEAN_SQL),
     "normalize_vendor": (daily.normalize_vendor, daily.NORMALIZE_VENDOR_SQL),
