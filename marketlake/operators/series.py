@@ -60,3 +60,44 @@ def block_offsets(df: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     return per_block.select(key, BLOCK, *[F.coalesce(F.sum(name).over(w), F.lit(0.0)).alias(name)
                                           for name in sums])
+
+
+def with_neighbour_rows(df: DataFrame, block_rows: int, before: int = 1, after: int = 0) -> DataFrame:
+    """Blocks of ``block_rows`` rows that also carry ``before`` rows of the previous block
+    and ``after`` rows of the next one, so lag/lead near block edges see their neighbours."""
+    blk = F.floor(F.col(POS) / F.lit(block_rows)).cast("bigint")
+    offset = F.col(POS) % F.lit(block_rows)
+    own = F.struct(blk.alias("b"), F.lit(False).alias("h"))
+    copies = F.array(own)
+    if before:
+        copies = F.when(offset >= F.lit(block_rows - before),
+                        F.array_append(copies, F.struct((blk + 1).alias("b"), F.lit(True).alias("h")))).otherwise(copies)
+    if after:
+        copies = F.when((offset < F.lit(after)) & (blk > 0),
+                        F.array_append(copies, F.struct((blk - 1).alias("b"), F.lit(True).alias("h")))).otherwise(copies)
+    return (df.withColumn("_copy", F.explode(copies))
+            .withColumn(BLOCK, F.col("_copy.b")).withColumn(HALO, F.col("_copy.h"))
+            .drop("_copy"))
+
+
+def neighbours(df: DataFrame, key: str, order: str, columns: dict[str, tuple[str, int]],
+               block_rows: int | None) -> DataFrame:
+    """Add lag (offset > 0) or lead (offset < 0) columns: ``{name: (source, offset)}``.
+
+    Without ``block_rows`` this is a window keyed by ``key``; with it the
+    series is split into row blocks with a halo of the needed rows, so a hot
+    key spreads over many tasks. Offsets are limited to one row in blocked mode.
+    """
+    if not block_rows:
+        w = Window.partitionBy(key).orderBy(order)
+        return df.withColumns({name: (F.lag(src, off) if off > 0 else F.lead(src, -off)).over(w)
+                               for name, (src, off) in columns.items()})
+    before = max([off for _, off in columns.values() if off > 0], default=0)
+    after = max([-off for _, off in columns.values() if off < 0], default=0)
+    if before > 1 or after > 1:
+        raise ValueError("blocked neighbours support offsets of one row")
+    blocked = with_neighbour_rows(add_positions(df, key, order), block_rows, before, after)
+    w = Window.partitionBy(key, BLOCK).orderBy(order)
+    out = blocked.withColumns({name: (F.lag(src, off) if off > 0 else F.lead(src, -off)).over(w)
+                               for name, (src, off) in columns.items()})
+    return out.where(~F.col(HALO)).drop(BLOCK, HALO, POS)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
+from marketlake.operators import series
 
 
 def latest_per_ticker(gold: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -45,12 +46,11 @@ def lookup_ticker(snapshot: DataFrame, ticker: str) -> DataFrame:
     return snapshot.where(F.upper(F.col("ticker")) == ticker.strip().upper())
 
 
-def signal_changes(gold: DataFrame) -> DataFrame:
-    """Bars whose composite differs from the ticker's previous bar."""
-    w = Window.partitionBy("ticker").orderBy("timestamp")
-    return (gold.select("ticker", "timestamp", "close",
-                        F.lag("signal_composite").over(w).alias("from_signal"),
-                        F.col("signal_composite").alias("to_signal"))
+def signal_changes(gold: DataFrame, block_rows: int | None = None) -> DataFrame:
+    """Bars whose composite differs from the ticker's previous bar (``block_rows`` splits hot tickers)."""
+    rows = gold.select("ticker", "timestamp", "close", F.col("signal_composite").alias("to_signal"))
+    with_prev = series.neighbours(rows, "ticker", "timestamp", {"from_signal": ("to_signal", 1)}, block_rows)
+    return (with_prev.select("ticker", "timestamp", "close", "from_signal", "to_signal")
             .where(F.col("from_signal").isNotNull() & (F.col("from_signal") != F.col("to_signal"))))
 
 
@@ -113,20 +113,22 @@ def signal_labels(gold: DataFrame) -> DataFrame:
 
 
 def asof_signal_snapshots(gold: DataFrame, first_run: str = "2025-01-01 01:00:00",
-                          last_run: str = "2026-01-01 00:00:00", lookback_hours: int = 48) -> DataFrame:
+                          last_run: str = "2026-01-01 00:00:00", lookback_hours: int = 48,
+                          block_rows: int | None = None) -> DataFrame:
     """For every hourly run, each ticker's newest gold row of the preceding ``lookback_hours``.
 
     A row at time t is the newest for the runs R with t < R <= min(next row's
     time, t + lookback), so each row expands to exactly the runs it serves
     and no join or per-run scan is needed.
     """
-    w = Window.partitionBy("ticker").orderBy("timestamp")
+    rest = [c for c in schemas.SNAPSHOT_COLUMNS if c != "ticker"]
+    gold = series.neighbours(gold.select("ticker", *rest), "ticker", "timestamp",
+                             {"_next_ts": ("timestamp", -1)}, block_rows)
     t = F.col("timestamp")
     horizon = t + F.make_dt_interval(F.lit(0), F.lit(lookback_hours))
-    stop = F.least(F.coalesce(F.lead("timestamp").over(w), horizon), horizon)
+    stop = F.least(F.coalesce(F.col("_next_ts"), horizon), horizon)
     start = F.greatest(F.date_trunc("hour", t) + F.expr("INTERVAL 1 HOUR"), F.to_timestamp(F.lit(first_run)))
     end = F.least(F.date_trunc("hour", stop), F.to_timestamp(F.lit(last_run)))
     runs = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 HOUR")))
-    rest = [c for c in schemas.SNAPSHOT_COLUMNS if c != "ticker"]
     return (gold.select("ticker", *rest, runs.alias("_runs"))
             .select(F.explode("_runs").alias("run_at"), "ticker", *rest))

@@ -42,8 +42,14 @@ def block_rows_for(spark: SparkSession, rows: DataFrame) -> int | None:
 
 def gold_all(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Gold rows over the whole clean history."""
+    return gold_with_blocks(spark, data_dir, as_of)[0]
+
+
+def gold_with_blocks(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> tuple[DataFrame, int | None]:
+    """Gold rows over the whole clean history, and the block size its per-ticker windows used."""
     raw = bronze(spark, data_dir)
-    return indicators.gold_features(bars.clean_bars(raw, as_of), as_of, block_rows_for(spark, raw))
+    blocks = block_rows_for(spark, raw)
+    return indicators.gold_features(bars.clean_bars(raw, as_of), as_of, blocks), blocks
 
 
 def indicator_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from marketlake import AS_OF
 from marketlake.operators import bars, quality, reports, signals
-from marketlake.plans.common import bronze, gold_all, indicator_rows, silver
+from marketlake.plans.common import bronze, gold_all, gold_with_blocks, indicator_rows, silver
 from marketlake.session import run_folder
 from marketlake.sources import store
 
@@ -147,7 +147,8 @@ def export_json(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.signal_changes(gold_all(spark, data_dir))
+    gold, blocks = gold_with_blocks(spark, data_dir)
+    return signals.signal_changes(gold, blocks)
 
 
 def signal_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +164,8 @@ def signal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def asof_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signals.asof_signal_snapshots(gold_all(spark, data_dir))
+    gold, blocks = gold_with_blocks(spark, data_dir)
+    return signals.asof_signal_snapshots(gold, block_rows=blocks)
 
 
 # Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.

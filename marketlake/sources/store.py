@@ -122,7 +122,7 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
     parts = partition_by or PARTITION_COLUMNS
     src = read_table(spark, path, schema, tickers)
     if only is not None:
-        src = src.join(F.broadcast(only.select(*parts).distinct()), parts, "left_semi")
+        src = src.join(only.select(*parts).distinct(), parts, "left_semi")
     staging = _staging(path)
     try:
         (by_partition(src, parts).sortWithinPartitions(*parts, order)

@@ -90,3 +90,14 @@ def test_indicator_chain_shuffles_once(spark, sf001):
     plan = indicators.gold_features(silver)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_blocked_neighbours_match_windows(spark, sf001):
+    from marketlake.operators import signals
+    silver = bars.clean_bars(spark.read.parquet(f"{sf001}/bronze_bars.parquet"))
+    gold = indicators.gold_features(silver).persist()
+    for plain, blocked in [(signals.signal_changes(gold), signals.signal_changes(gold, 53)),
+                           (signals.asof_signal_snapshots(gold), signals.asof_signal_snapshots(gold, block_rows=53))]:
+        assert plain.count() == blocked.count()
+        assert plain.exceptAll(blocked).count() == 0
+    gold.unpersist()
