@@ -44,7 +44,7 @@ def valid_row() -> Column:
     return F.coalesce(day_ok & close_ok, F.lit(False))
 
 
-def file_verdicts(raw: DataFrame) -> DataFrame:
+def file_acceptance(raw: DataFrame) -> DataFrame:
     """One row per vendor file: rows, accepted (every row valid) and the cleaned key."""
     key = F.col("source_key")
     per_file = raw.groupBy("source_key").agg(F.count(F.lit(1)).alias("rows"),
@@ -58,7 +58,7 @@ def file_verdicts(raw: DataFrame) -> DataFrame:
 def normalize_vendor(raw: DataFrame) -> DataFrame:
     """Rows of accepted files: numeric price from the close, day parsed to midnight UTC, volume as text.
 
-    A file is judged on all of its rows; the window over the file key keeps
+    A file is accepted or rejected on all of its rows; the window over the file key keeps
     the rows of one file together without a join.
     """
     accepted = F.bool_and(valid_row()).over(Window.partitionBy("source_key"))

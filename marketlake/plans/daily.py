@@ -27,19 +27,19 @@ def normalize_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.normalize_vendor(_raw(spark, data_dir))
 
 
-def write_cleaned(normalized: DataFrame, verdicts: DataFrame, folder: str) -> None:
+def write_cleaned(normalized: DataFrame, accepted_files: DataFrame, folder: str) -> None:
     """Write each accepted file's normalized rows under its cleaned key (one folder per key)."""
-    keyed = normalized.join(verdicts.where("accepted").select("source_key", "cleaned_key"), "source_key")
+    keyed = normalized.join(accepted_files.where("accepted").select("source_key", "cleaned_key"), "source_key")
     keyed.repartition("cleaned_key").write.mode("overwrite").partitionBy("cleaned_key").parquet(folder)
 
 
 def vendor_clean(spark: SparkSession, data_dir: str, out_folder: str | None = None) -> DataFrame:
-    """Cleaning job: judge each file whole, write accepted files under cleaned/, report every file."""
+    """Cleaning job: accept or reject each file whole, write accepted files under cleaned/, report every file."""
     raw = _raw(spark, data_dir)
-    verdicts = daily.file_verdicts(raw)
+    accepted_files = daily.file_acceptance(raw)
     folder = out_folder or run_folder(spark, "vendor_clean")
-    write_cleaned(daily.normalize_vendor(raw), verdicts, f"{folder}/cleaned")
-    return verdicts
+    write_cleaned(daily.normalize_vendor(raw), accepted_files, f"{folder}/cleaned")
+    return accepted_files
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return strategy.strategy_backtest(equity, strategy.buy_and_hold(series))
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+# Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
 
 def _r(expr: str, digits: int) -> str:

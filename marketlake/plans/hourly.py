@@ -168,7 +168,7 @@ def asof_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.asof_signal_snapshots(gold, block_rows=blocks)
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+# Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
 PARSED_BRONZE_SQL = """
 SELECT *,
@@ -321,7 +321,7 @@ FROM c
 
 
 def _r(expr: str, digits: int) -> str:
-    """Half-up rounding of a double through DECIMAL, as the contract's rounding is stated."""
+    """Half-up rounding of a double through DECIMAL, as the bar and indicator rounding is defined."""
     return f"CAST(round(CAST({expr} AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
 
 
@@ -332,7 +332,7 @@ def _mean_units_sql(units: str, n: int) -> str:
 
 
 def gold_sql(silver_sql: str) -> str:
-    """Reference SQL of the gold layout over the rows of ``silver_sql``."""
+    """Expected-result SQL of the gold layout over the rows of ``silver_sql``."""
     return f"""
 WITH s AS ({silver_sql}),
 u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s),

@@ -20,7 +20,7 @@ def service_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.service_log_summary(tables.load(spark, data_dir, "service_logs"))
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+# Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
 _UNIQUE_LOGS_SQL = "SELECT DISTINCT ON (log_id) * FROM service_logs"
 

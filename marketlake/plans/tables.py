@@ -191,7 +191,7 @@ def row_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFr
     return tagged.agg(*[F.count_if(F.col("k") == n).alias(n) for n in names])
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+# Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
 SCAN_BRONZE_SQL = "SELECT * FROM bronze_bars WHERE ticker IN ('QVX', 'ZZ9')"
 

@@ -147,7 +147,7 @@ def paper_trading_run(spark: SparkSession, data_dir: str, out_folder: str | None
     ).withColumn("total_pnl", py_round(F.col("_pnl"), 2)).drop("_pnl")
 
 
-# Reference SQL (DuckDB, raw tables registered as views under their names), used by the tests.
+# Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
 CLASSIFY_SIGNALS_SQL = """
 WITH u AS (SELECT DISTINCT ON (signal_id) * FROM trade_signals),

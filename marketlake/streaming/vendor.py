@@ -1,4 +1,4 @@
-"""Streaming vendor cleaning: judge each new file whole and write accepted rows under cleaned/."""
+"""Streaming vendor cleaning: check each new file whole and write accepted rows under cleaned/."""
 
 from __future__ import annotations
 
@@ -9,17 +9,17 @@ from marketlake.streaming.sources import run_to_end
 
 
 def clean_batch(batch: DataFrame, batch_id: int, out_folder: str) -> None:
-    """One micro-batch: every file in it arrived whole, so judge it on all of its rows.
+    """One micro-batch: every file in it arrived whole, so check it on all of its rows.
 
     Outputs are written per batch id with overwrite, so a replayed batch
     replaces its own output (the sink is idempotent).
     """
-    verdicts = daily.file_verdicts(batch)
+    accepted_files = daily.file_acceptance(batch)
     normalized = daily.normalize_vendor(batch)
-    keyed = normalized.join(verdicts.where("accepted").select("source_key", "cleaned_key"), "source_key")
+    keyed = normalized.join(accepted_files.where("accepted").select("source_key", "cleaned_key"), "source_key")
     (keyed.write.mode("overwrite").partitionBy("cleaned_key")
      .parquet(f"{out_folder}/cleaned/batch={batch_id}"))
-    verdicts.write.mode("overwrite").parquet(f"{out_folder}/verdicts/batch={batch_id}")
+    accepted_files.write.mode("overwrite").parquet(f"{out_folder}/accepted_files/batch={batch_id}")
 
 
 def run_vendor_stream(spark: SparkSession, stream: DataFrame, out_folder: str, checkpoint: str) -> None:

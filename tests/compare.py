@@ -1,4 +1,4 @@
-"""Comparing a Spark result with DuckDB reference SQL over the same raw tables."""
+"""Comparing a Spark result with DuckDB SQL that states the expected result over the same raw tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each query against its DuckDB reference SQL on the sf0.01 tables."""
+"""Each query against DuckDB SQL stating its expected result, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -76,7 +76,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, folder):
+def test_matches_expected_sql(spark, data_root, name, folder):
     fn, sql = CASES[name]
     data_dir = f"{data_root}/{folder}"
     df = fn(spark, data_dir)
