@@ -25,6 +25,14 @@ RUN_SCHEMA = ("session_id string, run_at timestamp, cash double, total_value dou
 CLOSING_SCHEMA = ("session_id string, cash double, "
                   "positions array<struct<ticker:string,qty:double,avg_cost:double>>, total_trades bigint, "
                   "last_run_value double, initial_cash double")
+DECISION_COLUMNS = ["session_id", "signal_id", "run_at", "ticker", "signal", "outcome", "quantity", "price",
+                    "notional", "pnl", "cash_after"]
+CLOSING_COLUMNS = ["session_id", "cash", "positions", "total_trades", "last_run_value", "initial_cash"]
+# One pass emitting both: decision rows (closing columns NULL) and one closing row per account.
+REPLAY_SCHEMA = ("kind string, session_id string, signal_id bigint, run_at timestamp, ticker string, "
+                 "signal string, outcome string, quantity double, price double, notional double, pnl double, "
+                 "cash_after double, cash double, positions array<struct<ticker:string,qty:double,avg_cost:double>>, "
+                 "total_trades bigint, last_run_value double, initial_cash double")
 
 
 def classify_signals(signals: DataFrame, dedup: bool = True) -> DataFrame:
@@ -189,6 +197,20 @@ def _grouped_replay(kind: str):
                                                    "quantity", "price", "notional", "pnl", "cash_after"])
             out.insert(0, "session_id", sid)
             return out
+        if kind == "both":
+            out = pd.DataFrame(decisions, columns=["signal_id", "run_at", "ticker", "signal", "outcome",
+                                                   "quantity", "price", "notional", "pnl", "cash_after"])
+            out.insert(0, "session_id", sid)
+            out.insert(0, "kind", "decision")
+            out["positions"] = pd.Series([None] * len(out), dtype="object")
+            close_row = pd.DataFrame([{"kind": "closing", "session_id": sid, "cash": closing["cash"],
+                                       "positions": closing["positions"], "total_trades": closing["total_trades"],
+                                       "last_run_value": closing["last_run_value"],
+                                       "initial_cash": s["initial_cash"]}])
+            both = pd.concat([out, close_row], ignore_index=True)
+            for col in ("signal_id", "total_trades"):
+                both[col] = both[col].astype("Int64")
+            return both[[c.strip().split(" ")[0] for c in _split_schema(REPLAY_SCHEMA)]]
         if kind == "runs":
             out = pd.DataFrame(runs, columns=["run_at", "cash", "total_value", "open_positions", "total_trades"])
             out.insert(0, "session_id", sid)
@@ -200,7 +222,7 @@ def _grouped_replay(kind: str):
 
 
 def _empty(kind: str) -> pd.DataFrame:
-    cols = {"decisions": DECISION_SCHEMA, "runs": RUN_SCHEMA, "closing": CLOSING_SCHEMA}[kind]
+    cols = {"decisions": DECISION_SCHEMA, "runs": RUN_SCHEMA, "closing": CLOSING_SCHEMA, "both": REPLAY_SCHEMA}[kind]
     return pd.DataFrame(columns=[c.strip().split(" ")[0] for c in _split_schema(cols)])
 
 
@@ -221,7 +243,7 @@ def _split_schema(schema: str) -> list[str]:
 
 
 def _run(kind: str, folded: DataFrame, state: DataFrame) -> DataFrame:
-    schema = {"decisions": DECISION_SCHEMA, "runs": RUN_SCHEMA, "closing": CLOSING_SCHEMA}[kind]
+    schema = {"decisions": DECISION_SCHEMA, "runs": RUN_SCHEMA, "closing": CLOSING_SCHEMA, "both": REPLAY_SCHEMA}[kind]
     sig = folded.select("session_id", "signal_id", "run_at", "ticker", "signal", "close", "status")
     st = state.select("session_id", "cash", "positions", "total_trades", "position_size_pct", "initial_cash")
     return sig.groupBy("session_id").cogroup(st.groupBy("session_id")).applyInPandas(_grouped_replay(kind), schema)
@@ -242,6 +264,11 @@ def closing_state(folded: DataFrame, state: DataFrame) -> DataFrame:
     return _run("closing", folded, state)
 
 
+def replay_all(folded: DataFrame, state: DataFrame) -> DataFrame:
+    """Decision rows and closing rows from a single replay (``kind`` tells them apart)."""
+    return _run("both", folded, state)
+
+
 def fills_to_trade_log(decisions: DataFrame) -> DataFrame:
     """Trade-log rows for the fills, with an id derived from account, run, ticker and action."""
     fills = decisions.where(F.col("outcome").isin("bought", "sold"))

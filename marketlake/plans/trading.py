@@ -122,20 +122,20 @@ def paper_trading_run(spark: SparkSession, data_dir: str, out_folder: str | None
                       dry_run: bool = False, as_of: str = AS_OF) -> DataFrame:
     """Trading job for all accounts: trade the feed, append fills, save state, report account values.
 
-    In dry-run mode it returns the would-be decisions and writes nothing.
+    One replay per account produces both the decisions and the closing state;
+    it is written once and every output is read from that copy. In dry-run
+    mode it returns the would-be decisions and writes nothing.
     """
     folded, state = _fold_inputs(spark, data_dir)
-    decisions = ledger.trade_ledger(folded, state)
     if dry_run:
-        return decisions
+        return ledger.trade_ledger(folded, state)
     folder = out_folder or run_folder(spark, "paper_trading")
-    decisions.write.mode("overwrite").parquet(f"{folder}/decisions")
-    decided = spark.read.parquet(f"{folder}/decisions")
+    ledger.replay_all(folded, state).write.mode("overwrite").parquet(f"{folder}/replay")
+    replayed = spark.read.parquet(f"{folder}/replay")
+    decided = replayed.where(F.col("kind") == "decision").select(*ledger.DECISION_COLUMNS)
+    closed = replayed.where(F.col("kind") == "closing").select(*ledger.CLOSING_COLUMNS)
     append_trade_log(spark, ledger.fills_to_trade_log(decided), f"{folder}/trade_log")
     decided.where(~F.col("outcome").isin("bought", "sold")).write.mode("overwrite").parquet(f"{folder}/skipped")
-    closing = ledger.closing_state(folded, state)
-    closing.write.mode("overwrite").parquet(f"{folder}/closing")
-    closed = spark.read.parquet(f"{folder}/closing")
     portfolio.saved_state(closed, state, as_of_literal(as_of)).write.mode("overwrite").parquet(f"{folder}/portfolios")
     return closed.select(
         "session_id",

@@ -14,6 +14,7 @@ T = dt.datetime(2025, 3, 4, 2, 0)
 
 
 def frame(spark, rows):
+    # Bars built by each test are made up for the test.
     return spark.createDataFrame(rows, SCHEMA)
 
 

@@ -13,6 +13,7 @@ T0 = dt.datetime(2025, 3, 1, 0, 0)
 
 
 def bronze_rows(spark, closes, opens=None, volumes=None, ticker="AAA"):
+    # Made-up hourly bars for the test.
     opens = opens or closes
     volumes = volumes or [100.0] * len(closes)
     rows = []

@@ -76,3 +76,23 @@ def test_ticker_filter_expansion(spark):
     acc = spark.createDataFrame([("a", " qvx, btc ,QVX,", ), ("b", None), ("c", " , ")], "session_id string, tickers string")
     got = sorted((r.session_id, r.ticker, r.all_tickers) for r in ledger.filter_tickers(acc).collect())
     assert got == [("a", "BTC", False), ("a", "QVX", False), ("b", None, True), ("c", None, True)]
+
+
+def test_trading_job_agrees_with_closing_state(spark, sf001):
+    import os
+    import tempfile
+
+    from marketlake.plans import trading
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "job")
+    report = {r.session_id: r for r in trading.paper_trading_run(spark, sf001, folder).collect()}
+    closing = {r.session_id: r for r in trading.ledger_closing_state(spark, sf001).collect()}
+    assert set(report) == set(closing)
+    for sid, row in closing.items():
+        assert report[sid].total_trades == row.total_trades
+        assert report[sid].open_positions == len(row.positions)
+        assert report[sid].cash == round(row.cash, 2)
+    fills = spark.read.parquet(f"{folder}/trade_log").count()
+    decided = trading.trade_ledger(spark, sf001).where(F.col("outcome").isin("bought", "sold")).count()
+    assert fills == decided
+    saved = spark.read.parquet(f"{folder}/portfolios")
+    assert saved.count() == len(closing) and saved.select("session_id").distinct().count() == len(closing)

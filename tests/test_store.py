@@ -14,6 +14,7 @@ from marketlake.sources import store
 
 
 def silver_rows(spark, specs):
+    # Made-up bars for the test.
     rows = [(dt.datetime(2025, 3, d, h), 10.0, 11.0, 9.0, c, 1.0, t, f"2025-03-{d:02d}T{h:02d}:30:00Z")
             for t, d, h, c in specs]
     df = spark.createDataFrame(rows, "timestamp timestamp, open double, high double, low double, close double, "

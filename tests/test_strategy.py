@@ -12,6 +12,7 @@ PRICES = [10, 10, 12, 12, 9, 9, 11, 13]
 
 
 def series(spark, prices, ticker="AAA"):
+    # Made-up daily prices for the test.
     d0 = dt.datetime(2025, 1, 1)
     return spark.createDataFrame([(ticker, d0 + dt.timedelta(days=i), float(p)) for i, p in enumerate(prices)],
                                  "ticker string, date timestamp, price double")
