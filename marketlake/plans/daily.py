@@ -20,10 +20,12 @@ def _prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vendor row with the ticker and fetch time of its file."""
     return daily.scan_vendor_files(_raw(spark, data_dir))
 
 
 def normalize_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of accepted vendor files with a numeric price and parsed day."""
     return daily.normalize_vendor(_raw(spark, data_dir))
 
 
@@ -43,14 +45,17 @@ def vendor_clean(spark: SparkSession, data_dir: str, out_folder: str | None = No
 
 
 def daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price per ticker and day, from the newest file holding the day."""
     return _prices(spark, data_dir)
 
 
 def sma_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict 7- and 50-day moving averages of the daily price."""
     return daily.sma_strict(_prices(spark, data_dir), (7, 50))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series with its strict 7-day average (not written)."""
     return daily.daily_features(_prices(spark, data_dir))
 
 
@@ -64,10 +69,12 @@ def daily_features(spark: SparkSession, data_dir: str, out_folder: str | None =
 
 
 def trend_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """BULLISH/BEARISH regime per ticker and day."""
     return daily.trend_regime(feature_rows(spark, data_dir))
 
 
 def regime_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a ticker's regime changes."""
     return daily.regime_flips(daily.trend_regime(feature_rows(spark, data_dir)))
 
 
@@ -85,11 +92,13 @@ def regime_watch(spark: SparkSession, data_dir: str, state_folder: str | None =
 
 
 def quote_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest spot quote against the latest strict 50-day average per ticker."""
     sma = daily.sma_strict(_prices(spark, data_dir), (50,))
     return daily.quote_regime(sma, tables.load(spark, data_dir, "spot_quotes"))
 
 
 def vendor_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily prices that later vendor files revised."""
     normalized = daily.normalize_vendor(_raw(spark, data_dir))
     return daily.vendor_revisions(normalized, daily.daily_prices(normalized))
 
@@ -99,18 +108,22 @@ def _kept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def period_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-to-day returns after warm-up per ticker and moving-average window."""
     return strategy.period_returns(_kept(spark, data_dir))
 
 
 def strategy_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long/flat position of the moving-average trend strategy per day."""
     return strategy.strategy_positions(_kept(spark, data_dir))
 
 
 def strategy_equity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running balance and trade count of the trend strategy."""
     return strategy.strategy_equity(strategy.strategy_positions(_kept(spark, data_dir)))
 
 
 def buy_and_hold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy-and-hold benchmark per ticker."""
     return strategy.buy_and_hold(strategy.price_series(_prices(spark, data_dir)))
 
 

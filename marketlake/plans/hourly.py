@@ -18,26 +18,32 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One bronze row per (ticker, bar time): the latest delivery, ties broken deterministically."""
     return bars.dedup_latest(bronze(spark, data_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: bronze rows, distinct bar times and rows removed by deduplication."""
     return quality.duplicate_count(bronze(spark, data_dir))
 
 
 def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver quality checks over the whole deduplicated bronze history."""
     return quality.dq_report(bars.dedup_latest(bronze(spark, data_dir)))
 
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and checked column: NULL count and share among deduplicated bars."""
     return quality.dq_null_profile(bars.dedup_latest(bronze(spark, data_dir)))
 
 
 def bad_bar_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated bars failing at least one check, with the failed check names."""
     return bars.bad_bar_rows(bronze(spark, data_dir))
 
 
 def late_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: unparsable delivery stamps and deliveries later than the 48-hour lookback."""
     return quality.late_bar_report(bronze(spark, data_dir))
 
 
@@ -47,18 +53,22 @@ def filter_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticker_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: silver bar count, first and last bar, average close and volume."""
     return reports.ticker_summary(silver(spark, data_dir))
 
 
 def ordered_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 silver bars in ticker and time order."""
     return reports.ordered_preview(silver(spark, data_dir), 20)
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker: approximate percentiles of the within-bar percent change."""
     return reports.return_quantiles(silver(spark, data_dir))
 
 
 def approx_active_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day: exact bar count and approximate number of active tickers."""
     return reports.active_tickers_per_day(silver(spark, data_dir))
 
 
@@ -69,71 +79,88 @@ def _indicator_view(columns: list[str]):
 
 
 def trend_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5/20/50-row moving averages and the 12/26-row MACD legs per bar."""
     return _indicator_view(["close", "sma_5", "sma_20", "sma_50", "ema_12", "ema_26"])(spark, data_dir)
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MACD line, 9-row signal line and histogram per bar."""
     return _indicator_view(["macd_line", "macd_signal", "macd_hist"])(spark, data_dir)
 
 
 def rsi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """14-row relative strength index per bar."""
     return _indicator_view(["close", "rsi_14"])(spark, data_dir)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row Bollinger bands, band width and position of the close in the band."""
     return _indicator_view(["close", "sma_20", "bb_upper", "bb_lower", "bb_width", "bb_pct_b"])(spark, data_dir)
 
 
 def volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row sample standard deviation of the within-bar percent change."""
     return _indicator_view(["close_pct_change", "volatility_20"])(spark, data_dir)
 
 
 def vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative volume-weighted average close per ticker."""
     return _indicator_view(["close", "volume", "vwap"])(spark, data_dir)
 
 
 def volume_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-row average volume and the z-score of each bar's volume."""
     return _indicator_view(["volume", "volume_avg_20", "volume_z_20"])(spark, data_dir)
 
 
 def golden_cross_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden/death cross vote of the 5-row against the 20-row average."""
     return _indicator_view(["sma_5", "sma_20", "signal_golden_cross"])(spark, data_dir)
 
 
 def macd_cross_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote of the MACD line crossing its signal line."""
     return _indicator_view(["macd_line", "macd_signal", "signal_macd"])(spark, data_dir)
 
 
 def rsi_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oversold/overbought RSI vote."""
     return _indicator_view(["rsi_14", "signal_rsi"])(spark, data_dir)
 
 
 def band_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vote of the close near the lower or upper Bollinger band."""
     return _indicator_view(["bb_pct_b", "signal_bb"])(spark, data_dir)
 
 
 def composite_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum of the four votes and the BUY/SELL/HOLD composite per bar."""
     return _indicator_view(["signal_golden_cross", "signal_macd", "signal_rsi", "signal_bb",
                             "vote_sum", "signal_composite"])(spark, data_dir)
 
 
 def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 34-column gold layout over the whole clean history."""
     return gold_all(spark, data_dir)
 
 
 def latest_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest gold row per ticker, 12 snapshot columns, ordered by ticker."""
     return signals.latest_signals(gold_all(spark, data_dir))
 
 
 def filter_by_signal(spark: SparkSession, data_dir: str, value: str = "sell") -> DataFrame:
+    """Latest signals whose composite matches ``value`` (case-insensitive)."""
     return signals.filter_by_signal(signals.latest_signals(gold_all(spark, data_dir)), value)
 
 
 def signal_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest signals without the band position column."""
     return signals.signal_summary_view(signals.latest_signals(gold_all(spark, data_dir)))
 
 
 def lookup_ticker(spark: SparkSession, data_dir: str, ticker: str = " qvx ") -> DataFrame:
+    """The latest signal of one ticker, matched case-insensitively."""
     return signals.lookup_ticker(signals.latest_signals(gold_all(spark, data_dir)), ticker)
 
 
@@ -147,23 +174,28 @@ def export_json(spark: SparkSession, data_dir: str, folder: str | None = None) -
 
 
 def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars whose composite differs from the ticker's previous bar."""
     gold, blocks = gold_with_blocks(spark, data_dir)
     return signals.signal_changes(gold, blocks)
 
 
 def signal_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour: bars, tickers and bars by composite signal."""
     return signals.signal_breadth(gold_all(spark, data_dir))
 
 
 def signal_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold rows per ticker and composite signal."""
     return signals.signal_distribution(gold_all(spark, data_dir))
 
 
 def signal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display labels for each ticker's newest bar."""
     return signals.signal_labels(gold_all(spark, data_dir))
 
 
 def asof_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hourly run, each ticker's newest gold row of the preceding 48 hours."""
     gold, blocks = gold_with_blocks(spark, data_dir)
     return signals.asof_signal_snapshots(gold, block_rows=blocks)
 

@@ -16,6 +16,7 @@ def ingest_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per function and UTC day: invocations, log rows, errors, rate-limit hits, raw prints."""
     prepare(spark)
     return logs.service_log_summary(tables.load(spark, data_dir, "service_logs"))
 

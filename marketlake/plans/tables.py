@@ -62,6 +62,7 @@ def silver_backfill_job(spark: SparkSession, bronze_df: DataFrame, silver_path:
 
 
 def silver_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and quarantine from all bronze history; per-ticker accounting."""
     folder = run_folder(spark, "silver_backfill")
     return silver_backfill_job(spark, bronze(spark, data_dir), f"{folder}/silver", f"{folder}/quarantine")
 
@@ -92,6 +93,7 @@ def silver_refresh_job(spark: SparkSession, bronze_df: DataFrame, silver_path: s
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly silver job over the last 48 hours of bronze; returns the check report."""
     path = f"{run_folder(spark, 'silver_refresh')}/silver"
     report, _ = silver_refresh_job(spark, bronze(spark, data_dir), path)
     return report
@@ -124,6 +126,7 @@ def gold_refresh_job(spark: SparkSession, silver_df: DataFrame, gold_path: str,
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly gold job over 90 days of silver; returns the fresh 48-hour rows."""
     folder = run_folder(spark, "gold_refresh")
     raw = bronze(spark, data_dir)
     return gold_refresh_job(spark, bars.clean_bars(raw), f"{folder}/gold", f"{folder}/snapshot", sizing=raw)
@@ -147,6 +150,7 @@ def gold_backfill_job(spark: SparkSession, silver_df: DataFrame, gold_path: str,
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild gold over the whole clean history; signal counts per ticker."""
     raw = bronze(spark, data_dir)
     return gold_backfill_job(spark, bars.clean_bars(raw), f"{run_folder(spark, 'gold')}/gold", sizing=raw)
 

@@ -27,42 +27,51 @@ def _fold_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
 
 
 def classify_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered signals, cleaned and classified as BUY, SELL, hold or invalid."""
     return ledger.classify_signals(_t(spark, data_dir, "trade_signals"))
 
 
 def filter_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's clean ticker list, or all tickers."""
     return ledger.filter_tickers(_t(spark, data_dir, "accounts"))
 
 
 def actionable_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buys of tickers not held and sells of tickers held, against stored holdings."""
     return ledger.actionable_signals(_t(spark, data_dir, "trade_signals"), _t(spark, data_dir, "accounts"),
                                      _t(spark, data_dir, "portfolios"))
 
 
 def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay of every account's signal feed: one decision row per signal."""
     return ledger.trade_ledger(*_fold_inputs(spark, data_dir))
 
 
 def ledger_closing_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's cash, holdings and trade count after its feed."""
     return ledger.closing_state(*_fold_inputs(spark, data_dir)).select(
         "session_id", "cash", "positions", "total_trades")
 
 
 def equity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account value after every trading run."""
     return ledger.equity_curve(*_fold_inputs(spark, data_dir))
 
 
 def portfolio_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's saved state, or a seeded one."""
     state = ledger.starting_state(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "portfolios"))
     return state.select("session_id", "cash", "positions", "total_trades", "created_at", "updated_at", "seeded")
 
 
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Saved portfolios valued at the latest clean closes (or at cost)."""
     closes = portfolio.latest_closes(silver(spark, data_dir))
     return portfolio.mark_to_market(_t(spark, data_dir, "portfolios"), closes)
 
 
 def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account cash, total value, open positions, trades and total profit."""
     state = ledger.starting_state(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "portfolios"))
     valued = portfolio.mark_to_market(_t(spark, data_dir, "portfolios"),
                                       portfolio.latest_closes(silver(spark, data_dir)))
@@ -70,26 +79,32 @@ def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_portfolio(spark: SparkSession, data_dir: str, session_id: str = "default") -> DataFrame:
+    """The saved state of one account, without seeding."""
     return portfolio.lookup_portfolio(_t(spark, data_dir, "portfolios"), session_id)
 
 
 def recent_trades(spark: SparkSession, data_dir: str, limit: int = 50) -> DataFrame:
+    """Each account's newest trade-log rows, newest first."""
     return portfolio.recent_trades(_t(spark, data_dir, "trade_log"), limit)
 
 
 def account_trade_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-account fills, buys, sells, realised profit and retried writes."""
     return portfolio.account_trade_stats(_t(spark, data_dir, "trade_log"))
 
 
 def trade_log_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six validation counts over the trade log."""
     return portfolio.trade_log_check(_t(spark, data_dir, "trade_log"))
 
 
 def portfolio_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdings where saved positions and the trade log disagree."""
     return portfolio.portfolio_reconcile(_t(spark, data_dir, "portfolios"), _t(spark, data_dir, "trade_log"))
 
 
 def dry_run_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account, the latest signals it would trade; nothing is written."""
     snapshot = signals.latest_signals(gold_all(spark, data_dir))
     return ledger.dry_run_signals(snapshot, _t(spark, data_dir, "accounts"))
 
