@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # ISO-8601 instants as delivered: fraction of 1-6 digits optional, 'Z' or an offset.
 ISO_INSTANT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
@@ -68,21 +66,57 @@ def units_to_price(units: Column) -> Column:
     return units.cast("double") / F.lit(float(PRICE_UNITS))
 
 
-def _python_round_series(values: pd.Series, digits: pd.Series) -> pd.Series:
-    return pd.Series([
-        None if v is None or v != v else round(float(v), int(d))
-        for v, d in zip(values.tolist(), digits.tolist())
-    ], dtype="object")
+def _split(a: Column) -> tuple[Column, Column]:
+    """Veltkamp split of a double into two halves whose products are exact."""
+    c = a * F.lit(134217729.0)  # 2**27 + 1
+    hi = c - (c - a)
+    return hi, a - hi
 
 
-_py_round_udf = F.pandas_udf(_python_round_series, T.DoubleType())
+def _exact_product(a: Column, b: float) -> tuple[Column, Column]:
+    """Dekker's error-free product: a * b == p + e exactly, in plain double arithmetic."""
+    a_hi, a_lo = _split(a)
+    bb = F.lit(float(b))
+    b_hi, b_lo = _split(bb)
+    p = a * bb
+    e = ((a_hi * b_hi - p) + a_hi * b_lo + a_lo * b_hi) + a_lo * b_lo
+    return p, e
 
 
 def py_round(col: Column | str, digits: int) -> Column:
-    """Round as Python's ``round`` does on the double value (exact binary value, ties to even).
+    """Round as Python's ``round`` does on a double: the exact binary value to ``digits`` places, ties to even.
 
-    Spark's ``round`` rounds the shortest decimal text half-up, which differs on
-    values such as 1.005. Use this only on small per-account outputs.
+    Spark's ``round`` rounds the shortest decimal text half-up, which differs
+    on values such as 1.005 (binary value just below the tie). Here the exact
+    product |x| * 10**digits is held as p + e (error-free), so the side of the
+    half-way point is decided exactly; all of it is built-in double arithmetic.
     """
-    c = F.col(col) if isinstance(col, str) else col
-    return F.when(c.isNull(), F.lit(None).cast("double")).otherwise(_py_round_udf(c, F.lit(digits)))
+    x = F.col(col) if isinstance(col, str) else col
+    scale = 10.0 ** digits
+    a = F.abs(x)
+    p, e = _exact_product(a, scale)
+    # Below 2**52 the product keeps fractional bits: decide the side of .5 from p - floor(p) and e.
+    whole = F.floor(p).cast("double")
+    d = (p - whole) - F.lit(0.5)
+    up = (d > 0) | ((d == 0) & (e > 0))
+    tie = (d == 0) & (e == 0)
+    even = F.pmod(whole, F.lit(2.0)) == 0
+    units = F.when(up | (tie & ~even), whole + 1).otherwise(whole)
+    small = units / F.lit(scale)
+    # From 2**52 on, p is whole and the fraction lives in e: round p + e in integers, then parse
+    # the decimal text, which is correctly rounded to the nearest double.
+    pl = p.cast("long")
+    ef = F.floor(e)
+    frac = e - ef.cast("double")
+    base = pl + ef.cast("long")
+    big_units = base + F.when(frac > 0.5, F.lit(1)).when(
+        (frac == 0.5) & (F.pmod(base, F.lit(2)) == 1), F.lit(1)).otherwise(F.lit(0)).cast("long")
+    ten = F.lit(10 ** digits).cast("long")
+    text = F.concat((big_units / ten).cast("long").cast("string"), F.lit("."),
+                    F.lpad(F.pmod(big_units, ten).cast("string"), digits, "0"))
+    big = text.cast("double") if digits > 0 else big_units.cast("double")
+    # Past 2**62 the spacing of doubles exceeds 10**-digits many times over: x is its own rounding.
+    rounded = (F.when(p < F.lit(2.0 ** 52), small)
+               .when(p < F.lit(2.0 ** 62), big)
+               .otherwise(a))
+    return F.when(x.isNull() | F.isnan(x), x).otherwise(F.when(x < 0, -rounded).otherwise(rounded))
