@@ -9,6 +9,7 @@ from marketlake import AS_OF, schemas
 from marketlake.functions import as_of_literal, py_round
 from marketlake.operators import ledger, portfolio, signals
 from marketlake.plans.common import gold_all, silver
+from marketlake.plans.hourly import CLEAN_BARS_SQL
 from marketlake.session import prepare, run_folder
 from marketlake.sources import tables
 from marketlake.sources.store import exists
@@ -253,3 +254,31 @@ SELECT signal_id, session_id, run_at, ticker, status AS action FROM p
 WHERE (status = 'BUY' AND NOT EXISTS (SELECT 1 FROM held h WHERE h.session_id = p.session_id AND h.ticker = p.ticker))
    OR (status = 'SELL' AND EXISTS (SELECT 1 FROM held h WHERE h.session_id = p.session_id AND h.ticker = p.ticker))
 """
+
+_LATEST_CLOSES_SQL = f"""
+SELECT ticker, close FROM ({CLEAN_BARS_SQL})
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "timestamp" DESC) = 1
+"""
+
+MARK_TO_MARKET_SQL = f"""
+WITH c AS ({_LATEST_CLOSES_SQL}),
+x AS (SELECT session_id, unnest(positions) AS p FROM portfolios),
+v AS (SELECT x.session_id, sum(x.p.qty * coalesce(c.close, x.p.avg_cost)) AS pv,
+             count(*) FILTER (WHERE c.close IS NULL) AS at_cost
+      FROM x LEFT JOIN c ON c.ticker = x.p.ticker GROUP BY x.session_id)
+SELECT pf.session_id, pf.cash, coalesce(v.pv, 0.0) AS positions_value,
+       CAST(printf('%.2f', pf.cash + coalesce(v.pv, 0.0)) AS DOUBLE) AS total_value,
+       CAST(coalesce(v.at_cost, 0) AS INTEGER) AS positions_at_cost
+FROM portfolios pf LEFT JOIN v USING (session_id)
+"""
+
+PORTFOLIO_SUMMARY_SQL = f"""
+WITH s AS ({PORTFOLIO_STATE_SQL}), m AS ({MARK_TO_MARKET_SQL}),
+j AS (SELECT s.session_id, CAST(printf('%.2f', s.cash) AS DOUBLE) AS cash,
+             CASE WHEN s.seeded THEN CAST(printf('%.2f', s.cash) AS DOUBLE) ELSE m.total_value END AS total_value,
+             CAST(len(s.positions) AS INTEGER) AS open_positions, s.total_trades, a.initial_cash
+      FROM s LEFT JOIN m USING (session_id) JOIN accounts a USING (session_id))
+SELECT session_id, cash, total_value, open_positions, total_trades,
+       CAST(printf('%.2f', total_value - initial_cash) AS DOUBLE) AS total_pnl
+FROM j
+"""

@@ -53,6 +53,8 @@ CASES = {
     "quote_regime": (daily.quote_regime, daily.QUOTE_REGIME_SQL),
     "vendor_revisions": (daily.vendor_revisions, daily.VENDOR_REVISIONS_SQL),
     "actionable_signals": (trading.actionable_signals, trading.ACTIONABLE_SIGNALS_SQL),
+    "mark_to_market": (trading.mark_to_market, trading.MARK_TO_MARKET_SQL),
+    "portfolio_summary": (trading.portfolio_summary, trading.PORTFOLIO_SUMMARY_SQL),
     "scan_vendor_files": (daily.scan_vendor_files, daily.SCAN_VENDOR_FILES_SQL),
     "vendor_clean": (daily.vendor_clean, daily.VENDOR_CLEAN_SQL),
     "normalize_vendor": (daily.normalize_vendor, daily.NORMALIZE_VENDOR_SQL),
