@@ -274,3 +274,33 @@ SELECT g.ticker, g.date, g.files, g.min_price, g.max_price, p.price AS final_pri
 FROM g LEFT JOIN ({DAILY_PRICES_SQL}) p ON p.ticker = g.ticker AND p.date = g.date
 WHERE g.files >= 2 AND g.prices >= 2
 """
+
+REGIME_WATCH_SQL = f"""
+WITH t AS ({TREND_REGIME_SQL}), f AS ({REGIME_FLIPS_SQL})
+SELECT t.ticker, arg_max(t.regime, t.date) AS regime, (SELECT max(date) FROM f WHERE f.ticker = t.ticker) AS since,
+       max(t.date) AS last_date, (SELECT count(*) FROM f WHERE f.ticker = t.ticker) AS alerts
+FROM t GROUP BY t.ticker
+"""
+
+STRATEGY_EQUITY_SQL = f"""
+WITH p AS ({STRATEGY_POSITIONS_SQL}),
+l AS (SELECT *, lag(position) OVER w AS prev_pos, lag(price) OVER w AS prev_price FROM p
+      WINDOW w AS (PARTITION BY ticker, "window" ORDER BY date)),
+f AS (SELECT *, (CASE WHEN prev_pos = 1 THEN 1 + (price / prev_price - 1) ELSE 1.0 END)
+                * (CASE WHEN coalesce(position <> prev_pos, FALSE) THEN 1 - 0.001 ELSE 1.0 END) AS factor,
+             CASE WHEN coalesce(position <> prev_pos, FALSE) THEN 1 ELSE 0 END AS trade FROM l)
+SELECT ticker, "window", date, position,
+       10000 * product(factor) OVER w AS balance,
+       CAST(sum(trade) OVER w AS INTEGER) AS trades
+FROM f WINDOW w AS (PARTITION BY ticker, "window" ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+STRATEGY_BACKTEST_SQL = f"""
+WITH e AS ({STRATEGY_EQUITY_SQL}),
+last AS (SELECT ticker, "window", arg_max(balance, date) AS bal, arg_max(trades, date) AS tr FROM e GROUP BY ALL),
+h AS ({BUY_AND_HOLD_SQL}),
+g AS (SELECT ticker, buy_and_hold, unnest([7, 20, 50, 200]) AS "window" FROM h)
+SELECT g.ticker, g."window", coalesce(last.bal, 10000.0) AS final_balance,
+       CAST(coalesce(last.tr, 0) AS INTEGER) AS trades, g.buy_and_hold
+FROM g LEFT JOIN last USING (ticker, "window")
+"""

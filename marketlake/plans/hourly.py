@@ -202,7 +202,8 @@ def asof_signal_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB, raw tables registered as views under their names), used by the tests.
 
-PARSED_BRONZE_SQL = """
+def parsed_bronze_sql(source: str = "bronze_bars") -> str:
+    return f"""
 SELECT *,
        try_strptime(processed_at, ['%Y-%m-%dT%H:%M:%S.%f%z', '%Y-%m-%dT%H:%M:%S%z',
                                    '%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']) AS p_at,
@@ -211,9 +212,12 @@ SELECT *,
        CASE WHEN isnan(low) THEN NULL ELSE low END AS n_low,
        CASE WHEN isnan(close) THEN NULL ELSE close END AS n_close,
        CASE WHEN isnan(volume) THEN NULL ELSE volume END AS n_volume
-FROM bronze_bars
+FROM ({source})
 """
 
+
+PARSED_BRONZE_SQL = parsed_bronze_sql()
+
 DEDUP_LATEST_SQL = f"""
 WITH b AS ({PARSED_BRONZE_SQL})
 SELECT "timestamp", open, high, low, close, volume, ticker, processed_at
@@ -223,8 +227,9 @@ QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp"
              n_high DESC NULLS LAST, n_low DESC NULLS LAST, processed_at DESC NULLS LAST) = 1
 """
 
-_DEDUP_FLAGS_SQL = f"""
-WITH b AS ({PARSED_BRONZE_SQL})
+def dedup_flags_sql(source: str = "bronze_bars") -> str:
+    return f"""
+WITH b AS ({parsed_bronze_sql(source)})
 SELECT *
 FROM b
 QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp"
@@ -232,6 +237,9 @@ QUALIFY row_number() OVER (PARTITION BY ticker, "timestamp"
              n_high DESC NULLS LAST, n_low DESC NULLS LAST, processed_at DESC NULLS LAST) = 1
 """
 
+
+_DEDUP_FLAGS_SQL = dedup_flags_sql()
+
 CLEAN_BARS_SQL = f"""
 WITH d AS ({_DEDUP_FLAGS_SQL})
 SELECT ticker, "timestamp", n_open AS open, n_high AS high, n_low AS low, n_close AS close, n_volume AS volume,
@@ -503,8 +511,9 @@ FROM runs r JOIN g ON g."timestamp" < r.run_at AND g."timestamp" >= r.run_at - I
 QUALIFY row_number() OVER (PARTITION BY r.run_at, g.ticker ORDER BY g."timestamp" DESC) = 1
 """
 
-DQ_REPORT_SQL = f"""
-WITH d AS ({_DEDUP_FLAGS_SQL}),
+def dq_report_sql(source: str = "bronze_bars") -> str:
+    return f"""
+WITH d AS ({dedup_flags_sql(source)}),
 c AS (SELECT count(*) AS n,
              CASE WHEN count(*) = 0 THEN 1 ELSE 0 END AS non_empty,
              count(*) FILTER (WHERE ticker IS NULL) AS null_ticker,
@@ -524,3 +533,25 @@ SELECT "check", violations,
        violations = 0 AS passed
 FROM p
 """
+
+
+DQ_REPORT_SQL = dq_report_sql()
+
+SIGNAL_LABELS_SQL = f"""
+WITH l AS (SELECT * FROM ({GOLD_FEATURES_SQL})
+           QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY "timestamp" DESC) = 1),
+r AS (SELECT *, coalesce(rsi_14, 0.0) AS rr FROM l)
+SELECT ticker, "timestamp", coalesce(upper(signal_composite), 'HOLD') AS signal,
+       CASE WHEN rr < 30 THEN 'oversold' WHEN rr > 70 THEN 'overbought' ELSE 'neutral' END AS rsi_zone,
+       least(greatest(rr, 0.0), 100.0) AS rsi_bar,
+       CASE WHEN bb_pct_b IS NULL THEN '—' WHEN bb_pct_b >= 0.9 THEN 'Near Upper' WHEN bb_pct_b <= 0.1 THEN 'Near Lower'
+            ELSE 'Mid (' || CAST(CAST(round(CAST(bb_pct_b * 100 AS DECIMAL(38,18)), 0) AS BIGINT) AS VARCHAR) || '%)' END
+         AS band_zone,
+       coalesce(macd_line > macd_signal, FALSE) AS macd_up,
+       CASE WHEN signal_golden_cross > 0 THEN 'up' WHEN signal_golden_cross < 0 THEN 'dn' ELSE 'flat' END AS cross_arrow,
+       CASE WHEN signal_macd > 0 THEN 'up' WHEN signal_macd < 0 THEN 'dn' ELSE 'flat' END AS macd_arrow,
+       CASE WHEN signal_rsi > 0 THEN 'up' WHEN signal_rsi < 0 THEN 'dn' ELSE 'flat' END AS rsi_arrow,
+       CASE WHEN signal_bb > 0 THEN 'up' WHEN signal_bb < 0 THEN 'dn' ELSE 'flat' END AS bb_arrow,
+       (close - open) / open * 100 AS change_pct
+FROM r
+"""

@@ -9,7 +9,8 @@ from marketlake import AS_OF, schemas
 from marketlake.functions import as_of_literal
 from marketlake.operators import bars, indicators, quality, reports, signals
 from marketlake.plans.common import block_rows_for, bronze, silver
-from marketlake.plans.hourly import CLEAN_BARS_SQL, GOLD_FEATURES_SQL, SNAPSHOT_COLUMNS_SQL, gold_sql
+from marketlake.plans.hourly import (BAD_BAR_ROWS_SQL, CLEAN_BARS_SQL, GOLD_FEATURES_SQL, SNAPSHOT_COLUMNS_SQL,
+                                     dq_report_sql, gold_sql)
 from marketlake.session import run_folder
 from marketlake.sources import store
 
@@ -201,6 +202,9 @@ SCAN_BRONZE_SQL = "SELECT * FROM bronze_bars WHERE ticker IN ('QVX', 'ZZ9')"
 
 WRITE_PARTITIONED_SQL = CLEAN_BARS_SQL
 
+_RECENT_SILVER_SQL = f"""SELECT * FROM ({CLEAN_BARS_SQL})
+WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY"""
+
 GOLD_REFRESH_SQL = f"""
 SELECT * FROM ({gold_sql(f"SELECT * FROM ({CLEAN_BARS_SQL}) WHERE \"timestamp\" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 90 DAY")})
 WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 48 HOUR
@@ -234,3 +238,22 @@ SELECT (SELECT count(*) FROM bronze_bars
        (SELECT count(*) FROM ({GOLD_REFRESH_SQL})) AS gold_rows_48h,
        (SELECT count(*) FROM ({GOLD_REFRESH_SQL}) WHERE signal_composite IN ('BUY', 'SELL')) AS actionable_48h
 """
+
+COMPACT_TABLE_SQL = f"""
+SELECT ticker, year, month, day, count(*) AS rows, CAST(1 AS INTEGER) AS files
+FROM ({CLEAN_BARS_SQL}) GROUP BY ALL
+"""
+
+SILVER_BACKFILL_SQL = f"""
+WITH b AS (SELECT ticker, count(*) AS bronze_rows, count(*) - count(DISTINCT "timestamp") AS duplicates_removed
+           FROM bronze_bars GROUP BY ticker),
+q AS (SELECT ticker, count(*) AS quarantined FROM ({BAD_BAR_ROWS_SQL}) GROUP BY ticker),
+s AS (SELECT ticker, count(*) AS silver_rows, min("timestamp") AS earliest, max("timestamp") AS latest
+      FROM ({CLEAN_BARS_SQL}) GROUP BY ticker)
+SELECT b.ticker, b.bronze_rows, b.duplicates_removed, coalesce(q.quarantined, 0) AS quarantined,
+       coalesce(s.silver_rows, 0) AS silver_rows, s.earliest, s.latest
+FROM b LEFT JOIN q USING (ticker) LEFT JOIN s USING (ticker)
+"""
+
+SILVER_REFRESH_SQL = dq_report_sql(
+    """SELECT * FROM bronze_bars WHERE "timestamp" >= TIMESTAMPTZ '2026-01-01 00:00:00+00' - INTERVAL 48 HOUR""")

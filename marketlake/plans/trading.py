@@ -9,7 +9,7 @@ from marketlake import AS_OF, schemas
 from marketlake.functions import as_of_literal, py_round
 from marketlake.operators import ledger, portfolio, signals
 from marketlake.plans.common import gold_all, silver
-from marketlake.plans.hourly import CLEAN_BARS_SQL
+from marketlake.plans.hourly import CLEAN_BARS_SQL, LATEST_SIGNALS_SQL
 from marketlake.session import prepare, run_folder
 from marketlake.sources import tables
 from marketlake.sources.store import exists
@@ -282,3 +282,9 @@ SELECT session_id, cash, total_value, open_positions, total_trades,
        CAST(printf('%.2f', total_value - initial_cash) AS DOUBLE) AS total_pnl
 FROM j
 """
+
+DRY_RUN_SIGNALS_SQL = f"""
+WITH l AS ({LATEST_SIGNALS_SQL}), f AS ({FILTER_TICKERS_SQL})
+SELECT DISTINCT f.session_id, l.ticker, l.signal_composite
+FROM f JOIN l ON f.all_tickers OR f.ticker = l.ticker
+"""

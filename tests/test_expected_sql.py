@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import daily, hourly, logs, tables, trading
+from marketlake.plans import daily, hourly, logs, streams, tables, trading
 from tests.compare import duck, mismatches
 
 CASES = {
@@ -55,6 +55,16 @@ CASES = {
     "actionable_signals": (trading.actionable_signals, trading.ACTIONABLE_SIGNALS_SQL),
     "mark_to_market": (trading.mark_to_market, trading.MARK_TO_MARKET_SQL),
     "portfolio_summary": (trading.portfolio_summary, trading.PORTFOLIO_SUMMARY_SQL),
+    "compact_table": (tables.compact_table, tables.COMPACT_TABLE_SQL),
+    "silver_backfill": (tables.silver_backfill, tables.SILVER_BACKFILL_SQL),
+    "silver_refresh": (tables.silver_refresh, tables.SILVER_REFRESH_SQL),
+    "signal_labels": (hourly.signal_labels, hourly.SIGNAL_LABELS_SQL),
+    "regime_watch": (daily.regime_watch, daily.REGIME_WATCH_SQL),
+    "strategy_equity": (daily.strategy_equity, daily.STRATEGY_EQUITY_SQL),
+    "strategy_backtest": (daily.strategy_backtest, daily.STRATEGY_BACKTEST_SQL),
+    "dry_run_signals": (trading.dry_run_signals, trading.DRY_RUN_SIGNALS_SQL),
+    "stream_threshold_alerts": (streams.stream_threshold_alerts, logs.INGEST_ALERTS_SQL),
+    "stream_vendor_normalize": (streams.stream_vendor_normalize, daily.NORMALIZE_VENDOR_SQL),
     "scan_vendor_files": (daily.scan_vendor_files, daily.SCAN_VENDOR_FILES_SQL),
     "vendor_clean": (daily.vendor_clean, daily.VENDOR_CLEAN_SQL),
     "normalize_vendor": (daily.normalize_vendor, daily.NORMALIZE_VENDOR_SQL),
