@@ -189,7 +189,7 @@ def _grouped_replay(kind: str):
         s = st.iloc[0]
         state = {"cash": s["cash"], "positions": _positions_dict(s["positions"]),
                  "total_trades": s["total_trades"], "position_size_pct": s["position_size_pct"]}
-        rows = sig.sort_values(["run_at", "ticker", "signal_id"]).to_dict("records") if not sig.empty else []
+        rows = sig.sort_values(["run_at", "ticker", "signal_id"], na_position="first").to_dict("records") if not sig.empty else []
         decisions, runs, closing = replay(state, rows)
         sid = s["session_id"]
         if kind == "decisions":

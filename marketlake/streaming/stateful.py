@@ -72,7 +72,7 @@ def _ledger_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Ite
         late = rows["run_at"] < last_run
         repeat = (rows["run_at"] == last_run) & rows["signal_id"].isin(seen)
         rows = rows[~(late | repeat)]
-    rows = rows.sort_values(["run_at", "ticker", "signal_id"])
+    rows = rows.sort_values(["run_at", "ticker", "signal_id"], na_position="first")
     st = {"cash": cash, "positions": positions, "total_trades": trades,
           "position_size_pct": float(first["position_size_pct"])}
     decisions, _, closing = ledger.replay(st, rows.to_dict("records"))
