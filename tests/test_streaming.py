@@ -113,3 +113,41 @@ def test_raw_table_stream_reads_one_file_table(spark, sf0001):
     stream = raw_table_stream(spark, sf0001, "service_logs", schemas.SERVICE_LOG)
     assert stream.isStreaming
     assert table_stream(spark, sf0001, schemas.SERVICE_LOG, glob="service_logs.parquet").isStreaming
+
+
+def test_hourly_stream_upserts_silver_and_refreshes_gold(spark):
+    import datetime as dt
+
+    from marketlake.operators import bars as bar_ops
+    from marketlake.sources import store
+    from marketlake.streaming import hourly
+
+    root = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = (os.path.join(root, x) for x in ("src", "out", "ckpt"))
+    t0 = dt.datetime(2025, 12, 30, 6, 0)
+
+    # Made-up deliveries for the test: a first batch of bars, then a batch revising one bar.
+    def rows(hours, close, stamp):
+        return spark.createDataFrame(
+            [(t0 + dt.timedelta(hours=h), 10.0, 12.0, 9.0, close + h / 100, 5.0, "AAA", stamp) for h in hours],
+            schemas.BRONZE)
+
+    write_parts([rows(range(30), 10.0, "2025-12-31T08:00:00Z")], src)
+    hourly.run_hourly_stream(spark, stream_of(spark, src, schemas.BRONZE), out, ckpt)
+    write_parts([rows([29], 11.5, "2025-12-31T09:00:00Z")], src, start=1)
+    hourly.run_hourly_stream(spark, stream_of(spark, src, schemas.BRONZE), out, ckpt)
+    silver = {r.timestamp: r.close for r in store.read_table(spark, f"{out}/silver", schemas.SILVER).collect()}
+    assert len(silver) == 30 and silver[t0 + dt.timedelta(hours=29)] == 11.79
+    snap = store.read_snapshot(spark, f"{out}/snapshot").collect()
+    assert [(r.ticker, r.timestamp, r.close) for r in snap] == [("AAA", t0 + dt.timedelta(hours=29), 11.79)]
+    expected = bar_ops.clean_bars(rows(range(29), 10.0, "2025-12-31T08:00:00Z").unionByName(
+        rows([29], 11.5, "2025-12-31T09:00:00Z")))
+    gold = store.read_table(spark, f"{out}/gold", schemas.GOLD)
+    assert gold.count() == 30 and expected.count() == 30
+
+
+def test_hourly_stream_snapshot_equals_batch_lane_when_gate_passes(spark, sf001):
+    from marketlake.plans import streams, tables
+    cols = ["ticker", "timestamp", "close", "rsi_14", "macd_line", "macd_signal", "bb_pct_b", "signal_composite"]
+    got = rows_of(streams.stream_hourly_refresh(spark, sf001), cols)
+    assert got and got == rows_of(tables.hourly_refresh(spark, sf001), cols)
