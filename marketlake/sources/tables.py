@@ -57,3 +57,25 @@ def read_bronze(spark: SparkSession, path: str, tickers: str | list[str] | None
     if names:
         df = df.where(F.col("ticker").isin(names))
     return df.select(*schemas.BRONZE.fieldNames())
+
+
+# Vendor column names as delivered, and the names the daily lane uses.
+VENDOR_RENAMES = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close": "close", "5. volume": "volume"}
+
+
+def read_vendor_dir(spark: SparkSession, folder: str, key_root: str = "raw/") -> DataFrame:
+    """Read a folder of vendor Parquet files as vendor rows: one ``source_key`` per file.
+
+    The key is the file path from ``key_root`` on (for example
+    ``raw/crypto_prices/BTC_20260304_022832.parquet``), taken from the scan's
+    file metadata, so the symbol and fetch time stay in the key. Vendor column
+    names with dots are renamed before anything else selects them, and values
+    stay text, as sent.
+    """
+    raw = spark.read.option("recursiveFileLookup", "true").parquet(folder)
+    renamed = raw.withColumnsRenamed({k: v for k, v in VENDOR_RENAMES.items() if k in raw.columns})
+    path = F.col("_metadata.file_path")
+    key = F.regexp_extract(path, f"({key_root}.*)$", 1)
+    cols = [F.col(c).cast("string").alias(c) if c in renamed.columns else F.lit(None).cast("string").alias(c)
+            for c in ["timestamp", "open", "high", "low", "close", "volume"]]
+    return renamed.select(F.when(key != "", key).otherwise(path).alias("source_key"), *cols)

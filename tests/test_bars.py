@@ -90,3 +90,24 @@ def test_mid_price_ties_round_half_up(spark):
             (T + dt.timedelta(hours=1), 0.32, 0.32839855, 0.32081644, 0.32, 1.0, "AAA", "2025-03-04T04:00:00Z")]
     mids = sorted(r.mid_price for r in bars.clean_bars(frame(spark, rows)).collect())
     assert mids == [0.3246075, 0.33093263]
+
+
+def test_vendor_folder_reader_keeps_keys_and_renames(spark, tmp_path):
+    import pandas as pd
+
+    from marketlake.operators import daily
+    from marketlake.sources import tables
+    # Made-up vendor files for the test, with the vendor's dotted column names.
+    folder = tmp_path / "bucket" / "raw" / "crypto_prices"
+    folder.mkdir(parents=True)
+    pd.DataFrame({"timestamp": ["2025-03-03", "2025-03-04"], "4. close": ["10.5", " 11 "],
+                  "5. volume": ["100", None]}).to_parquet(folder / "BTC_20250304_022832.parquet")
+    pd.DataFrame({"timestamp": ["2025-03-04"], "4. close": ["1,234.50"], "5. volume": ["1"]}).to_parquet(
+        folder / "ETH_20250304_022900.parquet")
+    raw = tables.read_vendor_dir(spark, str(tmp_path / "bucket"))
+    keys = sorted(r.source_key for r in raw.select("source_key").distinct().collect())
+    assert keys == ["raw/crypto_prices/BTC_20250304_022832.parquet", "raw/crypto_prices/ETH_20250304_022900.parquet"]
+    got = {(r.ticker, r.accepted) for r in daily.file_acceptance(raw).collect()}
+    assert got == {("BTC", True), ("ETH", False)}
+    prices = sorted(r.price for r in daily.normalize_vendor(raw).collect())
+    assert prices == [10.5, 11.0]
