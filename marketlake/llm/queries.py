@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import leaks, nearest, packing, quality, toxicity
+from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, toxicity
 from marketlake.llm.common import held_out
 from marketlake.session import prepare
 from marketlake.sources.tables import load
@@ -53,3 +53,21 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = toxicity.labelled_examples(documents, labels, ~held_out(1, 3))
     scores = toxicity.toxicity_scores(documents, examples)
     return scores.select("doc_id", held_out(1, 3).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    prepare(spark)
+    found = personal.personal_spans(load(spark, data_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(personal.KINDS)]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal.written(F.col("base")), 256).alias("base_sha256"),
+        personal.written(F.array_sort(F.concat("base", "learnt"))).alias("spans"), F.size("learnt").cast("long").alias("n_learnt"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learnt from four fifths of them."""
+    prepare(spark)
+    scores = language_model.text_scores(load(spark, data_dir, "documents"), ~held_out(1, 5))
+    return scores.select("doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
