@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, toxicity
+from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, similar, toxicity
 from marketlake.llm.common import held_out
 from marketlake.session import prepare
 from marketlake.sources.tables import load
@@ -71,3 +71,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     scores = language_model.text_scores(load(spark, data_dir, "documents"), ~held_out(1, 5))
     return scores.select("doc_id", held_out(1, 5).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    prepare(spark)
+    return similar.similar_documents(load(spark, data_dir, "documents"))
