@@ -11,6 +11,7 @@ from marketlake.session import prepare, run_folder
 
 def texts(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` alone, with a null text as the empty one; other columns are left out."""
+    prepare(documents.sparkSession)
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, similar, toxicity
+from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, repeats, similar, toxicity
 from marketlake.llm.common import held_out
 from marketlake.session import prepare
 from marketlake.sources.tables import load
@@ -77,3 +77,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     prepare(spark)
     return similar.similar_documents(load(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of each document repeat earlier text, and a digest of what is left."""
+    prepare(spark)
+    return repeats.repeated_bytes(load(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")

@@ -165,3 +165,13 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = saved(placed.join(smallest, "group").select("set_key", "component_id"), "components")
     return rows.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents, all columns kept, with only the smallest id of each group of near-duplicates.
+
+    Of rows that repeat an id one stays; rows without an id have no place in a group and all stay.
+    """
+    kept = similar_documents(documents).where("doc_id = component_id").select("doc_id").distinct()
+    named = documents.where("doc_id is not null").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return named.select(*documents.columns).unionByName(documents.where("doc_id is null"))

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -121,3 +122,15 @@ def toxicity_scores(documents: DataFrame, examples: tuple) -> DataFrame:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
 
     return texts(documents).mapInPandas(run, SCORE)
+
+
+def without_toxic(documents: DataFrame, examples: tuple, least: float = 0.7) -> DataFrame:
+    """The documents that score under ``least``, all columns kept; texts are scored where they lie, without a shuffle."""
+    sent = documents.sparkSession.sparkContext.broadcast(examples)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = Examples(*sent.value)
+        for batch in batches:
+            yield batch.filter(pa.array([known.score(text or "")[0] < least for text in batch["text"].to_pylist()], type=pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
