@@ -4,9 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 
-BLOCK = 64
-
-
 class BlockMaxIndex:
     """Weights of terms in items, kept by term, with the highest weight of each term in each block of items.
 
@@ -15,45 +12,41 @@ class BlockMaxIndex:
     visits the blocks by falling bound and stops at the first that cannot beat what it has.
     """
 
-    def __init__(self, vectors: list[dict]):
-        self.size = len(vectors)
-        postings: dict = {}
+    def __init__(self, vectors: list[dict], block: int = 64):
+        self.block = block
+        self.term_ids = {term: i for i, term in enumerate(dict.fromkeys(t for v in vectors for t in v))}
+        self.postings: list[dict[int, list[tuple[int, float]]]] = [{} for _ in range(0, len(vectors), block)]
         for item, vector in enumerate(vectors):
+            held = self.postings[item // block]
             for term, weight in vector.items():
-                postings.setdefault(term, []).append((item, weight))
-        self.term_ids = {term: i for i, term in enumerate(postings)}
-        self.items = [np.array([i for i, _ in p], dtype=np.int32) for p in postings.values()]
-        self.weights = [np.array([w for _, w in p]) for p in postings.values()]
-        self.blocks, self.maxima, self.starts = [], [], []
-        for items, weights in zip(self.items, self.weights):
-            blocks, starts = np.unique(items // BLOCK, return_index=True)
-            self.blocks.append(blocks)
-            self.starts.append(np.append(starts, len(items)))
-            self.maxima.append(np.maximum.reduceat(weights, starts))
-        self.highest = np.array([m.max() for m in self.maxima]) if self.maxima else np.empty(0)
+                held.setdefault(self.term_ids[term], []).append((item, weight))
+        tops = [[] for _ in self.term_ids]
+        for number, held in enumerate(self.postings):
+            for term, found in held.items():
+                tops[term].append((number, max(w for _, w in found)))
+        self.maxima = [(np.array([n for n, _ in top]), np.array([w for _, w in top])) for top in tops]
+
+    def maxima_table(self) -> np.ndarray:
+        """Highest weight by term and block, with a last row of zeros for unknown terms."""
+        table = np.zeros((len(self.maxima) + 1, len(self.postings)))
+        for term, (blocks, weights) in enumerate(self.maxima):
+            table[term, blocks] = weights
+        return table
 
     def _bounds(self, query: list[tuple[int, float]]) -> np.ndarray:
-        bounds = np.zeros(self.size // BLOCK + 1)
+        bounds = np.zeros(len(self.postings))
         for term, weight in query:
-            bounds[self.blocks[term]] += weight * self.maxima[term]
+            blocks, weights = self.maxima[term]
+            bounds[blocks] += weight * weights
         return bounds
 
-    def _scores(self, query: list[tuple[int, float]], block: int) -> np.ndarray:
-        scores = np.zeros(BLOCK)
+    def scores(self, query: list[tuple[int, float]], block: int) -> dict[int, float]:
+        """Scores above 0 of a block's items."""
+        held, out = self.postings[block], {}
         for term, weight in query:
-            at = np.searchsorted(self.blocks[term], block)
-            if at < len(self.blocks[term]) and self.blocks[term][at] == block:
-                part = slice(self.starts[term][at], self.starts[term][at + 1])
-                scores[self.items[term][part] - block * BLOCK] += weight * self.weights[term][part]
-        return scores
-
-    def above(self, query: list[tuple[int, float]], least: float) -> list[tuple[int, float]]:
-        """Every item that scores at least ``least`` (above 0), by term number and weight of the query."""
-        found = []
-        for block in np.flatnonzero(self._bounds(query) >= least):
-            scores = self._scores(query, int(block))
-            found += [(int(block) * BLOCK + int(i), float(scores[i])) for i in np.flatnonzero(scores >= least)]
-        return found
+            for item, own in held.get(term, ()):
+                out[item] = out.get(item, 0.0) + weight * own
+        return out
 
     def top(self, query: list[tuple[int, float]], k: int) -> list[tuple[int, float]]:
         """The ``k`` items with the highest scores above 0, ties to smaller items."""
@@ -61,7 +54,5 @@ class BlockMaxIndex:
         for block in np.argsort(-bounds, kind="stable"):
             if bounds[block] <= 0 or len(best) == k and bounds[block] < best[-1][1]:
                 break
-            scores = self._scores(query, int(block))
-            best += [(int(block) * BLOCK + int(i), float(scores[i])) for i in np.flatnonzero(scores > 0)]
-            best = sorted(best, key=lambda x: (-x[1], x[0]))[:k]
+            best = sorted([*best, *self.scores(query, int(block)).items()], key=lambda x: (-x[1], x[0]))[:k]
         return best

@@ -20,7 +20,7 @@ LEAST_SCORE = 0.4
 #: Share of an item's five-word shingles that a leak repeats; question and answer must each repeat half of theirs.
 LEAST_OVERLAP, LEAST_PART = 0.75, 0.5
 #: Items in one index; a larger benchmark is searched index by index.
-INDEX_ITEMS = 20_000
+INDEX_ITEMS, BLOCK_ITEMS = 2_000, 8
 LEAK = "doc_id long, item_id long, passage_start long, passage_words long, score double, overlap double, question_overlap double, answer_overlap double"
 
 
@@ -56,9 +56,28 @@ class ItemIndex:
             weight = {w: math.log(1 + (len(counts) - frequency[w] + 0.5) / (frequency[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in c.items()}
             total = sum(weight.values())
             vectors.append({w: x / total for w, x in weight.items()})
-        self.index = BlockMaxIndex(vectors)
+        self.index = BlockMaxIndex(vectors, BLOCK_ITEMS)
+        self.telling = self._telling(vectors, frequency)
+        self.tells = self.telling.any(axis=1)
         self.stride = max([32, *sizes])
 
+    def _telling(self, vectors: list[dict], frequency: Counter) -> np.ndarray:
+        """Block maxima of the rarer terms, and 0 for the common ones.
+
+        The common terms make up at most half of ``LEAST_SCORE`` in any item, so a passage that reaches the score has
+        the other half from rarer terms.
+        """
+        held, table, where = [0.0] * len(vectors), self.index.maxima_table(), {}
+        for item, vector in enumerate(vectors):
+            for word in vector:
+                where.setdefault(word, []).append(item)
+        for word, _ in frequency.most_common():
+            if all(held[i] + vectors[i][word] <= LEAST_SCORE / 2 for i in where[word]):
+                for i in where[word]:
+                    held[i] += vectors[i][word]
+                table[self.index.term_ids[word]] = 0.0
+        return table
+
     def leaks(self, text: str) -> Iterator[tuple]:
         """Leaks of one text: for each item the passage that holds most of it.
 
@@ -67,14 +86,17 @@ class ItemIndex:
         words = _words(text)
         get = self.index.term_ids.get
         terms = np.array([get(w, -1) for w in words], dtype=np.int64)
-        bound = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, self.index.highest[terms], 0.0))])
         starts = np.arange(0, max(1, len(words) - self.stride), self.stride)
         ends = np.minimum(starts + 2 * self.stride, len(words))
+        places = np.flatnonzero(self.tells[terms])
+        sums = np.zeros((len(places) + 1, self.telling.shape[1]))
+        np.cumsum(self.telling[terms[places]], axis=0, out=sums[1:])
+        bounds = sums[np.searchsorted(places, ends)] - sums[np.searchsorted(places, starts)]
         best: dict[int, tuple] = {}
-        for at in np.flatnonzero(bound[ends] - bound[starts] >= LEAST_SCORE):
+        for at in np.flatnonzero((bounds >= LEAST_SCORE / 2).any(axis=1)):
             start, end = int(starts[at]), int(ends[at])
-            distinct = np.unique(terms[start:end])
-            found = self.index.above([(int(t), 1.0) for t in distinct if t >= 0], LEAST_SCORE)
+            query = [(t, 1.0) for t in set(terms[start:end].tolist()) if t >= 0]
+            found = [x for block in np.flatnonzero(bounds[at] >= LEAST_SCORE / 2) for x in self.index.scores(query, block).items() if x[1] >= LEAST_SCORE]
             if found:
                 said = _shingles(words[start:end])
                 for item, score in found:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -16,11 +16,13 @@ from marketlake.llm.blockmax import BlockMaxIndex
 from marketlake.llm.common import saved, texts
 from marketlake.llm.labelled import labelled_sample
 
-_LETTERS = re.compile(r"[^\W\d_]+")
+_MARKS = string.punctuation + "¡¿«»“”„’–—…"
 #: Lengths of the word beginnings that count as terms beside whole words: they catch inflected and compound forms.
 STEMS = (4, 5, 6)
 #: A term is telling when so many toxic examples hold it (and this share of them), and clean ones so much more rarely.
 LEAST_EXAMPLES, LEAST_SHARE, LEAST_RATIO = 3, 0.005, 6.0
+#: Least log-likelihood that a term's toxic examples are more than chance: among many rare words some favour a class.
+LEAST_GAIN = 10.0
 NEIGHBOURS = 15
 #: Weight of the share of toxic examples among those without telling terms, which stands in for missing neighbours.
 PRIOR_WEIGHT = 0.2
@@ -37,7 +39,8 @@ def _terms(words: Counter) -> Counter:
 
 
 def _count(text: str) -> Counter:
-    return _terms(Counter(_LETTERS.findall(text.lower())))
+    """Terms of a text: lower-cased words without the marks around them, and their beginnings."""
+    return _terms(Counter(w.strip(_MARKS) for w in text.lower().split()))
 
 
 class Examples:
@@ -46,8 +49,7 @@ class Examples:
     def __init__(self, ids: list[int], toxic: list[int], counts: list[dict], idf: dict[str, float], prior: float):
         self.ids, self.toxic, self.idf, self.prior = ids, toxic, idf, prior
         self.index = BlockMaxIndex([self.vector(c) for c in counts])
-        self.whole = {t for t in idf if not t.endswith("*")}
-        self.stems = {n: {t[:-1] for t in idf if t.endswith("*") and len(t) == n + 1} for n in STEMS}
+        self.heads = {t[:4].rstrip("*") for t in idf}
 
     def vector(self, counts: dict) -> dict[str, float]:
         weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items() if t in self.idf}
@@ -55,14 +57,12 @@ class Examples:
         return {t: w / norm for t, w in weights.items()}
 
     def score(self, text: str) -> tuple[float, list[dict]]:
-        words = _LETTERS.findall(text.lower())
-        distinct = set(words)
-        telling = distinct & self.whole
-        for size, stems in self.stems.items():
-            telling |= {w for w in distinct if w[:size] in stems}
+        words = text.lower().split()
+        starts = [(w, w.strip(_MARKS)) for w in set(words)]
+        telling = {w: bare for w, bare in starts if bare[:4] in self.heads and (bare in self.idf or any(bare[:n] + "*" in self.idf for n in STEMS))}
         if not telling:
             return self.prior, []
-        query = [(self.index.term_ids[t], w) for t, w in self.vector(_terms(Counter(w for w in words if w in telling))).items() if t in self.index.term_ids]
+        query = [(self.index.term_ids[t], w) for t, w in self.vector(_terms(Counter(telling[w] for w in words if w in telling))).items() if t in self.index.term_ids]
         near = self.index.top(query, NEIGHBOURS)
         total = sum(s for _, s in near) + PRIOR_WEIGHT
         votes = sum(s for i, s in near if self.toxic[i]) + PRIOR_WEIGHT * self.prior
@@ -91,7 +91,7 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, m
         total = {"n": 0, "toxic": 0}
     toxic, clean = max(1, total["toxic"]), max(1, total["n"] - total["toxic"])
     ratio = (F.col("toxic") + 0.5) / toxic / ((F.col("n") - F.col("toxic") + 0.5) / clean)
-    telling = counts.where((F.col("term") != "") & (F.col("toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO))
+    telling = counts.where((F.col("term") != "") & (F.col("toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO) & (F.col("toxic") * F.log(F.col("toxic") / F.col("n") * (toxic + clean) / toxic) >= LEAST_GAIN))
     idf = {r["term"]: math.log((1 + total["n"]) / r["n"]) for r in telling.orderBy(F.desc("toxic"), "term").limit(20_000).collect()}
     known = documents.sparkSession.sparkContext.broadcast(idf)
 
