@@ -56,10 +56,8 @@ def price_units(col: Column | str) -> Column:
 
 
 def half_up_quotient(total: Column, count: Column) -> Column:
-    """round(total / count) half away from zero, in exact integer arithmetic (long operands)."""
-    a = F.abs(total) * 2 + count
-    b = count * 2
-    return ((a - F.pmod(a, b)) / b).cast("long") * F.signum(total).cast("long")
+    """round(total / count) half away from zero, in exact integer arithmetic (long or whole DECIMAL operands)."""
+    return F.call_function("div", F.abs(total) * 2 + count, count * 2) * F.signum(total).cast("long")
 
 
 def units_to_price(units: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import AS_OF, schemas
+from marketlake.functions.columns import PRICE_UNITS
 from marketlake.functions import as_of_literal, half_up_quotient, price_units, units_to_price
 from marketlake.operators import series
 
@@ -21,6 +22,10 @@ from marketlake.operators import series
 WARMUP_ROWS = 49
 
 
+#: Closes are summed in units of 1e-12, so many times finer than price units.
+FINER = 10_000
+
+
 class Frames:
     """Window specs for one partitioning of the bar series."""
 
@@ -56,10 +61,16 @@ def trailing_count(n: int) -> Column:
     return F.least(F.col("_rn"), F.lit(n).cast("long"))
 
 
+def mean_close(n: int, f: Frames) -> Column:
+    """Mean close over the last ``n`` rows in 1e-8 units: unrounded closes are summed and the mean is rounded once, half-up."""
+    back = F.coalesce(F.lag("_cum_close", n).over(f.w), F.lit(0).cast("decimal(38,0)"))
+    return half_up_quotient((F.col("_cum_close") - back).cast("decimal(34,0)"), (trailing_count(n) * FINER).cast("decimal(16,0)"))
+
+
 def mean_units(cum: str, n: int, f: Frames) -> Column:
     """Half-up mean of an 8-decimal column over the last ``n`` rows, exact in integer arithmetic.
 
-    Means of closes are rounded to 8 places; working in 1e-8 units keeps the
+    Working in 1e-8 units keeps the
     result independent of summation order, so ties round the same way on
     every engine and partitioning.
     """
@@ -70,7 +81,7 @@ def _level_running(f: Frames) -> dict[str, Column]:
     c = F.col("close")
     return {
         "_rn": F.row_number().over(f.w).cast("long"),
-        "_cum_close": F.sum(_cum("_u_close")).over(f.running()),
+        "_cum_close": F.sum(_cum("_exact_close")).over(f.running()),
         "_u_delta": F.coalesce(F.col("_u_close") - F.lag("_u_close").over(f.w), F.lit(0).cast("long")),
         "_sd_20": F.stddev_samp(c).over(f.rows(20)),
         "volatility_20": F.round(F.stddev_samp("close_pct_change").over(f.rows(20)), 6),
@@ -85,12 +96,12 @@ def _level_moving_averages(f: Frames) -> dict[str, Column]:
     gain = F.when(F.col("_u_delta") > 0, F.col("_u_delta")).otherwise(F.lit(0).cast("long"))
     loss = F.when(F.col("_u_delta") < 0, -F.col("_u_delta")).otherwise(F.lit(0).cast("long"))
     return {
-        "_u_sma_5": mean_units("_cum_close", 5, f),
-        "_u_sma_20": mean_units("_cum_close", 20, f),
-        "_u_sma_50": mean_units("_cum_close", 50, f),
+        "_u_sma_5": mean_close(5, f),
+        "_u_sma_20": mean_close(20, f),
+        "_u_sma_50": mean_close(50, f),
         # The 12- and 26-row MACD legs are simple means, as in the stored gold layout.
-        "_u_ema_12": mean_units("_cum_close", 12, f),
-        "_u_ema_26": mean_units("_cum_close", 26, f),
+        "_u_ema_12": mean_close(12, f),
+        "_u_ema_26": mean_close(26, f),
         "_cum_gain": F.sum(gain.cast("decimal(38,0)")).over(f.running()),
         "_cum_loss": F.sum(loss.cast("decimal(38,0)")).over(f.running()),
     }
@@ -179,7 +190,8 @@ def composite(vote_sum: Column, buy_at: int = 2, sell_at: int = -2) -> Column:
 
 def _chain(df: DataFrame, f: Frames, running: dict[str, Column] | None, pv_offset: Column,
            v_offset: Column) -> DataFrame:
-    out = df.withColumn("_u_close", price_units("close")).withColumns(_level_running(f))
+    exact_close = (F.col("close").cast("decimal(28,12)") * F.lit(PRICE_UNITS * FINER).cast("decimal(13,0)")).cast("decimal(38,0)")
+    out = df.withColumns({"_u_close": price_units("close"), "_exact_close": exact_close}).withColumns(_level_running(f))
     if running:
         out = out.withColumns(running)
     out = out.withColumns(_level_moving_averages(f))

@@ -130,7 +130,7 @@ def replay(state: dict, rows: list[dict]) -> tuple[list[dict], list[dict], dict]
     def close_run(run_at, prices):
         nonlocal cash
         cash = round(cash, 8)
-        value = round(round(cash, 2) + sum(q * prices.get(t, c) for t, (q, c) in positions.items()), 2)
+        value = round(cash + sum(q * prices.get(t, c) for t, (q, c) in positions.items()), 2)
         runs.append({"run_at": run_at, "cash": round(cash, 2), "total_value": value,
                      "open_positions": len(positions), "total_trades": trades})
 
@@ -176,7 +176,7 @@ def replay(state: dict, rows: list[dict]) -> tuple[list[dict], list[dict], dict]
     if current_run is not None:
         close_run(current_run, prices)
         last_prices = prices
-    last_value = round(round(cash, 2) + sum(q * last_prices.get(t, c) for t, (q, c) in positions.items()), 2)
+    last_value = round(cash + sum(q * last_prices.get(t, c) for t, (q, c) in positions.items()), 2)
     closing = {"cash": cash, "total_trades": trades, "last_run_value": last_value,
                "positions": [{"ticker": t, "qty": q, "avg_cost": c} for t, (q, c) in sorted(positions.items())]}
     return decisions, runs, closing

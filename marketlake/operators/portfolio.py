@@ -47,13 +47,13 @@ def lookup_portfolio(portfolios: DataFrame, session_id: str = "default") -> Data
     return portfolios.where(F.col("session_id") == F.lit(session_id))
 
 
-def recent_trades(log: DataFrame, limit: int = 50, cap: int = 100) -> DataFrame:
-    """Each account's newest ``limit`` log rows (at most ``cap``), ranked newest first.
+def recent_trades(log: DataFrame, limit: int = 50) -> DataFrame:
+    """Each account's newest ``limit`` log rows, ranked newest first.
 
     A ``row_number() <= k`` filter plans as a per-task group limit before the
     shuffle, so a busy account sends only its local top rows.
     """
-    k = max(1, min(int(limit), cap))
+    k = max(1, int(limit))
     w = Window.partitionBy("session_id").orderBy(F.col("timestamp").desc(), F.col("trade_id").asc())
     ranked = log.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select("session_id", "rank", "trade_id", "ticker", "action", "quantity", "price",

@@ -38,7 +38,7 @@ def _by_window() -> Window:
 def period_returns(kept: DataFrame) -> DataFrame:
     """Return from one kept day to the next; NULL on the first kept day of a (ticker, window)."""
     prev = F.lag("price").over(_by_window())
-    return kept.select("ticker", "window", "date", "price", "sma", (F.col("price") / prev - 1).alias("period_return"))
+    return kept.select("ticker", "window", "date", "price", "sma", (F.try_divide("price", prev) - 1).alias("period_return"))
 
 
 def strategy_positions(kept: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def strategy_equity(positions: DataFrame, initial: float = 10000.0, fee_rate: fl
     w = _by_window()
     prev_pos = F.lag("position").over(w)
     prev_price = F.lag("price").over(w)
-    step = F.when(prev_pos == 1, 1 + (F.col("price") / prev_price - 1)).otherwise(F.lit(1.0))
+    step = F.when(prev_pos == 1, 1 + (F.try_divide("price", prev_price) - 1)).otherwise(F.lit(1.0))
     changed = F.coalesce(F.col("position") != prev_pos, F.lit(False))
     factor = step * F.when(changed, F.lit(1 - fee_rate)).otherwise(F.lit(1.0))
     running = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -73,7 +73,7 @@ def buy_and_hold(series: DataFrame, initial: float = 10000.0) -> DataFrame:
     agg = series.groupBy("ticker").agg(
         F.min("date").alias("first_date"), F.max("date").alias("last_date"),
         F.min_by("price", "date").alias("first_price"), F.max_by("price", "date").alias("last_price"))
-    return agg.withColumn("buy_and_hold", F.lit(initial) * F.col("last_price") / F.col("first_price"))
+    return agg.withColumn("buy_and_hold", F.try_divide(F.lit(initial) * F.col("last_price"), F.col("first_price")))
 
 
 def strategy_backtest(equity: DataFrame, hold: DataFrame, windows: tuple[int, ...] = WINDOWS,

@@ -35,6 +35,8 @@ def block_rows_for(spark: SparkSession, rows: DataFrame) -> int | None:
     limit = int(spark.conf.get("marketlake.indicators.blockRows", str(DEFAULT_BLOCK_ROWS)))
     if limit <= 0:
         return None
+    if limit < indicators.WARMUP_ROWS:
+        raise ValueError(f"marketlake.indicators.blockRows must be 0 or at least {indicators.WARMUP_ROWS}")
     largest = (rows.groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
                .agg(F.max("n").alias("m")).first()["m"])
     return limit if largest is not None and largest > limit else None

@@ -84,6 +84,9 @@ def regime_watch(spark: SparkSession, data_dir: str, state_folder: str | None =
     state_path, alerts_path = f"{folder}/state", f"{folder}/alerts"
     state = spark.read.parquet(state_path) if exists(spark, state_path) else None
     alerts, new_state = daily.regime_watch(daily.trend_regime(feature_rows(spark, data_dir)), state)
+    if exists(spark, alerts_path):
+        # A run that stopped between the alerts and the state would repeat them.
+        alerts = alerts.join(spark.read.parquet(alerts_path).select("ticker", "date"), ["ticker", "date"], "left_anti").select(*alerts.columns)
     alerts.write.mode("append").parquet(alerts_path)
     staged = f"{folder}/state_next"
     new_state.write.mode("overwrite").parquet(staged)

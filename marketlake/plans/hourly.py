@@ -302,13 +302,13 @@ FROM s ORDER BY ticker, "timestamp" LIMIT 20
 """
 
 def _exact_mean_sql(units: str, frame: str) -> str:
-    """Half-up mean of 1e-8 price units over a frame, in integer arithmetic."""
-    total, n = f"sum({units}) OVER (w {frame})", f"count({units}) OVER (w {frame})"
+    """Half-up mean in 1e-8 units of 1e-12 ones over a frame, in integer arithmetic."""
+    total, n = f"sum({units}) OVER (w {frame})", f"(10000 * count({units}) OVER (w {frame}))"
     return f"((2 * abs({total}) + {n}) // (2 * {n}) * sign({total})) / 100000000"
 
 
 TREND_AVERAGES_SQL = f"""
-WITH s AS ({CLEAN_BARS_SQL}), u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s)
+WITH s AS ({CLEAN_BARS_SQL}), u AS (SELECT *, CAST(CAST(replace(CAST(CAST(CAST(close AS VARCHAR) AS DECIMAL(28,12)) AS VARCHAR), '.', '') AS DECIMAL(38,0)) AS HUGEINT) AS uc FROM s)
 SELECT ticker, "timestamp", close,
        {_exact_mean_sql("uc", "ROWS BETWEEN 4 PRECEDING AND CURRENT ROW")} AS sma_5,
        {_exact_mean_sql("uc", "ROWS BETWEEN 19 PRECEDING AND CURRENT ROW")} AS sma_20,
@@ -365,9 +365,9 @@ def _r(expr: str, digits: int) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38,18)), {digits}) AS DOUBLE)"
 
 
-def _mean_units_sql(units: str, n: int) -> str:
+def _mean_units_sql(units: str, n: int, finer: int = 1) -> str:
     total = f"sum({units}) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
-    count = f"count({units}) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+    count = f"({finer} * count({units}) OVER (w ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW))"
     return f"((2 * abs({total}) + {count}) // (2 * {count}) * sign({total}))"
 
 
@@ -375,11 +375,11 @@ def gold_sql(silver_sql: str) -> str:
     """Expected-result SQL of the gold layout over the rows of ``silver_sql``."""
     return f"""
 WITH s AS ({silver_sql}),
-u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc FROM s),
+u AS (SELECT *, CAST(round(close * 100000000) AS BIGINT) AS uc, CAST(CAST(replace(CAST(CAST(CAST(close AS VARCHAR) AS DECIMAL(28,12)) AS VARCHAR), '.', '') AS DECIMAL(38,0)) AS HUGEINT) AS xc FROM s),
 a AS (
   SELECT *,
-         {_mean_units_sql("uc", 5)} AS u5, {_mean_units_sql("uc", 20)} AS u20, {_mean_units_sql("uc", 50)} AS u50,
-         {_mean_units_sql("uc", 12)} AS u12, {_mean_units_sql("uc", 26)} AS u26,
+         {_mean_units_sql("xc", 5, 10000)} AS u5, {_mean_units_sql("xc", 20, 10000)} AS u20, {_mean_units_sql("xc", 50, 10000)} AS u50,
+         {_mean_units_sql("xc", 12, 10000)} AS u12, {_mean_units_sql("xc", 26, 10000)} AS u26,
          stddev_samp(close) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS sd20,
          stddev_samp(close_pct_change) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vol20,
          avg(volume) OVER (w ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS vm,

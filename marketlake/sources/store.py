@@ -90,7 +90,8 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
 
     Only partitions the batch touches are read and rewritten (dynamic
     partition overwrite); all others stay as they are. A missing table is
-    created from the batch. The batch must hold each key once.
+    created from the batch. The batch must hold each key once. When the last
+    write fails, the staging folder beside the table keeps every merged row.
     """
     parts = partition_by or PARTITION_COLUMNS
     batch = batch.select(*schema.fieldNames())
@@ -98,16 +99,20 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructTyp
         write_partitioned(batch, path, parts)
         return
     touched = batch.select(*parts).distinct()
-    old = read_table(spark, path, schema).join(touched, parts, "left_semi")
+    old = read_table(spark, path, schema)
+    if {"year", "month", "day"} <= set(parts):
+        day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
+        first, last = touched.agg(F.min(day), F.max(day)).first()
+        if first is not None:
+            old = old.where(day.between(F.lit(first), F.lit(last)))
+    old = old.join(touched, parts, "left_semi")
     merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
     staging = _staging(path)
-    try:
-        by_partition(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
-        staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        (by_partition(staged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
-    finally:
-        remove_own(spark, staging)
+    by_partition(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
+    (by_partition(staged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+    remove_own(spark, staging)
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
@@ -124,15 +129,13 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
     if only is not None:
         src = src.join(only.select(*parts).distinct(), parts, "left_semi")
     staging = _staging(path)
-    try:
-        (by_partition(src, parts).sortWithinPartitions(*parts, order)
-         .write.mode("overwrite").partitionBy(*parts).parquet(staging))
-        staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-        (by_partition(staged, parts).sortWithinPartitions(*parts, order)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*parts).parquet(path))
-    finally:
-        remove_own(spark, staging)
+    (by_partition(src, parts).sortWithinPartitions(*parts, order)
+     .write.mode("overwrite").partitionBy(*parts).parquet(staging))
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
+    (by_partition(staged, parts).sortWithinPartitions(*parts, order)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
+    remove_own(spark, staging)
     files = partition_files(spark, path, schema, tickers)
     return files if only is None else files.join(only.select(*parts).distinct(), parts, "left_semi")
 
