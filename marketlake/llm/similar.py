@@ -23,8 +23,8 @@ WORDS = 5
 PERCENT = 75
 #: Members (at least, if a set has them) by which a set shows whether it can have a partner at all.
 PROBES, LEAST_MET = 48, 0.1
-#: Rounds that compare a bucket's sets with one of them, before what is left is compared in full.
-HUB_ROUNDS = 4
+#: A bucket's sets are compared with one of them, again and again, while this share of the comparisons finds links.
+LEAST_LINKED = 0.02
 
 
 def _set_key(members: np.ndarray) -> int | None:
@@ -118,17 +118,18 @@ def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
     """``set_key, group`` of the sets in ``signature, set_key`` buckets, by links between members of a bucket.
 
     Only groups count, so a bucket within one group is done. In the first rounds a bucket's sets are compared with
-    one of them, another one each time; this joins large families of copies. Then every pair of a bucket
-    that still lies in two groups is compared.
+    one of them, another one each time; this joins large families of copies. When that finds little more, every pair
+    of a bucket that still lies in two groups is compared.
     """
     groups = saved(buckets.select("set_key").distinct().withColumn("group", F.col("set_key")), "groups")
-    for turn in range(HUB_ROUNDS + 1):
+    turn, in_full = 0, False
+    while True:
         placed = buckets.join(groups, "set_key")
         mixed = placed.groupBy("signature").agg(
             F.min("group").alias("least"), F.max("group").alias("most"), F.min_by(F.struct("set_key", "group"), F.xxhash64("set_key", F.lit(turn))).alias("hub")
         ).where("least != most").select("signature", "hub")
         open_sets = placed.join(mixed, "signature")
-        if turn < HUB_ROUNDS:
+        if not in_full:
             pairs = open_sets.where("group != hub.group").select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b"))
         else:
             one, other = open_sets.select("signature", F.col("set_key").alias("a"), F.col("group").alias("g")), open_sets.select("signature", F.col("set_key").alias("b"), F.col("group").alias("h"))
@@ -137,9 +138,13 @@ def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         if not pairs.take(1):
             break
         names = groups.toDF("set_key", "group")
-        links = _linked(pairs, sets).join(names.toDF("a", "g"), "a").join(names.toDF("b", "h"), "b").select(F.col("g").alias("a"), F.col("h").alias("b"))
+        similar = saved(_linked(pairs, sets), "similar")
+        links = similar.join(names.toDF("a", "g"), "a").join(names.toDF("b", "h"), "b").select(F.col("g").alias("a"), F.col("h").alias("b"))
         merged = components(links).toDF("group", "new_group")
         groups = saved(groups.join(merged, "group", "left").select("set_key", F.coalesce("new_group", "group").alias("group")), "groups")
+        if in_full:
+            break
+        turn, in_full = turn + 1, similar.count() < LEAST_LINKED * pairs.count()
     return groups
 
 
