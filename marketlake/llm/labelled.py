@@ -9,8 +9,10 @@ from marketlake.llm.common import texts
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, most: int) -> DataFrame:
-    """About ``most`` labelled documents at the most of each class: ``doc_id, text, label``.
+    """About ``most`` labelled documents at the most of each class: ``doc_id, text, label, weight``.
 
+    A class over that size is thinned out, which changes the shares of the classes. ``weight`` makes up for it: how many
+    labelled documents a row stands for, in units of the class that is thinned out least.
     Rows are picked by a hash of their id, so a rerun picks the same. Null and conflicting labels are left
     out. The picked ids are few by construction, so the join sends them to the documents, not the reverse.
     """
@@ -20,8 +22,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         .where("label = other").select("doc_id", F.col("label").cast("int").alias("label"))
     )
     shares = {r["label"]: most / max(most, r["count"]) for r in known.groupBy("label").count().collect()}
-    share = F.lit(0.0)
+    share, fullest = F.lit(0.0), max(shares.values(), default=1.0)
     for value, part in shares.items():
         share = F.when(F.col("label") == value, part).otherwise(share)
-    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).withColumn("weight", F.try_divide(F.lit(fullest), share))
     return texts(documents).join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])

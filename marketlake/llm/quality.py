@@ -66,14 +66,14 @@ class AdditiveModel:
 
     Boosting goes round the features in turn and fits a shallow tree to what is left over each time; the
     trees of a feature add up to its table. Pairs are ranked by how much a table over both lowers the rest
-    that single features leave, and the best are boosted in the same way.
+    that single features leave, and the best are boosted in the same way. A row counts ``weight`` times.
     """
 
-    def __init__(self, x: np.ndarray, y: np.ndarray):
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
         levels = np.linspace(0, 1, BINS + 1)[1:-1]
         self.cuts = [np.unique(np.quantile(column, levels)) for column in x.T] if len(x) else [np.empty(0)] * len(FEATURES)
         self.coarse = [c[:: max(1, -(-len(c) // (PAIR_BINS - 1)))] for c in self.cuts]
-        share = (y.sum() + 0.5) / (len(y) + 1)
+        share = ((weight * y).sum() + 0.5) / (weight.sum() + 1)
         self.start = float(np.log(share / (1 - share)))
         self.tables, self.pairs, self.pair_tables = np.zeros((len(FEATURES), BINS)), [], np.zeros((0, PAIR_BINS**2))
         if not len(x):
@@ -83,14 +83,14 @@ class AdditiveModel:
         for _ in range(ROUNDS):
             for f in range(len(FEATURES)):
                 p = 1 / (1 + np.exp(-total))
-                step = RATE * _split_steps(fine[f], y - p, p * (1 - p), BINS)
+                step = RATE * _split_steps(fine[f], weight * (y - p), weight * p * (1 - p), BINS)
                 self.tables[f] += step
                 total += step[fine[f]]
         p = 1 / (1 + np.exp(-total))
         gains = []
         for a, b in combinations(range(len(FEATURES)), 2):
             cell = coarse[a] * PAIR_BINS + coarse[b]
-            g, h = np.bincount(cell, y - p, PAIR_BINS**2), np.bincount(cell, p * (1 - p), PAIR_BINS**2)
+            g, h = np.bincount(cell, weight * (y - p), PAIR_BINS**2), np.bincount(cell, weight * p * (1 - p), PAIR_BINS**2)
             gains.append((float((g**2 / (h + 1)).sum()), a, b))
         self.pairs = [(a, b) for _, a, b in sorted(gains, reverse=True)[:PAIRS]]
         self.pair_tables = np.zeros((len(self.pairs), PAIR_BINS**2))
@@ -98,7 +98,7 @@ class AdditiveModel:
             for k, (a, b) in enumerate(self.pairs):
                 cell = coarse[a] * PAIR_BINS + coarse[b]
                 p = 1 / (1 + np.exp(-total))
-                step = RATE * np.bincount(cell, y - p, PAIR_BINS**2) / (np.bincount(cell, p * (1 - p), PAIR_BINS**2) + 5)
+                step = RATE * np.bincount(cell, weight * (y - p), PAIR_BINS**2) / (np.bincount(cell, weight * p * (1 - p), PAIR_BINS**2) + 5)
                 self.pair_tables[k] += step
                 total += step[cell]
 
@@ -125,11 +125,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame, usable: Column, most: i
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "x": list(_feature_rows(batch["text"]))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "weight": batch["weight"], "x": list(_feature_rows(batch["text"]))})
 
-    sample = labelled_sample(documents, labels, "quality", usable, most).mapInPandas(run, "doc_id long, label int, x array<double>")
+    sample = labelled_sample(documents, labels, "quality", usable, most).mapInPandas(run, "doc_id long, label int, weight double, x array<double>")
     rows = sample.orderBy("doc_id").collect()
-    return AdditiveModel(np.array([r["x"] for r in rows]).reshape(-1, len(FEATURES)), np.array([float(r["label"]) for r in rows]))
+    return AdditiveModel(np.array([r["x"] for r in rows]).reshape(-1, len(FEATURES)), *(np.array([float(r[c]) for r in rows]) for c in ("label", "weight")))
 
 
 def quality_scores(documents: DataFrame, model: AdditiveModel) -> DataFrame:

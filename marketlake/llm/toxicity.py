@@ -44,10 +44,10 @@ def _count(text: str) -> Counter:
 
 
 class Examples:
-    """Labelled documents as unit TF-IDF vectors over the telling terms."""
+    """Labelled documents as unit TF-IDF vectors over the telling terms; ``weights`` are those of a clean and a toxic one."""
 
-    def __init__(self, ids: list[int], toxic: list[int], counts: list[dict], idf: dict[str, float], prior: float):
-        self.ids, self.toxic, self.idf, self.prior = ids, toxic, idf, prior
+    def __init__(self, ids: list[int], toxic: list[int], counts: list[dict], idf: dict[str, float], prior: float, weights: tuple[float, float]):
+        self.ids, self.toxic, self.idf, self.prior, self.weights = ids, toxic, idf, prior, weights
         self.index = BlockMaxIndex([self.vector(c) for c in counts])
         self.heads = {t[:4].rstrip("*") for t in idf}
 
@@ -64,8 +64,8 @@ class Examples:
             return self.prior, []
         query = [(self.index.term_ids[t], w) for t, w in self.vector(_terms(Counter(telling[w] for w in words if w in telling))).items() if t in self.index.term_ids]
         near = self.index.top(query, NEIGHBOURS)
-        total = sum(s for _, s in near) + PRIOR_WEIGHT
-        votes = sum(s for i, s in near if self.toxic[i]) + PRIOR_WEIGHT * self.prior
+        clean, toxic = (weight * sum(s for i, s in near if (self.toxic[i] > 0) == kind) for kind, weight in enumerate(self.weights))
+        total, votes = clean + toxic + PRIOR_WEIGHT, toxic + PRIOR_WEIGHT * self.prior
         return votes / total, [{"doc_id": self.ids[i], "toxic": self.toxic[i], "similarity": s} for i, s in near]
 
 
@@ -73,8 +73,10 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, m
     """What ``Examples`` takes, from at most about ``most`` documents of each class.
 
     The bounded sample, each text once, is counted in tasks; a second pass brings only the counts of telling terms here.
+    Wherever both classes are counted together, an example counts as many times as its class was thinned out.
     """
     sample = saved(labelled_sample(documents, labels, "toxic", usable, most).dropDuplicates(["text"]), "examples")
+    weight = {0: 1.0, 1: 1.0} | {int(r["label"] > 0): r["weight"] for r in sample.select("label", "weight").distinct().collect()}
 
     def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = {0: Counter(), 1: Counter()}
@@ -91,8 +93,10 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, m
         total = {"n": 0, "toxic": 0}
     toxic, clean = max(1, total["toxic"]), max(1, total["n"] - total["toxic"])
     ratio = (F.col("toxic") + 0.5) / toxic / ((F.col("n") - F.col("toxic") + 0.5) / clean)
-    telling = counts.where((F.col("term") != "") & (F.col("toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO) & (F.col("toxic") * F.log(F.col("toxic") / F.col("n") * (toxic + clean) / toxic) >= LEAST_GAIN))
-    idf = {r["term"]: math.log((1 + total["n"]) / r["n"]) for r in telling.orderBy(F.desc("toxic"), "term").limit(20_000).collect()}
+    standing = (F.col("n") - F.col("toxic")) * weight[0] + F.col("toxic") * weight[1]
+    everyone = (total["n"] - total["toxic"]) * weight[0] + total["toxic"] * weight[1]
+    telling = counts.withColumn("standing", standing).where((F.col("term") != "") & (F.col("toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO) & (F.col("toxic") * F.log(F.col("toxic") / F.col("standing") * (toxic * weight[1] + clean * weight[0]) / toxic) >= LEAST_GAIN))
+    idf = {r["term"]: math.log((1 + everyone) / r["standing"]) for r in telling.orderBy(F.desc("toxic"), "term").limit(20_000).collect()}
     known = documents.sparkSession.sparkContext.broadcast(idf)
 
     def telling_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -102,9 +106,9 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, m
 
     rows = sample.mapInPandas(telling_counts, "doc_id long, label int, terms array<string>, counts array<int>").orderBy("doc_id").collect()
     told = [r for r in rows if r["terms"]]
-    silent = [r["label"] for r in rows if not r["terms"]]
-    prior = (sum(silent) + 0.5) / (len(silent) + 1) if silent else 0.5
-    return [r["doc_id"] for r in told], [r["label"] for r in told], [dict(zip(r["terms"], r["counts"])) for r in told], idf, prior
+    silent = Counter(int(r["label"] > 0) for r in rows if not r["terms"])
+    prior = (silent[1] * weight[1] + 0.5) / (silent[0] * weight[0] + silent[1] * weight[1] + 1)
+    return [r["doc_id"] for r in told], [r["label"] for r in told], [dict(zip(r["terms"], r["counts"])) for r in told], idf, prior, (weight[0], weight[1])
 
 
 def toxicity_scores(documents: DataFrame, examples: tuple) -> DataFrame:

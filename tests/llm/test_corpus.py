@@ -150,6 +150,19 @@ def test_classifiers_tell_unseen_texts_apart(spark):
     assert [i for i in range(200, 400) if (good[i] >= 0.3) != (i % 3 > 0)] == []
 
 
+def test_bounded_samples_keep_the_shares_of_the_classes(spark):
+    # Made up for the test: "zorgon" stands for a word that half of the toxic texts hold and, as they are many more, as many clean ones.
+    rng = random.Random(6)
+    rows = [(i, words(rng, 12) + (" zorgon" if i % 20 == 0 or i % 18 == 1 else "")) for i in range(3600)]
+    labels = spark.createDataFrame([(i, int(i % 10 > 0), int(i % 10 == 0)) for i, _ in rows], "doc_id long, quality int, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    telling = docs.where("text like '%zorgon'")
+    toxic = [r["score"] for r in toxicity.toxicity_scores(telling, toxicity.labelled_examples(docs, labels, F.lit(True), 300)).collect()]
+    assert np.mean(toxic) < 0.7
+    good = [r["score"] for r in quality.quality_scores(docs, quality.fit_quality(docs, labels, F.lit(True), 300)).collect()]
+    assert 0.8 < np.mean(good) < 0.97
+
+
 def test_language_model_beats_word_shares(spark):
     rng = random.Random(4)
     pattern = ["the cat sat on a mat .", "un chat est sur le tapis ."]
