@@ -17,7 +17,7 @@ from marketlake.llm.common import texts
 K1, B = 1.2, 0.75
 #: Share of an item's own BM25 score that a passage must reach to be checked.
 LEAST_SCORE = 0.4
-#: Share of an item's five-word shingles that a leak repeats; question and answer must each repeat half of theirs.
+#: Share of an item's five-word shingles that a leak repeats; a separate question and answer must each repeat half of theirs.
 LEAST_OVERLAP, LEAST_PART = 0.75, 0.5
 #: Items in one index; a larger benchmark is searched index by index.
 INDEX_ITEMS, BLOCK_ITEMS = 2_000, 8
@@ -28,26 +28,37 @@ def _words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split()
 
 
-def _shingles(words: list[bytes]) -> set[tuple]:
-    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
+def _shingles(words: list[bytes], size: int) -> set[tuple]:
+    return {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}
+
+
+def _whole(words: list[bytes]) -> tuple[int, set[tuple]]:
+    """Shingles of an item and their size: five words, or all words of a shorter item."""
+    size = min(5, len(words))
+    return size, _shingles(words, size)
+
+
+def _part(words: list[bytes]) -> tuple[int, set[tuple]]:
+    """Shingles of a question or an answer, so short that one changed word leaves half of them."""
+    size = max(1, min(5, (len(words) + 1) // 3))
+    return size, _shingles(words, size)
 
 
 class ItemIndex:
     """BM25 weights of test items, scaled so that an item scores 1 against itself, and their shingles.
 
-    An item with no separate answer counts its last third as the answer.
+    An item has the shingles of its whole text and, if it has a separate answer, those of question and answer.
     """
 
     def __init__(self, items: list[tuple[int, str, str | None]]):
         self.ids, self.parts, counts = [], [], []
         for item_id, question, answer in items:
             words = _words(question)
-            said = _words(answer) if answer else words[len(words) - len(words) // 3 :]
-            words = words + said if answer else words
-            if words:
+            said = _words(answer or "")
+            if words or said:
                 self.ids.append(item_id)
-                self.parts.append((_shingles(words), _shingles(words[: len(words) - len(said)]), _shingles(said)))
-                counts.append(Counter(words))
+                self.parts.append((_whole(words + said), *((_part(words), _part(said)) if words and said else ())))
+                counts.append(Counter(words + said))
         frequency = Counter(w for c in counts for w in c)
         sizes = [sum(c.values()) for c in counts]
         mean = sum(sizes) / max(1, len(sizes))
@@ -98,11 +109,11 @@ class ItemIndex:
             query = [(t, 1.0) for t in set(terms[start:end].tolist()) if t >= 0]
             found = [x for block in np.flatnonzero(bounds[at] >= LEAST_SCORE / 2) for x in self.index.scores(query, block).items() if x[1] >= LEAST_SCORE]
             if found:
-                said = _shingles(words[start:end])
+                said = {size: _shingles(words[start:end], size) for size in {size for item, _ in found for size, _ in self.parts[item]}}
                 for item, score in found:
-                    whole, question, answer = (len(p & said) / len(p) if p else 1.0 for p in self.parts[item])
-                    if whole >= LEAST_OVERLAP and question >= LEAST_PART and answer >= LEAST_PART and (item not in best or whole > best[item][4]):
-                        best[item] = (self.ids[item], start, end - start, score, whole, question, answer)
+                    whole, *parts = (len(p & said[size]) / len(p) for size, p in self.parts[item])
+                    if whole >= LEAST_OVERLAP and min(parts, default=1.0) >= LEAST_PART and (item not in best or whole > best[item][4]):
+                        best[item] = (self.ids[item], start, end - start, score, whole, *(parts or (None, None)))
         yield from best.values()
 
 
@@ -111,7 +122,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has ``item_id`` and either ``text`` or ``question`` and ``answer``. All passages of all
     documents are queries against the items, so no document is shuffled. Rows of ``documents`` that repeat a
-    leak repeat its pairs; empty and null texts and items match nothing.
+    leak repeat its pairs; empty and null texts and items match nothing. An item of under five words is repeated
+    wherever they stand together. Overlaps of question and answer are null for an item without both.
     """
     split = {"question", "answer"} <= set(benchmark.columns)
     wanted = benchmark.select(F.col("item_id").cast("long"), *([F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit(""))] if split else [F.coalesce("text", F.lit("")), F.lit(None).cast("string")]))

@@ -137,6 +137,23 @@ def test_leaks_are_found_and_clean_texts_left(spark, documents):
     assert {r["doc_id"] for r in leaks.without_leaks(docs, benchmark).collect()} == {3, 4}
 
 
+def test_leaks_with_a_changed_word_and_of_short_items_are_found(spark):
+    rng = random.Random(9)
+    items = [(i, words(rng, 60)) for i in range(20)] + [(i, words(rng, i - 17)) for i in range(20, 31)]
+    changed = [text.split() for _, text in items[:20]]
+    for said in changed:
+        said[-5] = "other"
+    docs = [(i, " ".join(said)) for i, said in enumerate(changed)] + [(i, f"{words(rng, 90)} {text} {words(rng, 90)}") for i, text in items[20:]]
+    docs = spark.createDataFrame([*docs, (50, words(rng, 300))], "doc_id long, text string")
+    found = leaks.benchmark_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(31)}
+    asked, answers = [words(rng, 40) for _ in range(8)], [words(rng, n) for n in range(1, 9)]
+    docs = [(i, f"{words(rng, 50)} {q} {a} {words(rng, 50)}") for i, (q, a) in enumerate(zip(asked, answers))] + [(9, f"{asked[3]} {words(rng, 50)}")]
+    benchmark = spark.createDataFrame(list(zip(range(8), asked, answers)), "item_id long, question string, answer string")
+    found = leaks.benchmark_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(i, i) for i in range(8)}
+
+
 def test_classifiers_tell_unseen_texts_apart(spark):
     # Made up for the test: the word "zorgon" stands for an insult, rows of bars for junk.
     rng = random.Random(2)
