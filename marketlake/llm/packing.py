@@ -1,4 +1,4 @@
-"""Packing documents into training sequences: local best fit, then repeated merging of half-filled ones."""
+"""Packing documents into training sequences: best fit in tasks that each hold the same mix of lengths."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ import base64
 import os
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark import TaskContext
@@ -22,12 +23,9 @@ from marketlake.llm.common import saved, texts
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_50k.tiktoken"
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
-MEMBERS = "array<struct<doc_id: long, piece: int, start: long, length: long, ids_crc32: long>>"
-BIN = f"filled int, members {MEMBERS}"
-#: Bins that one task hands to the next merging round, emptiest first, and tasks that feed one in that round.
-HANDED_ON, FAN_IN = 2_000, 16
-#: Items that a task packs together.
-PACKED_AT_ONCE = 500_000
+PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
+#: Pieces that a task packs together, about. Tasks differ in their mix of lengths by about the root of it.
+PACKED_AT_ONCE = 50_000
 
 
 class Encoder:
@@ -104,54 +102,31 @@ def best_fit(sizes: list[int], room: int) -> list[list[int]]:
     return bins
 
 
-def _pack(items: list[tuple[int, list]], room: int, first: int) -> pd.DataFrame:
-    """Pack ``(size, members)`` items; the emptiest bins are marked to go on to the next round."""
-    bins = best_fit([size for size, _ in items], room)
-    filled = [sum(items[i][0] for i in b) for b in bins]
-    going = set(sorted((i for i, x in enumerate(filled) if x < room), key=filled.__getitem__)[:HANDED_ON])
-    return pd.DataFrame({
-        "task": TaskContext.get().partitionId(), "bin": np.arange(first, first + len(bins), dtype=np.int64), "open": [i in going for i in range(len(bins))],
-        "filled": np.array(filled, dtype=np.int32), "members": [[m for i in b for m in items[i][1]] for b in bins],
-    })
+def _packed(room: int):
+    """Packs all pieces of a task; they are sorted first, so that a repeated task gives the same sequences."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        pieces = pa.Table.from_batches(held).sort_by([(name, "ascending") for name in ("length", "doc_id", "piece", "ids_crc32")])
+        bins = best_fit(pieces["length"].to_pylist(), room)
+        pieces = pieces.take(pa.array([place for b in bins for place in b], type=pa.int64()))
+        sizes, lengths = np.array([len(b) for b in bins], dtype=np.int64), pieces["length"].to_numpy()
+        before = np.cumsum(lengths) - lengths
+        sequence = (TaskContext.get().partitionId() << 32) + np.repeat(np.arange(len(bins)), sizes)
+        offset = before - np.repeat(before[np.cumsum(sizes) - sizes], sizes)
+        yield from pieces.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset)).to_batches(max_chunksize=10_000)
 
-def _packed(items: DataFrame, room: int) -> DataFrame:
-    """One round: every task packs the items it holds, a bounded number at a time."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held, number = [], 0
-        for batch in batches:
-            held += list(zip(batch["filled"].tolist(), map(list, batch["members"])))
-            if len(held) >= PACKED_AT_ONCE:
-                yield (packed := _pack(held, room, number))
-                held, number = [], number + len(packed)
-        if held:
-            yield _pack(held, room, number)
-
-    return items.select("filled", "members").mapInPandas(run, f"task int, bin long, open boolean, {BIN}")
+    return run
 
 
 def pack(pieces: DataFrame, room: int = 1024) -> DataFrame:
     """Place pieces (``doc_id, piece, start, length, ids_crc32``) into as few sequences of ``room`` tokens as it can.
 
-    Each task packs its own pieces by best fit. Full bins are done; the emptiest others become items of the
-    next round, where one task merges those of sixteen, until one task is left. A task never holds more than its
-    split or the bounded rest of sixteen others. Returns the pieces with ``sequence_id`` and ``offset``.
+    Pieces are dealt evenly over tasks, whatever source they come from, and each task packs its own by best fit. So
+    lengths that fill a sequence together meet, and no task holds more than a bounded number of pieces. Returns the
+    pieces with ``sequence_id`` and ``offset``.
     """
-    piece = F.struct("doc_id", "piece", "start", "length", "ids_crc32")
-    items = pieces.select(F.col("length").cast("int").alias("filled"), F.array(piece).alias("members"))
-    rounds, tasks = [], None
-    while tasks != 1:
-        packed = saved(_packed(items, room), f"sequences-{len(rounds)}").withColumn("round", F.lit(len(rounds)).cast("long"))
-        rounds.append(packed)
-        tasks = -(-(tasks or 1 + (packed.agg(F.max("task")).first()[0] or 0)) // FAN_IN)
-        waiting = packed.where("open")
-        items = waiting.coalesce(1) if tasks == 1 else waiting.repartition(tasks, F.floor(F.col("task") / FAN_IN))
-    last = saved(_packed(items, room), "sequences-last").withColumn("round", F.lit(len(rounds)).cast("long"))
-    done = reduce(DataFrame.unionByName, [packed.where("not open") for packed in rounds], last)
-    placed = done.select(
-        (F.col("round") * (1 << 56) + F.col("task").cast("long") * (1 << 32) + F.col("bin")).alias("sequence_id"),
-        F.posexplode("members").alias("place", "m"), "members",
-    )
-    before = F.aggregate(F.slice("members", F.lit(1), F.col("place")), F.lit(0).cast("long"), lambda total, m: total + m["length"])
-    return placed.select("m.*", "sequence_id", before.alias("offset"))
+    pieces = saved(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), "pieces")
+    return pieces.repartition(1 + pieces.count() // PACKED_AT_ONCE).mapInArrow(_packed(room), PLACED)

@@ -126,6 +126,12 @@ def test_packing_loses_nothing_and_leaves_no_gaps(spark):
     assert all(sum(n for _, n in b) <= 1024 for b in bins.values())
 
 
+def test_packing_joins_lengths_from_different_splits(spark):
+    pieces = [(i, 0, 0, 600 if i < 6000 else 400, i) for i in range(12000)]
+    placed = packing.pack(spark.createDataFrame(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long").coalesce(2))
+    assert placed.select("sequence_id").distinct().count() == 6000
+
+
 def test_leaks_are_found_and_clean_texts_left(spark, documents):
     rng = random.Random(8)
     items = [(i, words(rng, rng.randint(15, 60))) for i in range(30)]
