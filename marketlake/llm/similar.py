@@ -3,7 +3,8 @@
 The domain of shingle hashes is cut into about as many parts as a set has members. Two similar sets differ in few
 members, so they agree on many parts; a signature is all that a set holds in one part. A set that must agree with
 any partner on ``t`` parts may leave out its ``t - 1`` most common signatures and still share one, which keeps
-passages that many texts quote from bringing those texts together.
+passages that many texts quote from bringing those texts together. In small sets one more member can change every
+part, so there each member is a signature by itself.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ WORDS = 5
 PERCENT = 75
 #: Members (at least, if a set has them) by which a set shows whether it can have a partner at all.
 PROBES, LEAST_MET = 48, 0.1
+#: Sets with fewer members than this are found by single members.
+SMALL = 16
 #: A bucket's sets are compared with one of them, again and again, while this share of the comparisons finds links.
 LEAST_LINKED = 0.02
 
@@ -53,13 +56,18 @@ def _members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"set_key": pd.array([_set_key(s) for s in sets], dtype="Int64"), "members": [s.view(np.int64) for s in sets]})
 
 
-def _signatures(members: np.ndarray) -> list[np.ndarray]:
-    """Signatures of a set in its size band and, if a partner may be in the next, in that one."""
-    band, out = len(members).bit_length(), []
-    for b in (band, band + 1) if 4 * len(members) // 3 >= 1 << band else (band,):
+def _signatures(members: np.ndarray) -> list[tuple[np.ndarray, int]]:
+    """Signatures of a set in its size band and, if a partner may be in the next, in that one; single members if it or
+    a partner is small. With each goes the number of most common ones to leave out."""
+    size, band, out = len(members), len(members).bit_length(), []
+    if 3 * size <= 4 * SMALL:
+        out.append((mix(members), -(-PERCENT * size // 100) - 1))
+    if size < SMALL:
+        return out
+    for b in (band, band + 1) if 4 * size // 3 >= 1 << band else (band,):
         parts = members >> np.uint64(64 - b)
         starts = np.flatnonzero(np.diff(parts, prepend=~parts[:1]))
-        out.append(mix(np.add.reduceat(members, starts) * np.uint64(2 * b + 1) + np.uint64(b)))
+        out.append((mix(np.add.reduceat(members, starts) * np.uint64(2 * b + 1) + np.uint64(b)), len(starts) - size // 3 - 1))
     return out
 
 
@@ -68,11 +76,11 @@ def _signature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for at in range(0, len(batch), 256):
             keys, bands, names, spare = [], [], [], []
             for key, members in zip(batch["set_key"][at : at + 256], batch["members"][at : at + 256]):
-                for band, found in enumerate(_signatures(np.asarray(members).view(np.uint64))):
+                for band, (found, most) in enumerate(_signatures(np.asarray(members).view(np.uint64))):
                     keys.append(np.full(len(found), key))
                     bands.append(np.full(len(found), band))
                     names.append(found.view(np.int64))
-                    spare.append(np.full(len(found), len(found) - len(members) // 3 - 1))
+                    spare.append(np.full(len(found), most))
             yield pd.DataFrame({"set_key": np.concatenate(keys), "band": np.concatenate(bands), "signature": np.concatenate(names), "spare": np.concatenate(spare)})
 
 

@@ -78,6 +78,12 @@ def test_similar_documents_match_all_pairs(documents, rows):
     assert {r["doc_id"] for r in similar.one_of_each(documents).collect()} == set(group.values())
 
 
+def test_short_texts_with_one_more_word_are_similar(spark):
+    said = [" ".join(f"w{i}x{k}" for k in range(7)) for i in range(3000)]
+    docs = spark.createDataFrame([row for i, text in enumerate(said) for row in ((2 * i, text), (2 * i + 1, text + " more"))], "doc_id long, text string")
+    assert similar.similar_documents(docs).where("component_id != doc_id - doc_id % 2").count() == 0
+
+
 def test_personal_data_matches_plain_patterns(spark):
     # Made up for the test: addresses and numbers that belong to nobody.
     texts = ["write a.b@c.example_d@e.example now", "hosts 10.0.0.1.9 300.1.1.1 and 8.8.8.8", "pay 4111 1111 1111 1111 or 4111111111111112", "call +1 (555) 010-9999, é +49", "", None]
