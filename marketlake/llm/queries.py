@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import language_model, leaks, nearest, packing, personal, quality, repeats, similar, toxicity
+from marketlake.llm import infill, language_model, leaks, nearest, packing, personal, quality, repeats, resampling, similar, subwords, toxicity
 from marketlake.llm.common import held_out
 from marketlake.session import prepare
 from marketlake.sources.tables import load
@@ -83,3 +83,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes of each document repeat earlier text, and a digest of what is left."""
     prepare(spark)
     return repeats.repeated_bytes(load(spark, data_dir, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark's words, and its rank if it is among the drawn tenth."""
+    prepare(spark)
+    return resampling.resample(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def subword_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Digests of every document's subword ids and of the text decoded from them."""
+    prepare(spark)
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    decoded = subwords.decode_ids(subwords.encode_texts(load(spark, data_dir, "documents"), model), model)
+    n_tokens = F.octet_length("ids").cast("long") / 4
+    return decoded.select("doc_id", n_tokens.cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of the example and of the text restored from it."""
+    prepare(spark)
+    examples = infill.restored(infill.fill_in_middle(load(spark, data_dir, "documents")))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256"))
