@@ -10,7 +10,7 @@ import codecs
 import heapq
 import re
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,7 +27,7 @@ WORD = f"{SPACE}*[^{SPACE}]+|{SPACE}+"
 #: Symbols from which a word is merged by a queue: a round per merge would take time by the square of its length.
 LONG = 1000
 #: Characters whose words are merged at once; a longer text is handled alone.
-AT_ONCE = 2_000_000
+AT_ONCE = 500_000
 NONE = np.iinfo(np.int32).max
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -53,6 +53,7 @@ class Subwords:
         self.normalize, self.begin, self.end, self.unknown = library.normalize, library.bos_id(), library.eos_id(), library.unk_id()
         self.size = len(model.pieces)
         self.plain = {piece.piece: i for i, piece in enumerate(model.pieces) if piece.type == kinds.NORMAL}
+        self.piece_scores = np.array([piece.score for piece in model.pieces])
         self.bytes_at = np.full(256, self.unknown, dtype=np.int64)
         surface, self.control = [], np.zeros(self.size, dtype=bool)
         for i, piece in enumerate(model.pieces):
@@ -68,22 +69,28 @@ class Subwords:
         self.at = np.cumsum(self.lengths) - self.lengths
         self.marked = np.array([piece.piece.startswith(SPACE) for piece in model.pieces])
         self.drops_first_space = model.normalizer_spec.add_dummy_prefix or model.normalizer_spec.remove_extra_whitespaces
-        self._read_pairs(model.pieces)
         crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.plain)
         self.words = re.compile("(?s:.+)" if crossing else WORD).findall
 
-    def _read_pairs(self, pieces) -> None:
-        """All pairs of symbols that join to a piece, by key, with the place of its score and its id."""
-        order = {score: place for place, score in enumerate(sorted({pieces[i].score for i in self.plain.values()}, reverse=True))}
-        pairs = []
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All pairs of symbols that join to a piece: their keys in order, the place of the piece's score, and its id."""
+        _, place = np.unique(-self.piece_scores, return_inverse=True)
+        keys, joined = [], []
         for piece, i in self.plain.items():
             for cut in range(1, len(piece)):
                 left, right = self._symbol(piece[:cut]), self._symbol(piece[cut:])
                 if left is not None and right is not None:
-                    pairs.append((left << 32 | right, order[pieces[i].score], i))
-        table = np.array(sorted(pairs), dtype=np.int64).reshape(-1, 3)
-        self.keys, self.scores, self.joined = table[:, 0].copy(), table[:, 1].copy(), table[:, 2].copy()
-        self.pairs = {key: (score, i) for key, score, i in pairs}
+                    keys.append(left << 32 | right)
+                    joined.append(i)
+        order = np.argsort(keys)
+        joined = np.array(joined, dtype=np.int64)[order]
+        return np.array(keys, dtype=np.int64)[order], place[joined], joined
+
+    @cached_property
+    def joins(self) -> dict[int, tuple[int, int]]:
+        """The same pairs for single lookups."""
+        return {key: (score, i) for key, score, i in zip(*(column.tolist() for column in self.pairs))}
 
     def _symbol(self, text: str) -> int | None:
         """A piece's id; a character that is no piece counts from the vocabulary's end."""
@@ -91,10 +98,9 @@ class Subwords:
         return found if found is not None or len(text) > 1 else self.size + ord(text)
 
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = left << 32 | right
-        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = self.keys[place] == key
-        return np.where(found, self.scores[place], NONE), self.joined[place]
+        key, (keys, scores, joined) = left << 32 | right, self.pairs
+        place = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        return np.where(keys[place] == key, scores[place], NONE), joined[place]
 
     def merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge the symbols of all words (``word`` ascends) until no pair is left; both arrays are returned, words in order."""
@@ -132,7 +138,7 @@ class Subwords:
 
     def merge_long(self, symbols: list[int]) -> list[int]:
         """The same merges in one long word, by a queue of its pairs."""
-        n, pairs, queue = len(symbols), self.pairs, []
+        n, pairs, queue = len(symbols), self.joins, []
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
 
         def offer(left: int, right: int) -> None:
