@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.session import prepare, run_folder
+from marketlake.sources.store import remove_own
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -15,16 +16,49 @@ def texts(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
+#: Removes a query's shuffle files as soon as the query has ended, not when the driver next collects garbage.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _written(df: DataFrame, name: str) -> tuple[DataFrame, str]:
+    spark = prepare(df.sparkSession)
+    path, before = run_folder(spark, f"llm-{name}"), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path), path
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to the shared run folder and read it back.
 
     The written table cuts the lineage: a lost executor repeats one step at most,
     and rows that depend on task order stay as they were first written.
     """
-    spark = prepare(df.sparkSession)
-    path = run_folder(spark, f"llm-{name}")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return _written(df, name)[0]
+
+
+class Scratch:
+    """Saves the intermediate tables of one run; a table saved under a name replaces the one that had it before.
+
+    So a table must not be read any more once another has its name.
+    """
+
+    def __init__(self):
+        self.paths: dict[str, str] = {}
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        table, path = _written(df, name)
+        self.drop(df.sparkSession, name)
+        self.paths[name] = path
+        return table
+
+    def drop(self, spark: SparkSession, *names: str) -> None:
+        for name in names:
+            if name in self.paths:
+                remove_own(spark, self.paths.pop(name))
 
 
 def held_out(remainder: int, modulus: int):

@@ -10,6 +10,7 @@ part, so there each member is a signature by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from marketlake.llm.common import mix, saved, shingles, texts
+from marketlake.llm.common import Scratch, mix, saved, shingles, texts
 
 WORDS = 5
 #: Links need 100 * intersection >= 75 * union; so neither set is over 4/3 of the other, and they differ in a third of one at most.
@@ -26,6 +27,8 @@ PERCENT = 75
 PROBES, LEAST_MET = 48, 0.1
 #: Sets with fewer members than this are found by single members.
 SMALL = 16
+#: Signatures are counted in so many turns, each on its own share of them, so that only that share is on disk.
+TURNS = 4
 #: A bucket's sets are compared with one of them, again and again, while this share of the comparisons finds links.
 LEAST_LINKED = 0.02
 
@@ -71,17 +74,34 @@ def _signatures(members: np.ndarray) -> list[tuple[np.ndarray, int]]:
     return out
 
 
-def _signature_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for at in range(0, len(batch), 256):
-            keys, bands, names, spare = [], [], [], []
-            for key, members in zip(batch["set_key"][at : at + 256], batch["members"][at : at + 256]):
-                for band, (found, most) in enumerate(_signatures(np.asarray(members).view(np.uint64))):
-                    keys.append(np.full(len(found), key))
-                    bands.append(np.full(len(found), band))
-                    names.append(found.view(np.int64))
-                    spare.append(np.full(len(found), most))
-            yield pd.DataFrame({"set_key": np.concatenate(keys), "band": np.concatenate(bands), "signature": np.concatenate(names), "spare": np.concatenate(spare)})
+def _signature_rows(turn: int):
+    """Rows of the signatures that belong to one of the ``TURNS``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), 256):
+                keys, bands, names, spare = [], [], [], []
+                for key, members in zip(batch["set_key"][at : at + 256], batch["members"][at : at + 256]):
+                    for band, (found, most) in enumerate(_signatures(np.asarray(members).view(np.uint64))):
+                        found = found[found % np.uint64(TURNS) == turn]
+                        keys.append(np.full(len(found), key))
+                        bands.append(np.full(len(found), band))
+                        names.append(found.view(np.int64))
+                        spare.append(np.full(len(found), most))
+                yield pd.DataFrame({"set_key": np.concatenate(keys), "band": np.concatenate(bands), "signature": np.concatenate(names), "spare": np.concatenate(spare)})
+
+    return run
+
+
+def _shared_signatures(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """``set_key, band, signature, spare, sets`` of every signature that more than one set has."""
+    found = []
+    for turn in range(TURNS):
+        names = sets.mapInPandas(_signature_rows(turn), "set_key long, band int, signature long, spare long")
+        common = scratch(names.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "common")
+        found.append(scratch(names.join(common, "signature"), f"shared-{turn}"))
+    scratch.drop(sets.sparkSession, "common")
+    return reduce(DataFrame.unionByName, found)
 
 
 def _with_partners(sets: DataFrame) -> DataFrame:
@@ -95,21 +115,25 @@ def _with_partners(sets: DataFrame) -> DataFrame:
     return probes.join(met, "probe").groupBy("set_key").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(F.col("met") >= LEAST_MET * F.col("n")).select("set_key")
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node, label`` for every node of ``a, b`` links; nodes reachable from each other share a label.
 
     Each round merges every node into its smallest neighbour and goes on with links between what was merged. Node
     numbers are hashes, so their order is random and few rounds are needed.
     """
-    links = saved(links.where("a != b").distinct(), "links")
+    scratch = scratch or Scratch()
+    links = scratch(links.where("a != b").distinct(), "links")
     labels = None
     while links.take(1):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        merged = saved(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label")), "merged")
-        labels = merged if labels is None else saved(
-            labels.join(merged.toDF("label", "next"), "label", "left").select("node", F.coalesce("next", "label").alias("label")), "labels")
+        smallest = both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("label"))
+        if labels is None:
+            merged = labels = scratch(smallest, "labels")
+        else:
+            merged = scratch(smallest, "merged")
+            labels = scratch(labels.join(merged.toDF("label", "next"), "label", "left").select("node", F.coalesce("next", "label").alias("label")), "labels")
         left, right = merged.toDF("a", "x"), merged.toDF("b", "y")
-        links = saved(links.join(left, "a").join(right, "b").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct(), "links")
+        links = scratch(links.join(left, "a").join(right, "b").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).where("a != b").distinct(), "links")
     return labels if labels is not None else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
 
 
@@ -122,14 +146,14 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
-def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
+def _grouped(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``set_key, group`` of the sets in ``signature, set_key`` buckets, by links between members of a bucket.
 
     Only groups count, so a bucket within one group is done. In the first rounds a bucket's sets are compared with
     one of them, another one each time; this joins large families of copies. When that finds little more, every pair
     of a bucket that still lies in two groups is compared.
     """
-    groups = saved(buckets.select("set_key").distinct().withColumn("group", F.col("set_key")), "groups")
+    groups = scratch(buckets.select("set_key").distinct().withColumn("group", F.col("set_key")), "groups")
     turn, in_full = 0, False
     while True:
         placed = buckets.join(groups, "set_key")
@@ -142,14 +166,14 @@ def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
         else:
             one, other = open_sets.select("signature", F.col("set_key").alias("a"), F.col("group").alias("g")), open_sets.select("signature", F.col("set_key").alias("b"), F.col("group").alias("h"))
             pairs = one.join(other, "signature").where("g < h").select("a", "b")
-        pairs = saved(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
+        pairs = scratch(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if not pairs.take(1):
             break
         names = groups.toDF("set_key", "group")
-        similar = saved(_linked(pairs, sets), "similar")
+        similar = scratch(_linked(pairs, sets), "similar")
         links = similar.join(names.toDF("a", "g"), "a").join(names.toDF("b", "h"), "b").select(F.col("g").alias("a"), F.col("h").alias("b"))
-        merged = components(links).toDF("group", "new_group")
-        groups = saved(groups.join(merged, "group", "left").select("set_key", F.coalesce("new_group", "group").alias("group")), "groups")
+        merged = components(links, scratch).toDF("group", "new_group")
+        groups = scratch(groups.join(merged, "group", "left").select("set_key", F.coalesce("new_group", "group").alias("group")), "groups")
         if in_full:
             break
         turn, in_full = turn + 1, similar.count() < LEAST_LINKED * pairs.count()
@@ -159,24 +183,26 @@ def _grouped(buckets: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_documents(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id`` per document; the last is the smallest id reachable over links.
 
-    Texts with equal sets are handled as one. A text under five words is one shingle; a null, empty or blank one
-    has none, links with nothing and is its own component. Repeated rows are returned each.
+    Every link that is used was checked on whole sets; a pair can go unseen with a probability below 1e-8 (see
+    ``_with_partners``). Texts with equal sets are handled as one. A text under five words is one shingle; a null, empty
+    or blank one has none, links with nothing and is its own component. Repeated rows are returned each.
     """
-    docs = texts(documents)
+    docs, scratch, spark = texts(documents), Scratch(), documents.sparkSession
     rows = saved(docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_key long, probes array<long>"), "shingled")
     named = rows.where("set_key is not null")
-    firsts = saved(named.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "sets")
-    candidates = saved(_with_partners(named.select("set_key", "probes").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
+    firsts = scratch(named.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "sets")
+    candidates = scratch(_with_partners(named.select("set_key", "probes").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
     chosen = docs.join(candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
-    sets = saved(chosen.mapInPandas(_members, "set_key long, members array<long>").dropDuplicates(["set_key"]).join(candidates.select("set_key"), "set_key"), "members")
-    signed = saved(sets.mapInPandas(_signature_rows, "set_key long, band int, signature long, spare long"), "signatures")
-    common = signed.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1")
+    sets = scratch(chosen.mapInPandas(_members, "set_key long, members array<long>").dropDuplicates(["set_key"]).join(candidates.select("set_key"), "set_key"), "members")
     by_frequency = Window.partitionBy("set_key", "band").orderBy(F.desc("sets"), "signature")
-    kept = signed.join(common, "signature").withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") > F.col("spare"))
-    groups = _grouped(saved(kept.select("signature", "set_key"), "buckets"), sets)
+    kept = _shared_signatures(sets, scratch).withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") > F.col("spare"))
+    buckets = scratch(kept.select("signature", "set_key"), "buckets")
+    scratch.drop(spark, *(f"shared-{turn}" for turn in range(TURNS)))
+    groups = _grouped(buckets, sets, scratch)
     placed = firsts.join(groups, "set_key", "left").select("set_key", "first_id", F.coalesce("group", "set_key").alias("group"))
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = saved(placed.join(smallest, "group").select("set_key", "component_id"), "components")
+    scratch.drop(spark, *list(scratch.paths))
     return rows.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
