@@ -97,7 +97,7 @@ def _shared_signatures(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``set_key, band, signature, spare, sets`` of every signature that more than one set has."""
     found = []
     for turn in range(TURNS):
-        names = sets.mapInPandas(_signature_rows(turn), "set_key long, band int, signature long, spare long")
+        names = sets.select("set_key", "members").mapInPandas(_signature_rows(turn), "set_key long, band int, signature long, spare long")
         common = scratch(names.groupBy("signature").agg(F.count("*").alias("sets")).where("sets > 1"), "common")
         found.append(scratch(names.join(common, "signature"), f"shared-{turn}"))
     scratch.drop(sets.sparkSession, "common")
@@ -115,6 +115,35 @@ def _with_partners(sets: DataFrame) -> DataFrame:
     return probes.join(met, "probe").groupBy("set_key").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(F.col("met") >= LEAST_MET * F.col("n")).select("set_key")
 
 
+def _viable(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    """The sets that share enough members with others, with their ``size`` and that number of ``met`` members.
+
+    What a set has in common with a partner is at most that, and it is three quarters of the set at least.
+    """
+    met = []
+    for turn in range(TURNS):
+        rows = sets.select("set_key", F.explode(F.filter("members", lambda m: m.bitwiseAND(TURNS - 1) == turn)).alias("member"))
+        common = rows.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
+        met.append(scratch(rows.join(common, "member").groupBy("set_key").agg(F.count("*").alias("met")), f"met-{turn}"))
+    counts = reduce(DataFrame.unionByName, met).groupBy("set_key").agg(F.sum("met").alias("met"))
+    viable = scratch(sets.withColumn("size", F.size("members")).join(counts, "set_key").where(100 * F.col("met") >= PERCENT * F.col("size")), "viable")
+    scratch.drop(sets.sparkSession, "members", *(f"met-{turn}" for turn in range(TURNS)))
+    return viable
+
+
+def _fitting(buckets: DataFrame) -> DataFrame:
+    """``buckets`` without the sets for which even the smallest one of their bucket is too large a partner.
+
+    A pair shares ``PERCENT`` of ``PERCENT + 100`` of both sizes together at least, and each set at most what it ``met``.
+    """
+    smallest = buckets.groupBy("signature").agg(F.min("size").alias("least_size"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
+    return buckets.join(smallest, "signature").where(_enough("met", "size", "least_size")).drop("least_size")
+
+
+def _enough(shared: str, size: str, other: str):
+    return (100 + PERCENT) * F.col(shared) >= PERCENT * (F.col(size) + F.col(other))
+
+
 def components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """``node, label`` for every node of ``a, b`` links; nodes reachable from each other share a label.
 
@@ -150,22 +179,25 @@ def _grouped(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
     """``set_key, group`` of the sets in ``signature, set_key`` buckets, by links between members of a bucket.
 
     Only groups count, so a bucket within one group is done. In the first rounds a bucket's sets are compared with
-    one of them, another one each time; this joins large families of copies. When that finds little more, every pair
-    of a bucket that still lies in two groups is compared.
+    one of them: first with the one that has most in common with other sets, which in a family of copies is nearest to
+    the original, then with another each time. When that finds little more, the pairs of a bucket that still lie in two
+    groups are compared, if they have enough in common with other sets at all.
     """
     groups = scratch(buckets.select("set_key").distinct().withColumn("group", F.col("set_key")), "groups")
+    own = F.col("size") - F.col("met")
     turn, in_full = 0, False
     while True:
         placed = buckets.join(groups, "set_key")
         mixed = placed.groupBy("signature").agg(
-            F.min("group").alias("least"), F.max("group").alias("most"), F.min_by(F.struct("set_key", "group"), F.xxhash64("set_key", F.lit(turn))).alias("hub")
+            F.min("group").alias("least"), F.max("group").alias("most"), F.min_by(F.struct("set_key", "group"), F.struct(own if turn == 0 else F.lit(0), F.xxhash64("set_key", F.lit(turn)))).alias("hub")
         ).where("least != most").select("signature", "hub")
         open_sets = placed.join(mixed, "signature")
         if not in_full:
             pairs = open_sets.where("group != hub.group").select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b"))
         else:
-            one, other = open_sets.select("signature", F.col("set_key").alias("a"), F.col("group").alias("g")), open_sets.select("signature", F.col("set_key").alias("b"), F.col("group").alias("h"))
-            pairs = one.join(other, "signature").where("g < h").select("a", "b")
+            one = open_sets.select("signature", F.col("set_key").alias("a"), F.col("group").alias("g"), "size", "met")
+            other = one.toDF("signature", "b", "h", "other_size", "other_met")
+            pairs = one.join(other, "signature").where(F.col("g") < F.col("h")).where(_enough("met", "size", "other_size") & _enough("other_met", "size", "other_size")).select("a", "b")
         pairs = scratch(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if not pairs.take(1):
             break
@@ -194,11 +226,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     candidates = scratch(_with_partners(named.select("set_key", "probes").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
     chosen = docs.join(candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     sets = scratch(chosen.mapInPandas(_members, "set_key long, members array<long>").dropDuplicates(["set_key"]).join(candidates.select("set_key"), "set_key"), "members")
+    sets = _viable(sets, scratch)
     by_frequency = Window.partitionBy("set_key", "band").orderBy(F.desc("sets"), "signature")
     kept = _shared_signatures(sets, scratch).withColumn("place", F.row_number().over(by_frequency)).where(F.col("place") > F.col("spare"))
-    buckets = scratch(kept.select("signature", "set_key"), "buckets")
+    buckets = scratch(kept.join(sets.select("set_key", "size", "met"), "set_key").select("signature", "set_key", "size", "met"), "common-buckets")
     scratch.drop(spark, *(f"shared-{turn}" for turn in range(TURNS)))
-    groups = _grouped(buckets, sets, scratch)
+    groups = _grouped(scratch(_fitting(buckets), "buckets"), sets.select("set_key", "members"), scratch)
     placed = firsts.join(groups, "set_key", "left").select("set_key", "first_id", F.coalesce("group", "set_key").alias("group"))
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = saved(placed.join(smallest, "group").select("set_key", "component_id"), "components")
