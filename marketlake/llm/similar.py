@@ -137,11 +137,11 @@ def _fitting(buckets: DataFrame) -> DataFrame:
     A pair shares ``PERCENT`` of ``PERCENT + 100`` of both sizes together at least, and each set at most what it ``met``.
     """
     smallest = buckets.groupBy("signature").agg(F.min("size").alias("least_size"), F.count("*").alias("sets")).where("sets > 1").drop("sets")
-    return buckets.join(smallest, "signature").where(_enough("met", "size", "least_size")).drop("least_size")
+    return buckets.join(smallest, "signature").where(_enough("met", "size", "least_size"))
 
 
-def _enough(shared: str, size: str, other: str):
-    return (100 + PERCENT) * F.col(shared) >= PERCENT * (F.col(size) + F.col(other))
+def _enough(shared, size: str, other: str):
+    return (100 + PERCENT) * (F.col(shared) if isinstance(shared, str) else shared) >= PERCENT * (F.col(size) + F.col(other))
 
 
 def components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -175,13 +175,34 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     ).select("a", "b")
 
 
+def _sharing_rare_members(open_sets: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets in two groups that share one of the rarest members of both.
+
+    A set may lack so many of a partner's members that, of its own by rarity, one of the first few must be shared; how
+    few depends on both sizes.
+    """
+    members = open_sets.join(sets, "set_key").select("set_key", "group", "size", "least_size", F.explode("members").alias("member"))
+    common = members.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1")
+    by_rarity = Window.partitionBy("set_key").orderBy("sets", "member")
+    alone = F.col("size") - F.count("*").over(Window.partitionBy("set_key"))
+    placed = members.join(common, "member").withColumn("place", alone + F.row_number().over(by_rarity))
+    one = placed.where(_first_few("place", "size", "least_size")).select("member", F.col("set_key").alias("a"), F.col("group").alias("g"), "size", "place")
+    other = one.toDF("member", "b", "h", "other_size", "other_place")
+    return one.join(other, "member").where(F.col("g") < F.col("h")).where(_first_few("place", "size", "other_size") & _first_few("other_place", "other_size", "size")).select("a", "b")
+
+
+def _first_few(place: str, size: str, other: str):
+    """Whether so many members are left from this place on as a set must share with a partner of the other size."""
+    return _enough(F.col(size) - F.col(place) + 1, size, other)
+
+
 def _grouped(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame:
     """``set_key, group`` of the sets in ``signature, set_key`` buckets, by links between members of a bucket.
 
     Only groups count, so a bucket within one group is done. In the first rounds a bucket's sets are compared with
     one of them: first with the one that has most in common with other sets, which in a family of copies is nearest to
     the original, then with another each time. When that finds little more, the pairs of a bucket that still lie in two
-    groups are compared, if they have enough in common with other sets at all.
+    groups are compared, if they share a rare member.
     """
     groups = scratch(buckets.select("set_key").distinct().withColumn("group", F.col("set_key")), "groups")
     own = F.col("size") - F.col("met")
@@ -195,9 +216,7 @@ def _grouped(buckets: DataFrame, sets: DataFrame, scratch: Scratch) -> DataFrame
         if not in_full:
             pairs = open_sets.where("group != hub.group").select(F.col("hub.set_key").alias("a"), F.col("set_key").alias("b"))
         else:
-            one = open_sets.select("signature", F.col("set_key").alias("a"), F.col("group").alias("g"), "size", "met")
-            other = one.toDF("signature", "b", "h", "other_size", "other_met")
-            pairs = one.join(other, "signature").where(F.col("g") < F.col("h")).where(_enough("met", "size", "other_size") & _enough("other_met", "size", "other_size")).select("a", "b")
+            pairs = _sharing_rare_members(open_sets.groupBy("set_key", "group", "size").agg(F.min("least_size").alias("least_size")), sets)
         pairs = scratch(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
         if not pairs.take(1):
             break
