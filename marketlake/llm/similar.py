@@ -23,8 +23,8 @@ from marketlake.llm.common import Scratch, mix, saved, shingles, texts
 WORDS = 5
 #: Links need 100 * intersection >= 75 * union; so neither set is over 4/3 of the other, and they differ in a third of one at most.
 PERCENT = 75
-#: Members (at least, if a set has them) by which a set shows whether it can have a partner at all.
-PROBES, LEAST_MET = 48, 0.1
+#: Members (about, at least, if a set has them) by which a set shows whether it can have a partner at all.
+PROBES = 32
 #: Sets with fewer members than this are found by single members.
 SMALL = 16
 #: Signatures are counted in so many turns, each on its own share of them, so that only that share is on disk.
@@ -38,18 +38,23 @@ def _set_key(members: np.ndarray) -> int | None:
     return int(mix(np.array([members.sum(dtype=np.uint64) + np.uint64(len(members))], dtype=np.uint64)).view(np.int64)[0]) if len(members) else None
 
 
-def _probes(members: np.ndarray) -> np.ndarray:
-    """The members in a slice of the domain that halves with each doubling of the set, so slices of similar sets nest."""
+def _probes(members: np.ndarray) -> tuple[np.ndarray, int]:
+    """The members to show to other sets, and the bits that are zero in those to look for in other sets.
+
+    The latter lie in a slice of the domain that halves with each doubling of the set. A partner's slice differs by one
+    halving at most, so all sets show a slice twice as large, which holds every member that a partner looks for.
+    """
     halvings = max(0, (len(members) // PROBES).bit_length() - 1)
-    return members[members & np.uint64((1 << halvings) - 1) == 0]
+    return members[members & np.uint64((1 << max(0, halvings - 1)) - 1) == 0], (1 << halvings) - 1
 
 
 def _summaries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sets = [shingles(t, WORDS) for t in batch["text"]]
+        probes = [_probes(s) for s in sets]
         yield pd.DataFrame({
             "doc_id": batch["doc_id"], "n_shingles": [len(s) for s in sets], "set_key": pd.array([_set_key(s) for s in sets], dtype="Int64"),
-            "probes": [_probes(s).view(np.int64) for s in sets],
+            "probes": [shown.view(np.int64) for shown, _ in probes], "zeros": [zeros for _, zeros in probes],
         })
 
 
@@ -105,14 +110,19 @@ def _shared_signatures(sets: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _with_partners(sets: DataFrame) -> DataFrame:
-    """Keys of the sets that can have a partner: at least a tenth of their probes lie in another set too.
+    """Keys of the sets that can have a partner, by how many of their probes lie in another set too.
 
-    A partner holds three quarters of a set. That so few of some fifty randomly placed members are met by
-    chance has a probability below one in a hundred million.
+    A partner holds three quarters of a set. Where all members are probes, that many must be met. Otherwise they are some
+    30 or more randomly placed ones, and the least number lies 6.5 standard deviations lower; that a set with a partner
+    misses it has a probability below one in a hundred million.
     """
-    probes = sets.select("set_key", F.size("probes").alias("n"), F.explode("probes").alias("probe"))
-    met = probes.groupBy("probe").agg(F.count("*").alias("sets")).where("sets > 1")
-    return probes.join(met, "probe").groupBy("set_key").agg(F.count("*").alias("met"), F.first("n").alias("n")).where(F.col("met") >= LEAST_MET * F.col("n")).select("set_key")
+    shown = sets.select("set_key", "zeros", F.explode("probes").alias("probe"))
+    met = shown.groupBy("probe").agg(F.count("*").alias("sets")).where("sets > 1").select("probe")
+    counts = shown.where("probe & zeros = 0").join(met, "probe").groupBy("set_key").agg(F.count("*").alias("met"))
+    n = F.size(F.filter("probes", lambda p: p.bitwiseAND(F.col("zeros")) == 0))
+    share = PERCENT / 100
+    least = share * n - F.when(F.col("zeros") == 0, 0.0).otherwise(6.5 * F.sqrt(share * (1 - share) * n))
+    return sets.select("set_key", least.alias("least")).join(counts, "set_key").where("met >= least").select("set_key")
 
 
 def _viable(sets: DataFrame, scratch: Scratch) -> DataFrame:
@@ -239,10 +249,10 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     or blank one has none, links with nothing and is its own component. Repeated rows are returned each.
     """
     docs, scratch, spark = texts(documents), Scratch(), documents.sparkSession
-    rows = saved(docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_key long, probes array<long>"), "shingled")
+    rows = saved(docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_key long, probes array<long>, zeros long"), "shingled")
     named = rows.where("set_key is not null")
     firsts = scratch(named.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "sets")
-    candidates = scratch(_with_partners(named.select("set_key", "probes").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
+    candidates = scratch(_with_partners(named.select("set_key", "probes", "zeros").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
     chosen = docs.join(candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     sets = scratch(chosen.mapInPandas(_members, "set_key long, members array<long>").dropDuplicates(["set_key"]).join(candidates.select("set_key"), "set_key"), "members")
     sets = _viable(sets, scratch)
