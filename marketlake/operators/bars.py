@@ -91,6 +91,18 @@ def clean_bars(bronze: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return silver_columns(dedup_latest(bronze).where(passes_checks()), as_of)
 
 
+def daily_bars(clean: DataFrame) -> DataFrame:
+    """One bar per ticker and UTC day: first open, extremes, last close, summed volume and the number of bars.
+
+    Days without bars give no row. First and last are found with partial results, so a hot ticker's day is
+    never gathered in one task.
+    """
+    day = F.date_trunc("day", "timestamp")
+    return clean.groupBy("ticker", day.alias("date")).agg(
+        F.min_by("open", "timestamp").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "timestamp").alias("close"), F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("bars"))
+
+
 def bad_bar_rows(bronze: DataFrame) -> DataFrame:
     """Deduplicated bars failing at least one check, with the names of the failed checks."""
     return (dedup_latest(bronze)

@@ -34,6 +34,13 @@ REPLAY_SCHEMA = ("kind string, session_id string, signal_id bigint, run_at times
                  "cash_after double, cash double, positions array<struct<ticker:string,qty:double,avg_cost:double>>, "
                  "total_trades bigint, last_run_value double, initial_cash double")
 
+# One trading job's pass: decision rows, and one state row per account as of its last run.
+JOB_SCHEMA = (f"kind string, {DECISION_SCHEMA}, cash double, "
+              "positions array<struct<ticker:string,qty:double,avg_cost:double>>, total_trades bigint, "
+              "run_cash double, total_value double, open_positions int")
+SALE_SCHEMA = ("session_id string, signal_id bigint, run_at timestamp, ticker string, quantity double, price double, "
+               "avg_cost double, proceeds double, pnl double, pnl_pct double")
+
 
 def classify_signals(signals: DataFrame, dedup: bool = True) -> DataFrame:
     """One row per signal_id with clean ticker and signal and a status.
@@ -125,6 +132,7 @@ def replay(state: dict, rows: list[dict]) -> tuple[list[dict], list[dict], dict]
     pct = float(state["position_size_pct"])
     decisions: list[dict] = []
     runs: list[dict] = []
+    sales: list[dict] = []
     last_prices: dict = {}
 
     def close_run(run_at, prices):
@@ -169,6 +177,10 @@ def replay(state: dict, rows: list[dict]) -> tuple[list[dict], list[dict], dict]
                 pnl = proceeds - qty * cost
                 cash = cash + proceeds
                 trades += 1
+                sales.append({"signal_id": r["signal_id"], "run_at": r["run_at"], "ticker": ticker,
+                              "quantity": round(qty, 4), "price": float(close), "avg_cost": cost,
+                              "proceeds": round(proceeds, 2), "pnl": round(pnl, 2),
+                              "pnl_pct": round(pnl / (qty * cost) * 100, 2) if qty * cost else 0.0})
                 d.update(outcome="sold", quantity=round(qty, 8), price=round(close, 8),
                          notional=round(proceeds, 2), pnl=round(pnl, 2))
         d["cash_after"] = cash
@@ -177,7 +189,7 @@ def replay(state: dict, rows: list[dict]) -> tuple[list[dict], list[dict], dict]
         close_run(current_run, prices)
         last_prices = prices
     last_value = round(cash + sum(q * last_prices.get(t, c) for t, (q, c) in positions.items()), 2)
-    closing = {"cash": cash, "total_trades": trades, "last_run_value": last_value,
+    closing = {"cash": cash, "total_trades": trades, "last_run_value": last_value, "sales": sales,
                "positions": [{"ticker": t, "qty": q, "avg_cost": c} for t, (q, c) in sorted(positions.items())]}
     return decisions, runs, closing
 
@@ -203,10 +215,11 @@ def _grouped_replay(kind: str):
             out.insert(0, "session_id", sid)
             out.insert(0, "kind", "decision")
             out["positions"] = pd.Series([None] * len(out), dtype="object")
+            out["signal_id"] = out["signal_id"].astype("Int64")
             close_row = pd.DataFrame([{"kind": "closing", "session_id": sid, "cash": closing["cash"],
                                        "positions": closing["positions"], "total_trades": closing["total_trades"],
                                        "last_run_value": closing["last_run_value"],
-                                       "initial_cash": s["initial_cash"]}])
+                                       "initial_cash": s["initial_cash"], "signal_id": pd.NA}]).astype({"signal_id": "Int64"})
             both = pd.concat([out, close_row], ignore_index=True)
             for col in ("signal_id", "total_trades"):
                 both[col] = both[col].astype("Int64")
@@ -269,13 +282,86 @@ def replay_all(folded: DataFrame, state: DataFrame) -> DataFrame:
     return _run("both", folded, state)
 
 
-def fills_to_trade_log(decisions: DataFrame) -> DataFrame:
-    """Trade-log rows for the fills, with an id derived from account, run, ticker and action."""
+def _account(sig: pd.DataFrame, st: pd.DataFrame) -> tuple[str, dict, list[dict]]:
+    """One account's name, starting state and signals in trading order."""
+    s = st.iloc[0]
+    state = {"cash": s["cash"], "positions": _positions_dict(s["positions"]),
+             "total_trades": s["total_trades"], "position_size_pct": s["position_size_pct"]}
+    rows = sig.sort_values(["run_at", "ticker", "signal_id"], na_position="first").to_dict("records")
+    return s["session_id"], state, rows
+
+
+def _frame(rows: list[dict], schema: str, **whole) -> pd.DataFrame:
+    """Rows with the schema's columns; ``whole`` names those that may hold NULLs, with their types."""
+    return pd.DataFrame(rows, columns=[c.strip().split(" ")[0] for c in _split_schema(schema)]).astype(whole)
+
+
+def _sales(key, sig: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
+    if st.empty:
+        return _frame([], SALE_SCHEMA)
+    session, state, rows = _account(sig, st)
+    _, _, closing = replay(state, rows)
+    return _frame([{"session_id": session, **sale} for sale in closing["sales"]], SALE_SCHEMA)
+
+
+def _job(key, sig: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
+    if st.empty:
+        return _frame([], JOB_SCHEMA)
+    session, state, rows = _account(sig, st)
+    decisions, runs, closing = replay(state, rows)
+    last = runs[-1] if runs else {}
+    positions = [{"ticker": p["ticker"], "qty": round(p["qty"], 8), "avg_cost": round(p["avg_cost"], 8)}
+                 for p in closing["positions"]]
+    end = {**dict.fromkeys(DECISION_COLUMNS), "kind": "state", "session_id": session, "run_at": last.get("run_at"), "cash": round(closing["cash"], 8),
+           "positions": positions, "total_trades": closing["total_trades"], "run_cash": last.get("cash"),
+           "total_value": last.get("total_value"), "open_positions": last.get("open_positions")}
+    whole = {"signal_id": "Int64", "total_trades": "Int64", "open_positions": "Int64", "run_at": "datetime64[ns]"}
+    if not decisions:
+        return _frame([end], JOB_SCHEMA, **whole)
+    # Ids are converted before the two parts meet: with a NULL among them pandas would round them to doubles.
+    made = [{"kind": "decision", "session_id": session, "positions": None, **d} for d in decisions]
+    return pd.concat([_frame(made, JOB_SCHEMA, **whole), _frame([end], JOB_SCHEMA, **whole)], ignore_index=True)
+
+
+def _fold(fn, schema: str, folded: DataFrame, state: DataFrame) -> DataFrame:
+    sig = folded.select("session_id", "signal_id", "run_at", "ticker", "signal", "close", "status")
+    st = state.select("session_id", "cash", "positions", "total_trades", "position_size_pct")
+    return sig.groupBy("session_id").cogroup(st.groupBy("session_id")).applyInPandas(fn, schema)
+
+
+def sale_results(folded: DataFrame, state: DataFrame) -> DataFrame:
+    """Per sale: what was held, the proceeds, and the profit in money and in percent of the cost."""
+    return _fold(_sales, SALE_SCHEMA, folded, state)
+
+
+def job_replay(folded: DataFrame, state: DataFrame) -> DataFrame:
+    """A trading job's decisions, and per account the state to save as of its last run (``kind`` tells them apart).
+
+    An account without signals gives its starting state, with no ``run_at``.
+    """
+    return _fold(_job, JOB_SCHEMA, folded, state)
+
+
+def skipped_signals(decisions: DataFrame) -> DataFrame:
+    """Signals that led to no trade, with the reason and what the run reports for them."""
+    reason = F.col("outcome")
+    action = F.when(reason == HOLD, "HOLD").when(reason != INVALID, "SKIP")
+    return decisions.where(~reason.isin("bought", "sold")).select(
+        "session_id", "run_at", "signal_id", "ticker", action.alias("action"), reason.alias("reason"))
+
+
+def fills_to_trade_log(decisions: DataFrame, by_signal: bool = False) -> DataFrame:
+    """Trade-log rows for the fills, with an id derived from account, run, ticker and action.
+
+    ``by_signal`` derives it from account and signal instead, for runs that may buy a ticker twice.
+    """
     fills = decisions.where(F.col("outcome").isin("bought", "sold"))
     action = F.when(F.col("outcome") == "bought", "BUY").otherwise("SELL")
     with_action = fills.withColumn("action", action)
     trade_id = F.sha2(F.concat_ws("|", "session_id", F.date_format("run_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"),
                                   "ticker", "action"), 256)
+    if by_signal:
+        trade_id = F.sha2(F.concat_ws("|", "session_id", F.col("signal_id").cast("string")), 256)
     return with_action.select(trade_id.alias("trade_id"), "session_id", "ticker", "action", "quantity", "price",
                               "notional", F.col("action").alias("signal"), "pnl", F.col("run_at").alias("timestamp"))
 

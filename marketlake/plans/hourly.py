@@ -17,6 +17,11 @@ def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver(spark, data_dir)
 
 
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars per ticker from all clean bars."""
+    return bars.daily_bars(silver(spark, data_dir))
+
+
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One bronze row per (ticker, bar time): the latest delivery, ties broken deterministically."""
     return bars.dedup_latest(bronze(spark, data_dir))
@@ -555,3 +560,9 @@ SELECT ticker, "timestamp", coalesce(upper(signal_composite), 'HOLD') AS signal,
        (close - open) / open * 100 AS change_pct
 FROM r
 """
+
+DAILY_BARS_SQL = f"""
+SELECT ticker, date_trunc('day', "timestamp") AS date, arg_min(open, "timestamp") AS open, max(high) AS high,
+       min(low) AS low, arg_max(close, "timestamp") AS close, sum(volume) AS volume, count(*) AS bars
+FROM ({CLEAN_BARS_SQL}) GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Streaming jobs run to the end of their input: ledger, log alerts and vendor cleaning.
+"""Streaming jobs run to the end of their input: log alerts, vendor cleaning and the hourly lane.
 
 Each run gets its own checkpoint and sink folder under the shared root; a
 rerun with the same folders resumes from the checkpoint.
@@ -13,21 +13,10 @@ from marketlake.plans.tables import silver_backfill_job
 from marketlake.session import prepare, run_folder
 from marketlake.sources import tables
 from marketlake.sources.store import read_snapshot
-from marketlake.streaming import alerts, hourly, stateful, vendor
+from marketlake.streaming import alerts, hourly, vendor
 from marketlake.streaming.sources import raw_table_stream
 
 
-def stream_ledger(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Streaming ledger over the signal feed; returns every decision written to the sink."""
-    prepare(spark)
-    folder = folder or run_folder(spark, "stream_ledger")
-    signals = raw_table_stream(spark, data_dir, "trade_signals", schemas.TRADE_SIGNAL)
-    decisions = stateful.ledger_stream(signals, tables.load(spark, data_dir, "accounts"),
-                                       tables.load(spark, data_dir, "portfolios"))
-    stateful.run_ledger_stream(spark, decisions, f"{folder}/decisions", f"{folder}/checkpoint")
-    return spark.read.parquet(f"{folder}/decisions")
-
-
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Streaming log alerts; the final result adds the windows still open at the end of input."""
     prepare(spark)

@@ -48,6 +48,16 @@ def trade_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.trade_ledger(*_fold_inputs(spark, data_dir))
 
 
+def sale_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proceeds and profit of every sale in the replayed feed."""
+    return ledger.sale_results(*_fold_inputs(spark, data_dir))
+
+
+def skipped_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replayed signal that led to no trade, with the reason."""
+    return ledger.skipped_signals(ledger.trade_ledger(*_fold_inputs(spark, data_dir)))
+
+
 def ledger_closing_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's cash, holdings and trade count after its feed."""
     return ledger.closing_state(*_fold_inputs(spark, data_dir)).select(

@@ -37,6 +37,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def finished_runs(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers of the ``run=<n>`` folders below ``folder`` whose write has ended, in order."""
+    if not exists(spark, folder):
+        return []
+    fs, hpath = _fs(spark, folder)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    numbers = sorted(int(name[4:]) for name in names if name.startswith("run="))
+    return [n for n in numbers if exists(spark, f"{folder}/run={n}/_SUCCESS")]
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a staging folder this module created in the same run."""
     fs, hpath = _fs(spark, path)
@@ -84,35 +94,89 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, tickers=Non
     return df.select(*schema.fieldNames())
 
 
+def _replace_partitions(rows: DataFrame, path: str, schema: T.StructType, parts: list[str], order: str | None = None) -> None:
+    """Put ``rows`` in place of all that their partitions hold, by way of a staging folder beside the table.
+
+    ``rows`` may be read from the table itself. If the last write fails, the finished staging folder stays and
+    ``recover`` puts it in place before the table is next changed.
+    """
+    spark, staging = rows.sparkSession, _staging(path)
+    (_sorted(by_partition(rows, parts), parts, order).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*parts).parquet(staging))
+    _put_in_place(spark, staging, path, schema, parts, order)
+    remove_own(spark, staging)
+
+
+def _put_in_place(spark: SparkSession, staging: str, path: str, schema: T.StructType, parts: list[str], order: str | None = None) -> None:
+    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
+    (_sorted(by_partition(staged, parts), parts, order).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path))
+
+
+def _sorted(rows: DataFrame, parts: list[str], order: str | None) -> DataFrame:
+    return rows.sortWithinPartitions(*parts, order) if order else rows
+
+
+def recover(spark: SparkSession, path: str, schema: T.StructType, partition_by: list[str] | None = None) -> int:
+    """Finish changes whose last write failed, from the staging folders they left; returns how many.
+
+    A staging folder of an earlier run is marked as done, not deleted.
+    """
+    fs, hpath = _fs(spark, path)
+    done = 0
+    for status in fs.globStatus(hpath.suffix("_staging_*")) or []:
+        staging = status.getPath().toString()
+        if exists(spark, f"{staging}/_SUCCESS") and not exists(spark, f"{staging}/_applied"):
+            _put_in_place(spark, staging, path, schema, partition_by or PARTITION_COLUMNS)
+            fs.create(_fs(spark, f"{staging}/_applied")[1]).close()
+            done += 1
+    return done
+
+
+def _day():
+    return F.make_date(*(F.col(c).cast("int") for c in ("year", "month", "day")))
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, schema: T.StructType,
-           keys: tuple[str, ...] = ("ticker", "timestamp"), partition_by: list[str] | None = None) -> None:
+           keys: tuple[str, ...] = ("ticker", "timestamp"), partition_by: list[str] | None = None,
+           removed: DataFrame | None = None) -> None:
     """Merge ``batch`` into the table on ``keys``: matched rows replaced whole, new rows added.
 
-    Only partitions the batch touches are read and rewritten (dynamic
-    partition overwrite); all others stay as they are. A missing table is
-    created from the batch. The batch must hold each key once. When the last
-    write fails, the staging folder beside the table keeps every merged row.
+    ``removed`` holds keys and partition columns of rows to delete. Only partitions that these touch are read
+    and rewritten (dynamic partition overwrite); all others stay as they are. A missing table is created from
+    the batch. The batch must hold each key once. A change that an earlier run left unfinished is finished first.
     """
     parts = partition_by or PARTITION_COLUMNS
     batch = batch.select(*schema.fieldNames())
     if not exists(spark, path):
         write_partitioned(batch, path, parts)
         return
-    touched = batch.select(*parts).distinct()
+    recover(spark, path, schema, parts)
+    named = list(dict.fromkeys([*keys, *parts]))
+    replaced = batch.select(*named)
+    if removed is not None:
+        replaced = replaced.unionByName(removed.select(*named))
+    touched = replaced.select(*parts).distinct()
     old = read_table(spark, path, schema)
     if {"year", "month", "day"} <= set(parts):
-        day = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.col("day").cast("int"))
-        first, last = touched.agg(F.min(day), F.max(day)).first()
+        first, last = touched.agg(F.min(_day()), F.max(_day())).first()
         if first is not None:
-            old = old.where(day.between(F.lit(first), F.lit(last)))
+            old = old.where(_day().between(F.lit(first), F.lit(last)))
     old = old.join(touched, parts, "left_semi")
-    merged = old.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-    staging = _staging(path)
-    by_partition(merged, parts).write.mode("overwrite").partitionBy(*parts).parquet(staging)
-    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-    (by_partition(staged, parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
-    remove_own(spark, staging)
+    merged = old.join(replaced.select(*keys), list(keys), "left_anti").unionByName(batch)
+    emptied = []
+    if removed is not None:
+        emptied = old.select(*parts).distinct().join(merged.select(*parts).distinct(), parts, "left_anti").collect()
+    _replace_partitions(merged, path, schema, parts)
+    _empty_partitions(spark, emptied, path, schema, parts)
+
+
+def _empty_partitions(spark: SparkSession, emptied: list[T.Row], path: str, schema: T.StructType, parts: list[str]) -> None:
+    """Overwrite the partitions that lost their last row; a dynamic overwrite leaves those without rows as they are."""
+    rest = T.StructType([f for f in schema if f.name not in parts])
+    for row in emptied:
+        folder = "/".join(f"{c}={row[c]}" for c in parts)
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{path}/{folder}")
 
 
 def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
@@ -120,24 +184,22 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, tickers=None,
             only: DataFrame | None = None) -> DataFrame:
     """Rewrite partitions (all, the listed tickers', or those in ``only``) as one file each, rows in ``order``.
 
-    ``only`` holds partition-column values (such as the partitions an upsert
-    touched). Returns per rewritten partition the row count and the number of
-    files read back.
+    ``only`` holds partition-column values (such as the partitions an upsert touched); day folders outside
+    their range are not scanned. Returns per rewritten partition the row count and the number of files read back.
     """
     parts = partition_by or PARTITION_COLUMNS
+    recover(spark, path, schema, parts)
     src = read_table(spark, path, schema, tickers)
     if only is not None:
-        src = src.join(only.select(*parts).distinct(), parts, "left_semi")
-    staging = _staging(path)
-    (by_partition(src, parts).sortWithinPartitions(*parts, order)
-     .write.mode("overwrite").partitionBy(*parts).parquet(staging))
-    staged = spark.read.schema(schema).parquet(staging).select(*schema.fieldNames())
-    (by_partition(staged, parts).sortWithinPartitions(*parts, order)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*parts).parquet(path))
-    remove_own(spark, staging)
+        only = only.select(*parts).distinct()
+        if {"year", "month", "day"} <= set(parts):
+            first, last = only.agg(F.min(_day()), F.max(_day())).first()
+            if first is not None:
+                src = src.where(_day().between(F.lit(first), F.lit(last)))
+        src = src.join(only, parts, "left_semi")
+    _replace_partitions(src, path, schema, parts, order)
     files = partition_files(spark, path, schema, tickers)
-    return files if only is None else files.join(only.select(*parts).distinct(), parts, "left_semi")
+    return files if only is None else files.join(only, parts, "left_semi")
 
 
 def partition_files(spark: SparkSession, path: str, schema: T.StructType, tickers=None,

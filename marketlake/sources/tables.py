@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from marketlake import schemas
 from marketlake.functions import ticker_list
+from marketlake.sources.store import exists
 
 RAW_SCHEMAS = {
     "bronze_bars": schemas.BRONZE,
@@ -59,6 +60,30 @@ def read_bronze(spark: SparkSession, path: str, tickers: str | list[str] | None
     return df.select(*schemas.BRONZE.fieldNames())
 
 
+def read_bronze_folders(spark: SparkSession, root: str, tickers: str | list[str] | None = None, since=None) -> DataFrame:
+    """Raw bronze bars stored as ``ticker=<T>/year=<Y>/month=<M>/day=<D>`` folders, by the UTC day of the bar.
+
+    Only folders of the listed tickers (empty: all) and of days from ``since`` on are read. Listed tickers are
+    looked up as folders, so other tickers' folders are not even listed; one without a folder adds nothing.
+    The declared types hold for folder names too, which keeps a ticker such as ``007`` or ``2025-01-01`` text.
+    Files must have the bronze columns: those of the first wanted file are checked before any other is read.
+    """
+    root = root.rstrip("/")
+    parts = [T.StructField(c, T.IntegerType()) for c in ("year", "month", "day")]
+    names = ticker_list(tickers)
+    folders = [f for f in (f"{root}/ticker={name}" for name in names) if exists(spark, f)] if names else [root]
+    if not folders:
+        return spark.createDataFrame([], schemas.BRONZE)
+    rows = spark.read.schema(T.StructType([*schemas.BRONZE, *parts])).option("basePath", root).parquet(*folders)
+    if since is not None:
+        rows = rows.where((F.make_date("year", "month", "day") >= F.to_date(since)) & (F.col("timestamp") >= since))
+    first = rows.select(F.col("_metadata.file_path").alias("path")).first()
+    if first is not None:
+        stored = T.StructType([f for f in schemas.BRONZE if f.name != "ticker"])
+        check_schema(spark.read.option("recursiveFileLookup", "true").parquet(first["path"]).schema, stored)
+    return rows.select(*schemas.BRONZE.fieldNames())
+
+
 # Vendor column names as delivered, and the names the daily lane uses.
 VENDOR_RENAMES = {"1. open": "open", "2. high": "high", "3. low": "low", "4. close": "close", "5. volume": "volume"}
 

@@ -2,15 +2,19 @@
 silver, and gold is refreshed for the tickers it touched.
 
 Row windows cannot run on a streaming DataFrame, so the work happens in
-``foreachBatch`` over static reads of the stored tables. Every write is an
-upsert or a whole-file replacement keyed by the batch content, so replaying
-a micro-batch (at-least-once delivery) leaves the same tables.
+``foreachBatch`` over static reads of the stored tables. Deliveries are stored
+first, by day of the bar, and each micro-batch looks at all of the lookback
+again. So a batch that fails the checks loses nothing: its bars wait for the
+correction, and an older delivery never replaces a newer one. Every write is
+keyed by the batch, so replaying a micro-batch (at-least-once delivery)
+leaves the same tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlake import AS_OF, schemas
 from marketlake.functions import as_of_literal
@@ -19,11 +23,21 @@ from marketlake.sources import store
 from marketlake.streaming.sources import run_to_end
 
 
+def delivered(spark: SparkSession, folder: str, as_of: str = AS_OF, hours: int = 48) -> DataFrame:
+    """All deliveries stored so far of the bars of the last ``hours``; folders of earlier days are skipped."""
+    stored = spark.read.schema(T.StructType([*schemas.BRONZE, T.StructField("bar_day", T.DateType())])).parquet(f"{folder}/deliveries")
+    first_day = F.to_date(as_of_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(hours)))
+    recent = bars.filter_lookback(stored.where(F.col("bar_day") >= first_day), as_of, hours=hours)
+    return recent.select(*schemas.BRONZE.fieldNames())
+
+
 def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder: str, as_of: str = AS_OF,
                   lookback_hours: int = 48, gold_days: int = 90, fresh_hours: int = 48) -> None:
     """One micro-batch: lookback, dedup, quality gate, silver upsert, gold refresh, snapshot."""
     silver_path, gold_path = f"{folder}/silver", f"{folder}/gold"
-    recent = bars.filter_lookback(batch, as_of, hours=lookback_hours)
+    batch.withColumn("bar_day", F.to_date("timestamp")).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy("bar_day").parquet(f"{folder}/deliveries/batch={batch_id}")
+    recent = delivered(spark, folder, as_of, lookback_hours)
     deduped = bars.dedup_latest(recent).persist()
     try:
         report = quality.dq_report(deduped)
@@ -38,9 +52,8 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
         store.upsert(spark, batch_silver, silver_path, schemas.SILVER)
     finally:
         deduped.unpersist()
-    touched = sorted(r["ticker"] for r in batch_silver.select("ticker").distinct().collect())
     since = as_of_literal(as_of) - F.make_dt_interval(F.lit(gold_days))
-    loaded = store.read_table(spark, silver_path, schemas.SILVER, touched, since)
+    loaded = store.read_table(spark, silver_path, schemas.SILVER, since=since).join(batch_silver.select("ticker").distinct(), "ticker", "left_semi")
     fresh = bars.filter_lookback(indicators.gold_features(loaded, as_of), as_of, hours=fresh_hours)
     fresh_path = f"{folder}/fresh/batch={batch_id}"
     fresh.write.mode("overwrite").parquet(fresh_path)

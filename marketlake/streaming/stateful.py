@@ -1,4 +1,4 @@
-"""Keyed-state streams: the regime watchdog per ticker and the paper-trading ledger per account.
+"""Keyed-state stream: the regime watchdog per ticker.
 
 Rows of one key reach the state function unordered and possibly over several
 micro-batches, so each call sorts its rows and skips anything at or before
@@ -7,15 +7,12 @@ the last applied time kept in the state.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from marketlake.operators import ledger
 from marketlake.streaming.sources import run_to_end
 
 FLIP_SCHEMA = "ticker string, date timestamp, price double, sma_7 double, from_regime string, to_regime string"
@@ -51,65 +48,3 @@ def run_regime_stream(spark: SparkSession, trend_stream: DataFrame, sink: str, c
              .option("checkpointLocation", checkpoint).option("path", sink)
              .trigger(availableNow=True).start())
     run_to_end(query)
-
-
-LEDGER_STATE = "cash double, positions string, total_trades bigint, last_run timestamp, last_ids string"
-
-
-def _ledger_step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches), ignore_index=True).drop_duplicates("signal_id")
-    first = rows.iloc[0]
-    if state.exists:
-        cash, pos_json, trades, last_run, last_ids = state.get
-        positions = {t: tuple(v) for t, v in json.loads(pos_json).items()}
-        seen = set(json.loads(last_ids))
-        last_run = pd.Timestamp(last_run) if last_run is not None else None
-    else:
-        cash, trades = float(first["start_cash"]), int(first["start_trades"])
-        positions = ledger._positions_dict(first["start_positions"])
-        seen, last_run = set(), None
-    if last_run is not None:
-        late = rows["run_at"] < last_run
-        repeat = (rows["run_at"] == last_run) & rows["signal_id"].isin(seen)
-        rows = rows[~(late | repeat)]
-    rows = rows.sort_values(["run_at", "ticker", "signal_id"], na_position="first")
-    st = {"cash": cash, "positions": positions, "total_trades": trades,
-          "position_size_pct": float(first["position_size_pct"])}
-    decisions, _, closing = ledger.replay(st, rows.to_dict("records"))
-    if len(rows):
-        newest = rows["run_at"].max()
-        ids = rows.loc[rows["run_at"] == newest, "signal_id"].tolist()
-        if last_run is not None and newest == last_run:
-            ids = list(seen) + ids
-        positions_out = {p["ticker"]: [p["qty"], p["avg_cost"]] for p in closing["positions"]}
-        state.update((closing["cash"], json.dumps(positions_out), int(closing["total_trades"]),
-                      pd.Timestamp(newest).to_pydatetime(), json.dumps([int(i) for i in ids])))
-    out = pd.DataFrame(decisions, columns=["signal_id", "run_at", "ticker", "signal", "outcome", "quantity",
-                                           "price", "notional", "pnl", "cash_after"])
-    out.insert(0, "session_id", key[0])
-    yield out
-
-
-def ledger_stream(signal_stream: DataFrame, accounts: DataFrame, portfolios: DataFrame) -> DataFrame:
-    """Trade each account's signals as runs arrive; cash and holdings live in the state store.
-
-    Accounts and saved portfolios are static tables joined to the stream;
-    they seed an account's state the first time it is seen.
-    """
-    # Repeats are dropped by the state function (it keeps the last run's ids),
-    # so no unbounded streaming deduplication state is needed.
-    classified = ledger.classify_signals(signal_stream, dedup=False)
-    passing = ledger.passing(classified, ledger.filter_tickers(accounts))
-    start = ledger.starting_state(accounts, portfolios).select(
-        "session_id", F.col("cash").alias("start_cash"), F.col("positions").alias("start_positions"),
-        F.col("total_trades").alias("start_trades"), "position_size_pct")
-    joined = passing.join(start, "session_id")
-    return joined.groupBy("session_id").applyInPandasWithState(
-        _ledger_step, ledger.DECISION_SCHEMA, LEDGER_STATE, "append", GroupStateTimeout.NoTimeout)
-
-
-def run_ledger_stream(spark: SparkSession, decisions: DataFrame, sink: str, checkpoint: str) -> None:
-    query = (decisions.writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", checkpoint).option("path", sink)
-             .trigger(availableNow=True).start())
-    run_to_end(query)

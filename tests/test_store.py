@@ -6,11 +6,12 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import bars
-from marketlake.sources import store
+from marketlake.sources import store, tables
 
 
 def silver_rows(spark, specs):
@@ -63,3 +64,54 @@ def test_snapshot_missing_reads_empty(spark):
     folder = os.path.join(tempfile.mkdtemp(prefix="run-"), "snapshot")
     empty = store.read_snapshot(spark, folder)
     assert empty.count() == 0 and empty.columns == schemas.SNAPSHOT_COLUMNS
+
+
+def test_a_change_whose_last_write_failed_is_finished_by_the_next(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    store.write_partitioned(silver_rows(spark, [("AAA", 1, 1, 10.0), ("AAA", 1, 2, 10.1), ("BBB", 1, 1, 20.0)]), path)
+
+    def broken(*args, **kwargs):
+        raise OSError("disk gone")
+
+    monkeypatch.setattr(store, "_put_in_place", broken)
+    with pytest.raises(OSError):
+        store.upsert(spark, silver_rows(spark, [("AAA", 1, 2, 10.5), ("AAA", 1, 3, 10.6)]), path, schemas.SILVER)
+    monkeypatch.undo()
+    store.upsert(spark, silver_rows(spark, [("BBB", 1, 1, 21.0)]), path, schemas.SILVER)
+    got = {(r.ticker, r.timestamp.hour): r.close for r in store.read_table(spark, path, schemas.SILVER).collect()}
+    assert got == {("AAA", 1): 10.0, ("AAA", 2): 10.5, ("AAA", 3): 10.6, ("BBB", 1): 21.0}
+    assert store.recover(spark, path, schemas.SILVER) == 0
+
+
+def test_upsert_removes_rows_and_empties_partitions(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    base = silver_rows(spark, [("AAA", 1, 1, 10.0), ("AAA", 2, 1, 10.5), ("AAA", 2, 2, 10.6)])
+    store.write_partitioned(base, path)
+    gone = base.where("close in (10.0, 10.5)")
+    store.upsert(spark, silver_rows(spark, [("CCC", 1, 1, 1.0)]), path, schemas.SILVER, removed=gone)
+    assert {r.close for r in store.read_table(spark, path, schemas.SILVER).collect()} == {10.6, 1.0}
+
+
+def test_bronze_folders_are_pruned_by_ticker_and_day(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
+    # Made-up bars for the test; two tickers look like a number and a date.
+    bars_in = [(dt.datetime(2025, 12, d, h), 1.0, 2.0, 0.5, 1.5, None, t, "x") for t in ("007", "2025-01-01", "AAA") for d in (28, 30) for h in (0, 23)]
+    df = spark.createDataFrame(bars_in, schemas.BRONZE)
+    store.write_partitioned(df.withColumns({"year": F.year("timestamp"), "month": F.month("timestamp"), "day": F.dayofmonth("timestamp")}), root)
+    # Unreadable files in folders that must be skipped.
+    for folder in ("ticker=AAA/year=2025/month=12/day=30", "ticker=007/year=2025/month=12/day=28"):
+        with open(os.path.join(root, folder, "broken.parquet"), "w") as file:
+            file.write("not parquet")
+    since = F.to_timestamp(F.lit("2025-12-30 00:00:00"))
+    got = tables.read_bronze_folders(spark, root, " 007, 2025-01-01, none", since)
+    assert got.schema.fieldNames() == schemas.BRONZE.fieldNames()
+    assert sorted((r.ticker, r.timestamp.hour) for r in got.collect()) == [("007", 0), ("007", 23), ("2025-01-01", 0), ("2025-01-01", 23)]
+    assert tables.read_bronze_folders(spark, root, "none").count() == 0
+
+
+def test_bronze_folders_with_other_columns_are_refused(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
+    spark.range(3).selectExpr("timestamp'2025-12-30' as timestamp", "id as open", "'A' as ticker", "2025 as year", "12 as month", "30 as day") \
+        .write.partitionBy(*store.PARTITION_COLUMNS).parquet(root)
+    with pytest.raises(tables.SchemaMismatch):
+        tables.read_bronze_folders(spark, root)

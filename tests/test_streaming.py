@@ -8,7 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from marketlake import schemas
-from marketlake.operators import daily, ledger, logs
+from marketlake.operators import daily, logs
 from marketlake.streaming import alerts, stateful, vendor
 from marketlake.streaming.sources import table_stream
 
@@ -27,29 +27,6 @@ def rows_of(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_ledger_stream_equals_batch_after_restart(spark, sf001):
-    root = tempfile.mkdtemp(prefix="run-")
-    src, sink, ckpt = (os.path.join(root, x) for x in ("src", "sink", "ckpt"))
-    signals = spark.read.parquet(f"{sf001}/trade_signals.parquet")
-    accounts = spark.read.parquet(f"{sf001}/accounts.parquet")
-    portfolios = spark.read.parquet(f"{sf001}/portfolios.parquet")
-    cuts = [r[0] for r in signals.select(F.percentile_approx("run_at", [0.33, 0.66])).collect()][0]
-    first = signals.where(F.col("run_at") < cuts[0])
-    second = signals.where((F.col("run_at") >= cuts[0]) & (F.col("run_at") < cuts[1]))
-    third = signals.where(F.col("run_at") >= cuts[1])
-    repeats = first.limit(40)  # at-least-once delivery: old signals arrive again later
-    write_parts([first, second], src)
-    stateful.run_ledger_stream(spark, stateful.ledger_stream(stream_of(spark, src, schemas.TRADE_SIGNAL),
-                                                             accounts, portfolios), sink, ckpt)
-    write_parts([repeats, third], src, start=2)
-    stateful.run_ledger_stream(spark, stateful.ledger_stream(stream_of(spark, src, schemas.TRADE_SIGNAL),
-                                                             accounts, portfolios), sink, ckpt)
-    cols = ["session_id", "signal_id", "outcome", "quantity", "price", "notional", "pnl", "cash_after"]
-    batch = ledger.trade_ledger(ledger.foldable_signals(signals, accounts),
-                                ledger.starting_state(accounts, portfolios))
-    assert rows_of(spark.read.parquet(sink), cols) == rows_of(batch, cols)
-
-
 def test_alert_stream_equals_batch_with_late_rows_and_restart(spark, sf001):
     root = tempfile.mkdtemp(prefix="run-")
     src, sink, ckpt = (os.path.join(root, x) for x in ("src", "sink", "ckpt"))
@@ -146,6 +123,35 @@ def test_hourly_stream_upserts_silver_and_refreshes_gold(spark):
     assert gold.count() == 30 and expected.count() == 30
 
 
+def test_hourly_stream_holds_a_bad_bar_until_it_is_corrected(spark):
+    import datetime as dt
+
+    from marketlake.sources import store
+    from marketlake.streaming import hourly
+
+    root = tempfile.mkdtemp(prefix="run-")
+    src, out, ckpt = (os.path.join(root, x) for x in ("src", "out", "ckpt"))
+    t0 = dt.datetime(2025, 12, 31, 6, 0)
+
+    # Made-up deliveries for the test: a batch with a bad bar, its correction, then an older copy of a good bar.
+    def batch(*bars):
+        return spark.createDataFrame([(t0 + dt.timedelta(hours=h), 10.0, high, 9.0, close, 5.0, "AAA", f"2025-12-31T{stamp}:00:00Z")
+                                      for h, high, close, stamp in bars], schemas.BRONZE)
+
+    def silver():
+        return {(r.timestamp - t0).seconds // 3600: r.close for r in store.read_table(spark, f"{out}/silver", schemas.SILVER).collect()}
+
+    write_parts([batch((0, 12.0, 10.0, "10"), (1, 12.0, 10.1, "10"), (2, 1.0, 10.2, "10"))], src)
+    hourly.run_hourly_stream(spark, stream_of(spark, src, schemas.BRONZE), out, ckpt)
+    assert not store.exists(spark, f"{out}/silver")
+    write_parts([batch((2, 12.0, 10.3, "11"))], src, start=1)
+    hourly.run_hourly_stream(spark, stream_of(spark, src, schemas.BRONZE), out, ckpt)
+    assert silver() == {0: 10.0, 1: 10.1, 2: 10.3}
+    write_parts([batch((1, 12.0, 99.0, "08"), (3, 12.0, 10.4, "12"))], src, start=2)
+    hourly.run_hourly_stream(spark, stream_of(spark, src, schemas.BRONZE), out, ckpt)
+    assert silver() == {0: 10.0, 1: 10.1, 2: 10.3, 3: 10.4}
+
+
 def test_hourly_stream_snapshot_equals_batch_lane_when_gate_passes(spark, sf001):
     from marketlake.plans import streams, tables
     cols = ["ticker", "timestamp", "close", "rsi_14", "macd_line", "macd_signal", "bb_pct_b", "signal_composite"]
