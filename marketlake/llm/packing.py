@@ -1,8 +1,13 @@
-"""Packing documents into training sequences: best fit in tasks that each hold the same mix of lengths."""
+"""Packing documents into training sequences in rounds.
+
+Each task packs its pieces by best fit. Sequences that are nearly full are done; the others go on as items of their own,
+and fewer tasks put them together in the next round, until one task has held all that are left or nothing fits any more.
+"""
 
 from __future__ import annotations
 
 import base64
+import json
 import os
 from array import array
 from collections.abc import Iterator
@@ -21,11 +26,13 @@ from marketlake.llm.common import saved, texts
 
 #: The split of text into words that the vocabulary was made with.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RANKS = "byte_bpe_50k.tiktoken"
+RANKS, ADDED = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 PLACED = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
 #: Pieces that a task packs together, about. Tasks differ in their mix of lengths by about the root of it.
 PACKED_AT_ONCE = 50_000
+#: Share of a sequence from which it is done.
+NEARLY_FULL = 0.99
 
 
 class Encoder:
@@ -35,11 +42,17 @@ class Encoder:
         with open(os.path.join(folder, RANKS), "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         encoding = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        with open(os.path.join(folder, ADDED), encoding="utf-8") as file:
+            self.added = {token["content"]: array("I", [token["id"]]).tobytes() for token in json.load(file)["added_tokens"]}
+        self.whole = regex.compile("(" + "|".join(map(regex.escape, self.added)) + ")")
         self.known: dict[str, bytes] = {}
         self.remembered, self.split, self.encode_word = remembered, regex.compile(WORDS).findall, encoding.encode_ordinary
 
     def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
+        """Ids as little-endian unsigned 32-bit numbers. The vocabulary's added tokens are found in the text first."""
+        return b"".join(self.added.get(part) or self._encode(part) for part in self.whole.split(text))
+
+    def _encode(self, text: str) -> bytes:
         known, out = self.known, []
         for word in self.split(text):
             ids = known.get(word)
@@ -121,12 +134,52 @@ def _packed(room: int):
     return run
 
 
+def _merged(room: int):
+    """Packs the sequences of a task as items: each with the one it moves to and where it starts there."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if not held:
+            return
+        items = pa.Table.from_batches(held).sort_by([("length", "ascending"), ("sequence_id", "ascending")])
+        names, lengths = items["sequence_id"].to_numpy(), items["length"].to_numpy()
+        for at in best_fit(lengths.tolist(), room):
+            own = lengths[at]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(names[at]), pa.array(np.full(len(at), names[at[0]])), pa.array(np.cumsum(own) - own), pa.array(own)], ["sequence_id", "target", "shift", "length"])
+
+    return run
+
+
+def _moves(fills: DataFrame, room: int) -> DataFrame | None:
+    """Where the sequences that are not nearly full end up: ``sequence_id, target, shift``."""
+    moves, left = None, saved(fills.where(F.col("length") < NEARLY_FULL * room), "underfull")
+    count = left.count()
+    while count > 1:
+        tasks = 1 + count // PACKED_AT_ONCE
+        merged = saved(left.repartition(tasks).mapInArrow(_merged(room), "sequence_id long, target long, shift long, length long"), "merged")
+        step = merged.select(F.col("sequence_id").alias("target"), F.col("target").alias("next"), F.col("shift").alias("further"))
+        moves = merged.drop("length") if moves is None else saved(moves.join(step, "target", "left").select(
+            "sequence_id", F.coalesce("next", "target").alias("target"), (F.col("shift") + F.coalesce("further", F.lit(0))).alias("shift")), "moves")
+        left = saved(merged.groupBy(F.col("target").alias("sequence_id")).agg(F.sum("length").alias("length")).where(F.col("length") < NEARLY_FULL * room), "underfull")
+        before, count = count, left.count()
+        if tasks == 1 or count > 0.99 * before:
+            break
+    return moves
+
+
 def pack(pieces: DataFrame, room: int = 1024) -> DataFrame:
     """Place pieces (``doc_id, piece, start, length, ids_crc32``) into as few sequences of ``room`` tokens as it can.
 
-    Pieces are dealt evenly over tasks, whatever source they come from, and each task packs its own by best fit. So
-    lengths that fill a sequence together meet, and no task holds more than a bounded number of pieces. Returns the
-    pieces with ``sequence_id`` and ``offset``.
+    Pieces are dealt evenly over tasks, whatever source they come from, so lengths that fill a sequence together meet,
+    and no task holds more than a bounded number of pieces or sequences. Returns the pieces with ``sequence_id`` and
+    ``offset``. Repeated rows are placed each; ties in length go by id, piece and checksum. No pieces give no rows.
     """
     pieces = saved(pieces.select("doc_id", "piece", "start", "length", "ids_crc32"), "pieces")
-    return pieces.repartition(1 + pieces.count() // PACKED_AT_ONCE).mapInArrow(_packed(room), PLACED)
+    placed = saved(pieces.repartition(1 + pieces.count() // PACKED_AT_ONCE).mapInArrow(_packed(room), PLACED), "placed")
+    moves = _moves(placed.groupBy("sequence_id").agg(F.sum("length").alias("length")), room)
+    if moves is None:
+        return placed
+    moved = placed.join(moves, "sequence_id", "left").withColumns({
+        "sequence_id": F.coalesce("target", "sequence_id"), "offset": F.col("offset") + F.coalesce("shift", F.lit(0))})
+    return moved.select(*placed.columns)

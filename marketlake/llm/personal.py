@@ -131,14 +131,16 @@ def masked(documents: DataFrame) -> DataFrame:
 
     Of overlapping spans the first stands for all they cover.
     """
-    spans = personal_spans(documents).select("text_key", F.array_sort(F.concat("base", "learnt")).alias("private_spans")).where(F.size("private_spans") > 0).dropDuplicates(["text_key"])
+    spans = personal_spans(documents).select("text_key", F.array_sort(F.concat("base", "learnt")).alias("spans")).where(F.size("spans") > 0).dropDuplicates(["text_key"])
     names = F.array(*(F.lit(f"[{kind.upper()}]") for kind in [*KINDS, "id"]))
-    text = F.col("text")
+    text = F.col("row.text")
 
     def step(state, s):
         more = F.concat(state["out"], text.substr(state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0))), F.when(s["start"] >= state["at"], F.get(names, s["rank"])).otherwise(""))
         return F.struct(more.alias("out"), F.greatest(state["at"], s["end"]).alias("at"))
 
-    clean = F.aggregate("private_spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
-    keyed = documents.withColumn("text_key", F.xxhash64(F.coalesce("text", F.lit(""))))
-    return keyed.join(spans, "text_key", "left").withColumn("text", F.when(F.col("private_spans").isNotNull(), clean).otherwise(text)).select(*documents.columns)
+    clean = F.aggregate("spans", F.struct(F.lit("").alias("out"), F.lit(0).alias("at")), step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
+    # The documents' own columns stay inside one column, so none can clash with those joined to it.
+    keyed = documents.select(F.struct("*").alias("row")).withColumn("text_key", F.xxhash64(F.coalesce(text, F.lit(""))))
+    cleaned = F.when(F.col("spans").isNotNull(), clean).otherwise(text)
+    return keyed.join(spans, "text_key", "left").select(*(cleaned.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import tokenizers
 from pyspark.sql import functions as F
 
 from marketlake.llm import chat, language_model, leaks, nearest, packing, personal, quality, repeats, similar, toxicity
@@ -97,6 +99,8 @@ def test_masking_keeps_columns_and_other_text(spark):
     # Made up for the test.
     docs = spark.createDataFrame([(1, "to x@y.example now", "k"), (2, "clean", "k"), (3, None, "k")], "doc_id long, text string, text_key string")
     assert {r["doc_id"]: r["text"] for r in personal.masked(docs).collect()} == {1: "to [EMAIL] now", 2: "clean", 3: None}
+    clashing = docs.withColumns({"spans": F.lit("kept"), "text_key": F.lit("mine"), "row": F.lit(7)})
+    assert {(r["spans"], r["text_key"], r["row"]) for r in personal.masked(clashing).collect()} == {("kept", "mine", 7)}
 
 
 def test_vectors_match_brute_force(spark):
@@ -132,6 +136,34 @@ def test_packing_loses_nothing_and_leaves_no_gaps(spark):
     assert all(sum(n for _, n in b) <= 1024 for b in bins.values())
 
 
+def test_token_ids_are_the_librarys(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    library, rng = tokenizers.Tokenizer.from_file(os.path.join(folder, packing.ADDED)), random.Random(4)
+    said = ["", "a <|endoftext|> b", "<|endoftext|><|endoftext|>  x", " \n <|endoftext", words(rng, 2000)]
+    said += ["".join(rng.choices("abc  \n.'sé漢1😀", k=60)) for _ in range(200)]
+    ids = defaultdict(list)
+    rows = packing.token_pieces(spark.createDataFrame(list(enumerate(said)), "doc_id long, text string"), folder, most=100).collect()
+    for r in sorted(rows, key=lambda r: (r["doc_id"], r["piece"])):
+        assert r["start"] == len(ids[r["doc_id"]]) and r["length"] == len(r["ids"]) // 4 <= 100
+        ids[r["doc_id"]] += np.frombuffer(r["ids"], dtype="<u4").tolist()
+    assert ids == {i: library.encode(text, add_special_tokens=False).ids + [2] for i, text in enumerate(said)}
+
+
+def test_packing_rounds_join_what_several_tasks_left_open(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PACKED_AT_ONCE", 300)
+    rng = random.Random(9)
+    sizes = [rng.choice([600, 700, 424, 324, 90, 1024]) for _ in range(3000)]
+    pieces = spark.createDataFrame([(i, 0, 0, n, i) for i, n in enumerate(sizes)], "doc_id long, piece int, start long, length long, ids_crc32 long")
+    sequences = defaultdict(list)
+    for r in packing.pack(pieces).collect():
+        sequences[r["sequence_id"]].append((r["offset"], r["length"], r["doc_id"]))
+    assert sorted(i for s in sequences.values() for _, _, i in s) == list(range(3000))
+    for s in sequences.values():
+        s.sort()
+        assert [offset for offset, _, _ in s] == [sum(n for _, n, _ in s[:k]) for k in range(len(s))] and s[-1][0] + s[-1][1] <= 1024
+    assert len(sequences) <= 1.01 * len(packing.best_fit(sizes, 1024))
+
+
 def test_packing_joins_lengths_from_different_splits(spark):
     pieces = [(i, 0, 0, 600 if i < 6000 else 400, i) for i in range(12000)]
     placed = packing.pack(spark.createDataFrame(pieces, "doc_id long, piece int, start long, length long, ids_crc32 long").coalesce(2))
