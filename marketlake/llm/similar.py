@@ -249,10 +249,12 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     or blank one has none, links with nothing and is its own component. Repeated rows are returned each.
     """
     docs, scratch, spark = texts(documents), Scratch(), documents.sparkSession
-    rows = saved(docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_key long, probes array<long>, zeros long"), "shingled")
-    named = rows.where("set_key is not null")
+    shingled = scratch(docs.mapInPandas(_summaries, "doc_id long, n_shingles long, set_key long, probes array<long>, zeros long"), "shingled")
+    rows = saved(shingled.select("doc_id", "n_shingles", "set_key"), "documents")
+    named = shingled.where("set_key is not null")
     firsts = scratch(named.groupBy("set_key").agg(F.min("doc_id").alias("first_id")), "sets")
     candidates = scratch(_with_partners(named.select("set_key", "probes", "zeros").dropDuplicates(["set_key"])).join(firsts, "set_key"), "candidates")
+    scratch.drop(spark, "shingled")
     chosen = docs.join(candidates.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     sets = scratch(chosen.mapInPandas(_members, "set_key long, members array<long>").dropDuplicates(["set_key"]).join(candidates.select("set_key"), "set_key"), "members")
     sets = _viable(sets, scratch)
@@ -265,7 +267,7 @@ def similar_documents(documents: DataFrame) -> DataFrame:
     smallest = placed.groupBy("group").agg(F.min("first_id").alias("component_id"))
     found = saved(placed.join(smallest, "group").select("set_key", "component_id"), "components")
     scratch.drop(spark, *list(scratch.paths))
-    return rows.select("doc_id", "n_shingles", "set_key").join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return rows.join(found, "set_key", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
