@@ -10,6 +10,7 @@ from tests.compare import duck, mismatches
 CASES = {
     "dedup_latest": (hourly.dedup_latest, hourly.DEDUP_LATEST_SQL),
     "clean_bars": (hourly.clean_bars, hourly.CLEAN_BARS_SQL),
+    "daily_bars": (hourly.daily_bars, hourly.DAILY_BARS_SQL),
     "duplicate_count": (hourly.duplicate_count, hourly.DUPLICATE_COUNT_SQL),
     "dq_null_profile": (hourly.dq_null_profile, hourly.DQ_NULL_PROFILE_SQL),
     "late_bar_report": (hourly.late_bar_report, hourly.LATE_BAR_REPORT_SQL),
