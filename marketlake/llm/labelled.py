@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import texts
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, most: int) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable: Column, most: int, one_rate: bool = False) -> DataFrame:
     """About ``most`` labelled documents at the most of each class: ``doc_id, text, label, weight``.
 
+    With ``one_rate`` they are about ``most`` of all classes together, which keep their shares.
+
     A class over that size is thinned out, which changes the shares of the classes. ``weight`` makes up for it: how many
     labelled documents a row stands for, in units of the class that is thinned out least.
     Rows are picked by a hash of their id, so a rerun picks the same. Null and conflicting labels are left
@@ -21,7 +23,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, usable:
         .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min(label).alias("label"), F.max(label).alias("other"))
         .where("label = other").select("doc_id", F.col("label").cast("int").alias("label"))
     )
-    shares = {r["label"]: most / max(most, r["count"]) for r in known.groupBy("label").count().collect()}
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    shares = {value: most / max(most, sum(counts.values()) if one_rate else n) for value, n in counts.items()}
     share, fullest = F.lit(0.0), max(shares.values(), default=1.0)
     for value, part in shares.items():
         share = F.when(F.col("label") == value, part).otherwise(share)

@@ -1,4 +1,4 @@
-"""Toxicity by nearest labelled examples: exact TF-IDF cosine over telling terms, found in a block-max index."""
+"""Toxicity by nearest labelled examples: exact cosine over weighted words, found in an index with block maxima."""
 
 from __future__ import annotations
 
@@ -7,133 +7,141 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.blockmax import BlockMaxIndex
+from marketlake.llm.blockmax import NearestVectors
 from marketlake.llm.common import saved, texts
 from marketlake.llm.labelled import labelled_sample
 
 _MARKS = string.punctuation + "¡¿«»“”„’–—…"
-#: Lengths of the word beginnings that count as terms beside whole words: they catch inflected and compound forms.
-STEMS = (4, 5, 6)
-#: A term is telling when so many toxic examples hold it (and this share of them), and clean ones so much more rarely.
-LEAST_EXAMPLES, LEAST_SHARE, LEAST_RATIO = 3, 0.005, 6.0
-#: Least log-likelihood that a term's toxic examples are more than chance: among many rare words some favour a class.
-LEAST_GAIN = 10.0
+#: Words in fewer examples say nothing about a class yet.
+LEAST_EXAMPLES = 4
 NEIGHBOURS = 15
-#: Weight of the share of toxic examples among those without telling terms, which stands in for missing neighbours.
+#: Weight of the share of toxic examples among all, which stands in for missing neighbours.
 PRIOR_WEIGHT = 0.2
+#: Spellings of words that a task remembers before it starts anew.
+MOST_SPELLINGS = 300_000
 SCORE = "doc_id long, score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
 
-def _terms(words: Counter) -> Counter:
-    counts = Counter(words)
-    for word, n in words.items():
-        for size in STEMS:
-            if len(word) > size:
-                counts[word[:size] + "*"] += n
+def _words(text: str) -> Counter:
+    """Lower-cased words without the marks around them."""
+    counts = Counter(w.strip(_MARKS) for w in text.lower().split())
+    counts.pop("", None)
     return counts
 
 
-def _count(text: str) -> Counter:
-    """Terms of a text: lower-cased words without the marks around them, and their beginnings."""
-    return _terms(Counter(w.strip(_MARKS) for w in text.lower().split()))
+class Vocabulary:
+    """Turns texts into unit vectors over the words of the examples.
+
+    A word weighs as much as it is rare among all examples and as unevenly as it is spread over the two classes.
+    """
+
+    def __init__(self, weights: dict[str, float]):
+        self.ids = {word: i for i, word in enumerate(weights)}
+        self.weights = np.array(list(weights.values()), dtype=np.float32)
+        self.spellings: dict[str, int] = {}
+
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.spellings) > MOST_SPELLINGS:
+            self.spellings = {}
+        counts: dict[int, int] = {}
+        for word, n in Counter(text.lower().split()).items():
+            term = self.spellings.get(word)
+            if term is None:
+                term = self.spellings[word] = self.ids.get(word.strip(_MARKS), -1)
+            counts[term] = counts.get(term, 0) + n
+        counts.pop(-1, None)
+        terms = np.fromiter(counts, dtype=np.int32, count=len(counts))
+        weights = (1 + np.log(np.fromiter(counts.values(), dtype=np.float32, count=len(counts)))) * self.weights[terms]
+        return terms, weights / max(float(np.sqrt(weights @ weights)), 1e-12)
 
 
 class Examples:
-    """Labelled documents as unit TF-IDF vectors over the telling terms; ``weights`` are those of a clean and a toxic one."""
-
-    def __init__(self, ids: list[int], toxic: list[int], counts: list[dict], idf: dict[str, float], prior: float, weights: tuple[float, float]):
-        self.ids, self.toxic, self.idf, self.prior, self.weights = ids, toxic, idf, prior, weights
-        self.index = BlockMaxIndex([self.vector(c) for c in counts])
-        self.heads = {t[:4].rstrip("*") for t in idf}
-
-    def vector(self, counts: dict) -> dict[str, float]:
-        weights = {t: (1 + math.log(n)) * self.idf[t] for t, n in counts.items() if t in self.idf}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return {t: w / norm for t, w in weights.items()}
-
-    def score(self, text: str) -> tuple[float, list[dict]]:
-        words = text.lower().split()
-        starts = [(w, w.strip(_MARKS)) for w in set(words)]
-        telling = {w: bare for w, bare in starts if bare[:4] in self.heads and (bare in self.idf or any(bare[:n] + "*" in self.idf for n in STEMS))}
-        if not telling:
-            return self.prior, []
-        query = [(self.index.term_ids[t], w) for t, w in self.vector(_terms(Counter(telling[w] for w in words if w in telling))).items() if t in self.index.term_ids]
-        near = self.index.top(query, NEIGHBOURS)
-        clean, toxic = (weight * sum(s for i, s in near if (self.toxic[i] > 0) == kind) for kind, weight in enumerate(self.weights))
-        total, votes = clean + toxic + PRIOR_WEIGHT, toxic + PRIOR_WEIGHT * self.prior
-        return votes / total, [{"doc_id": self.ids[i], "toxic": self.toxic[i], "similarity": s} for i, s in near]
-
-
-def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 10_000) -> tuple:
-    """What ``Examples`` takes, from at most about ``most`` documents of each class.
-
-    The bounded sample, each text once, is counted in tasks; a second pass brings only the counts of telling terms here.
-    Wherever both classes are counted together, an example counts as many times as its class was thinned out.
+    """Labelled documents to search; ``prior`` is the share of toxic ones among them."""
+
+    def __init__(self, ids: list[int], toxic: list[int], vectors: list[tuple], vocabulary: Vocabulary, prior: float):
+        self.ids, self.toxic, self.vocabulary, self.prior = ids, toxic, vocabulary, prior
+        self.is_toxic = np.array([t > 0 for t in toxic], dtype=bool)
+        self.index = NearestVectors(vectors, len(vocabulary.ids))
+
+    def score(self, text: str) -> tuple[float, np.ndarray, np.ndarray]:
+        """Share of toxic examples among the nearest, weighted by similarity; then these examples and similarities."""
+        terms, weights = self.vocabulary.vector(text)
+        if not len(terms):
+            return self.prior, terms, weights
+        near, similar = self.index.top(terms, weights, NEIGHBOURS)
+        score = (similar @ self.is_toxic[near] + PRIOR_WEIGHT * self.prior) / (similar.sum() + PRIOR_WEIGHT)
+        return float(score), near, similar
+
+
+def labelled_examples(documents: DataFrame, labels: DataFrame, usable: Column, most: int = 4_000) -> Examples:
+    """Examples to compare texts with, from at most about ``most`` labelled documents.
+
+    The bounded sample, each text once, is counted in tasks; a second pass turns it into vectors. Both classes are
+    thinned out at one rate, so votes mean the same at every size. Examples without any word that ``LEAST_EXAMPLES`` of them share are left out; without examples every text scores 0.5.
     """
-    sample = saved(labelled_sample(documents, labels, "toxic", usable, most).dropDuplicates(["text"]), "examples")
-    weight = {0: 1.0, 1: 1.0} | {int(r["label"] > 0): r["weight"] for r in sample.select("label", "weight").distinct().collect()}
+    sample = saved(labelled_sample(documents, labels, "toxic", usable, most, one_rate=True).dropDuplicates(["text"]), "examples")
+    sizes = {False: 0, True: 0} | {r["toxic"]: r["count"] for r in sample.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
 
-    def terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = {0: Counter(), 1: Counter()}
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = {False: Counter(), True: Counter()}
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
-                held[int(label > 0)].update(_count(text).keys())
-                held[int(label > 0)][""] += 1
-        yield pd.DataFrame([(t, n, held[1][t]) for t, n in (held[0] + held[1]).items()], columns=["term", "n", "toxic"])
-
-    counts = sample.mapInPandas(terms, "term string, n long, toxic long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    counts = counts.where(F.col("n") >= LEAST_EXAMPLES)
-    total = counts.where("term = ''").first()
-    if total is None:
-        total = {"n": 0, "toxic": 0}
-    toxic, clean = max(1, total["toxic"]), max(1, total["n"] - total["toxic"])
-    ratio = (F.col("toxic") + 0.5) / toxic / ((F.col("n") - F.col("toxic") + 0.5) / clean)
-    standing = (F.col("n") - F.col("toxic")) * weight[0] + F.col("toxic") * weight[1]
-    everyone = (total["n"] - total["toxic"]) * weight[0] + total["toxic"] * weight[1]
-    telling = counts.withColumn("standing", standing).where((F.col("term") != "") & (F.col("toxic") >= max(LEAST_EXAMPLES, LEAST_SHARE * toxic)) & (ratio >= LEAST_RATIO) & (F.col("toxic") * F.log(F.col("toxic") / F.col("standing") * (toxic * weight[1] + clean * weight[0]) / toxic) >= LEAST_GAIN))
-    idf = {r["term"]: math.log((1 + everyone) / r["standing"]) for r in telling.orderBy(F.desc("toxic"), "term").limit(20_000).collect()}
-    known = documents.sparkSession.sparkContext.broadcast(idf)
-
-    def telling_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+                held[label > 0].update(_words(text).keys())
+        yield pd.DataFrame([(t, held[False][t], held[True][t]) for t in held[False] | held[True]], columns=["term", "clean", "toxic"])
+
+    counts = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    everyone = sum(sizes.values())
+    weights = {}
+    for term, clean, toxic in counts.where(F.col("clean") + F.col("toxic") >= LEAST_EXAMPLES).orderBy("term").collect():
+        ratio = (toxic + 0.5) / (sizes[True] + 1) / ((clean + 0.5) / (sizes[False] + 1))
+        weights[term] = math.log((1 + everyone) / (clean + toxic)) * abs(math.log(ratio))
+    vocabulary = Vocabulary(weights)
+    sent = documents.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[(t, n) for t, n in _count(x).items() if t in known.value] for x in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "terms": [[t for t, _ in f] for f in found], "counts": [[n for _, n in f] for f in found]})
+            found = [sent.value.vector(text) for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], "terms": [t.tobytes() for t, _ in found], "weights": [w.astype(np.float32).tobytes() for _, w in found]})
 
-    rows = sample.mapInPandas(telling_counts, "doc_id long, label int, terms array<string>, counts array<int>").orderBy("doc_id").collect()
-    told = [r for r in rows if r["terms"]]
-    silent = Counter(int(r["label"] > 0) for r in rows if not r["terms"])
-    prior = (silent[1] * weight[1] + 0.5) / (silent[0] * weight[0] + silent[1] * weight[1] + 1)
-    return [r["doc_id"] for r in told], [r["label"] for r in told], [dict(zip(r["terms"], r["counts"])) for r in told], idf, prior, (weight[0], weight[1])
+    rows = sample.mapInPandas(vectors, "doc_id long, label int, terms binary, weights binary").where(F.length("terms") > 0).orderBy("doc_id").collect()
+    unpacked = [(np.frombuffer(r["terms"], dtype=np.int32), np.frombuffer(r["weights"], dtype=np.float32)) for r in rows]
+    prior = (sizes[True] + 0.5) / (everyone + 1)
+    return Examples([r["doc_id"] for r in rows], [r["label"] for r in rows], unpacked, vocabulary, prior)
 
 
-def toxicity_scores(documents: DataFrame, examples: tuple) -> DataFrame:
+def toxicity_scores(documents: DataFrame, examples: Examples) -> DataFrame:
     """``doc_id``, a ``score`` from 0 to 1 and the labelled neighbours behind it, one row per document.
 
-    The score is the similarity-weighted share of toxic examples among the nearest ones. A text without telling
-    terms, an empty or a null one gets the share of toxic examples among labelled texts without them.
+    The score is the similarity-weighted share of toxic examples among the nearest ones. An empty or null text and
+    one without any word of the examples get the share of toxic ones among all examples. Repeated rows score alike.
     """
     sent = documents.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = Examples(*sent.value)
+        known = sent.value
         for batch in batches:
             scored = [known.score(text) for text in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _ in scored], "evidence": [e for _, e in scored]})
+            evidence = [[{"doc_id": known.ids[i], "toxic": known.toxic[i], "similarity": s} for i, s in zip(near.tolist(), similar.tolist())] for _, near, similar in scored]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": [s for s, _, _ in scored], "evidence": evidence})
 
     return texts(documents).mapInPandas(run, SCORE)
 
 
-def without_toxic(documents: DataFrame, examples: tuple, least: float = 0.7) -> DataFrame:
-    """The documents that score under ``least``, all columns kept; texts are scored where they lie, without a shuffle."""
+def without_toxic(documents: DataFrame, examples: Examples, least: float = 0.7) -> DataFrame:
+    """The documents that score under ``least``, all columns kept; texts are scored where they lie, without a shuffle.
+
+    Null and empty texts score as in ``toxicity_scores``, so they stay unless most examples are toxic.
+    """
     sent = documents.sparkSession.sparkContext.broadcast(examples)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Examples(*sent.value)
+        known = sent.value
         for batch in batches:
             yield batch.filter(pa.array([known.score(text or "")[0] < least for text in batch["text"].to_pylist()], type=pa.bool_()))
 

@@ -14,6 +14,7 @@ import tokenizers
 from pyspark.sql import functions as F
 
 from marketlake.llm import chat, language_model, leaks, nearest, packing, personal, quality, repeats, similar, toxicity
+from marketlake.llm.blockmax import NearestVectors
 
 DOCS = "doc_id long, text string, lang string, n_shingles int, text_key string"
 
@@ -211,6 +212,33 @@ def test_classifiers_tell_unseen_texts_apart(spark):
     assert [i for i in range(200, 400) if (good[i] >= 0.3) != (i % 3 > 0)] == []
 
 
+def test_nearest_vectors_equal_all_products():
+    rng = np.random.default_rng(3)
+    for n, k in ((0, 4), (3, 4), (500, 15)):
+        table = np.where(rng.random((n, 80)) < 0.2, rng.random((n, 80)) ** 4, 0).astype(np.float32)
+        table[n // 2 :: 7] = table[:1]  # repeated items tie
+        index = NearestVectors([(np.flatnonzero(v), v[v > 0]) for v in table], 80, block=16, weak=0.3)
+        for _ in range(40):
+            query = np.where(rng.random(80) < 0.3, rng.random(80) ** 4, 0)
+            items, products = index.top(np.flatnonzero(query), query[query > 0], k)
+            expected = table.astype(float) @ query
+            best = np.sort(expected[expected > 0])[::-1][:k]
+            assert np.allclose(products, best, atol=1e-5) and np.allclose(expected[items], best, atol=1e-5)
+            assert len(set(items.tolist())) == len(items)
+
+
+def test_toxic_documents_go_and_clean_odd_ones_stay(spark):
+    # Made up for the test: "zorgon fleebers" stands for toxic words.
+    rng = random.Random(8)
+    rows = [(i, words(rng, 40) + (" Zorgon, fleebers!" if i % 5 == 0 else ""), "x") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (200, None, "x"), (201, "", None), (3, rows[3][1], "x"), (None, "no id", "x")], "doc_id long, text string, score string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(100)], "doc_id long, toxic int")
+    kept = toxicity.without_toxic(docs, toxicity.labelled_examples(docs, labels, F.lit(True)))
+    assert kept.columns == docs.columns
+    left = sorted((r["doc_id"] if r["doc_id"] is not None else -1) for r in kept.collect())
+    assert left == sorted([-1, 3, 200, 201, *(i for i in range(200) if i % 5)])
+
+
 def test_bounded_samples_keep_the_shares_of_the_classes(spark):
     # Made up for the test: "zorgon" stands for a word that half of the toxic texts hold and, as they are many more, as many clean ones.
     rng = random.Random(6)
