@@ -9,9 +9,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from marketlake.plans import daily, hourly, logs, streams, tables, trading
+from marketlake.plans import daily, hourly, logs, paper_trading, research, streams, tables, trading
 
-MODULES = (hourly, daily, trading, logs, tables, streams)
+MODULES = (hourly, daily, trading, paper_trading, research, logs, tables, streams)
 
 
 def named_queries() -> dict:

@@ -134,3 +134,23 @@ def saved_state(closing: DataFrame, previous: DataFrame, as_of_col) -> DataFrame
     return closing.join(prev, "session_id", "left").select(
         "session_id", F.round(F.col("cash"), 8).alias("cash"), positions.alias("positions"), "total_trades",
         F.col("_created").alias("created_at"), as_of_col.alias("updated_at"))
+
+
+def portfolio_risk(state: DataFrame, valued: DataFrame, daily: DataFrame) -> DataFrame:
+    """What each account's holdings would have lost on the worst twentieth of the days in the price history.
+
+    ``daily`` holds one ``close`` per ticker and ``date``. ``var_95`` is the mildest loss of those days and
+    ``expected_shortfall`` their mean; both are 0 without history. Results are summed per account and day before
+    an account's days meet, so a group holds one number a day.
+    """
+    by_day = Window.partitionBy("ticker").orderBy("date")
+    newest = F.last("close").over(by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    moves = daily.select("ticker", "date", (newest * (F.col("close") / F.lag("close").over(by_day) - 1)).alias("move")).where("move is not null")
+    held = state.select("session_id", F.explode("positions").alias("p")).select("session_id", "p.ticker", "p.qty")
+    results = held.join(moves, "ticker").groupBy("session_id", "date").agg(F.sum(F.col("qty") * F.col("move")).alias("result"))
+    ordered = results.groupBy("session_id").agg(F.array_sort(F.collect_list("result")).alias("results"))
+    worst = ordered.select("session_id", F.size("results").cast("bigint").alias("days"), F.expr("slice(results, 1, cast(ceil(size(results) / 20) as int))").alias("worst"))
+    mean = F.aggregate("worst", F.lit(0.0), lambda total, x: total + x) / F.size("worst")
+    losses = worst.select("session_id", "days", (-F.element_at("worst", -1)).alias("var_95"), (-mean).alias("expected_shortfall"))
+    return (state.select("session_id").join(valued.select("session_id", "positions_value"), "session_id", "left").join(losses, "session_id", "left")
+            .na.fill(0).select("session_id", "positions_value", "days", "var_95", "expected_shortfall"))

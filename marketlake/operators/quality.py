@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlake.functions import nan_to_null, parse_iso_instant
-from marketlake.operators.bars import check_predicates
+from marketlake import AS_OF
+from marketlake.functions import as_of_literal, nan_to_null, parse_iso_instant
+from marketlake.operators.bars import check_predicates, passes_checks
 
 REPORT_CHECKS = ["non_empty", "null_ticker", "null_timestamp", "null_open", "null_high",
                  "null_low", "null_close", "high_below_low", "non_positive_price", "negative_volume"]
@@ -89,3 +90,24 @@ def late_bar_report(bronze: DataFrame, late_hours: int = 48) -> DataFrame:
         F.count_if(delay_us > F.lit(late_hours * 3600 * 1_000_000)).alias("late_rows"),
         F.max(delay_us / F.lit(3600.0 * 1_000_000)).alias("max_delay_hours"),
     )
+
+
+def missing_hours(deduped: DataFrame, as_of: str = AS_OF) -> DataFrame:
+    """Stretches of whole hours before ``as_of`` in which a ticker has no usable bar, from its first delivery on.
+
+    ``rejected_bars`` counts the bars that were delivered in a stretch but failed a check. Bars are counted per
+    ticker and hour first, so the windows hold at most one row an hour however many bars a ticker has.
+    """
+    hour = F.expr("INTERVAL 1 HOUR")
+    hours = deduped.where(F.col("timestamp") < as_of_literal(as_of)).groupBy("ticker", F.date_trunc("hour", "timestamp").alias("hour")).agg(
+        F.max(passes_checks()).alias("covered"), F.count_if(~passes_checks()).alias("failed"))
+    by_hour = Window.partitionBy("ticker").orderBy("hour")
+    # A covered hour opens a group that lasts until the next one.
+    grouped = hours.withColumn("group", F.count_if("covered").over(by_hour.rowsBetween(Window.unboundedPreceding, 0)))
+    groups = grouped.groupBy("ticker", "group").agg(
+        F.min("hour").alias("first"), F.coalesce(F.sum(F.when(~F.col("covered"), F.col("failed"))), F.lit(0)).alias("rejected_bars"))
+    start = F.when(F.col("group") == 0, F.col("first")).otherwise(F.col("first") + hour)
+    end = F.coalesce(F.lead("first").over(Window.partitionBy("ticker").orderBy("group")), as_of_literal(as_of))
+    gaps = groups.select("ticker", start.alias("gap_start"), end.alias("gap_end"), "rejected_bars").where("gap_start < gap_end")
+    length = (F.unix_timestamp("gap_end") - F.unix_timestamp("gap_start")) / 3600
+    return gaps.select("ticker", "gap_start", "gap_end", length.cast("bigint").alias("missing_hours"), "rejected_bars")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake import schemas
@@ -132,3 +132,34 @@ def asof_signal_snapshots(gold: DataFrame, first_run: str = "2025-01-01 01:00:00
     runs = F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 HOUR")))
     return (gold.select("ticker", *rest, runs.alias("_runs"))
             .select(F.explode("_runs").alias("run_at"), "ticker", *rest))
+
+
+VOTES = {"golden_cross": "signal_golden_cross", "macd": "signal_macd", "rsi": "signal_rsi", "bb": "signal_bb"}
+
+
+def signal_forward_returns(gold: DataFrame, horizons: tuple[int, ...] = (1, 24, 168)) -> DataFrame:
+    """Mean price change after each vote of every signal, ``horizons`` hours later, and the share of rises.
+
+    A bar is sold at the ticker's first bar at or after the horizon. Each bar asks for that price at its due time;
+    the answer lies in the same day or is the first close of the next day with bars. So windows cover one ticker's
+    day, and only one row a day is ordered over a ticker's whole history. ``gold`` is read twice.
+    """
+    composite = F.when(F.col("signal_composite") == "BUY", 1).when(F.col("signal_composite") == "SELL", -1).otherwise(0)
+    votes = F.struct(*(F.col(column).cast("int").alias(name) for name, column in VOTES.items()), composite.alias("composite"))
+    bar = F.struct(F.col("timestamp").alias("at"), F.lit(0).alias("horizon_hours"))
+    due = [F.struct((F.col("timestamp") + F.make_dt_interval(F.lit(0), F.lit(h))).alias("at"), F.lit(h).alias("horizon_hours")) for h in horizons]
+    events = gold.select("ticker", "close", votes.alias("votes"), F.explode(F.array(bar, *due)).alias("e")).select("ticker", "close", "votes", "e.*")
+    events = events.withColumn("day", F.date_trunc("day", "at")).withColumn("offered", F.when(F.col("horizon_hours") == 0, F.col("close")))
+
+    days = events.groupBy("ticker", "day").agg(F.min_by("offered", F.when(F.col("offered").isNotNull(), F.col("at"))).alias("opening"))
+    # Read backwards in time, so that the windows are running ones: the last price met is the next one offered.
+    after = Window.partitionBy("ticker").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    later = days.select("ticker", "day", F.last("opening", ignorenulls=True).over(after).alias("later"))
+    rest = Window.partitionBy("ticker", "day").orderBy(F.desc("at"), F.col("offered").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    asked = events.withColumn("same_day", F.last("offered", ignorenulls=True).over(rest)).where("horizon_hours > 0")
+    sold = asked.join(later, ["ticker", "day"]).withColumn("exit", F.coalesce("same_day", "later")).where("exit is not null")
+
+    change = F.col("exit") / F.col("close") - 1
+    each = F.explode(F.array(*(F.struct(F.lit(s).alias("signal"), F.col(f"votes.{s}").alias("vote")) for s in [*VOTES, "composite"])))
+    return sold.select("horizon_hours", change.alias("change"), each.alias("s")).groupBy("s.signal", "s.vote", "horizon_hours").agg(
+        F.count(F.lit(1)).alias("bars"), F.avg("change").alias("mean_return"), F.avg((F.col("change") > 0).cast("double")).alias("up_share"))

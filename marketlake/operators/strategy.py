@@ -86,3 +86,23 @@ def strategy_backtest(equity: DataFrame, hold: DataFrame, windows: tuple[int, ..
     return (grid.join(final, ["ticker", "window"], "left")
             .select("ticker", "window", F.coalesce("_bal", F.lit(initial)).alias("final_balance"),
                     F.coalesce("_tr", F.lit(0)).cast("int").alias("trades"), "buy_and_hold"))
+
+
+def walk_forward_backtest(equity: DataFrame, initial: float = 10000.0, fee_rate: float = 0.001) -> DataFrame:
+    """Each month trade the window with the greatest balance until then; one row per ticker and traded month.
+
+    Balances are compared at 4 places, ties go to the shortest window. Changing to a window that stands otherwise
+    than the one traded before costs the fee. Only month ends reach the windows over a ticker's history.
+    """
+    month_ends = equity.groupBy("ticker", "window", F.trunc("date", "month").alias("month")).agg(
+        F.max_by(F.struct("balance", "position"), "date").alias("end"))
+    before = F.lag("end").over(Window.partitionBy("ticker", "window").orderBy("month"))
+    rivals = month_ends.withColumn("before", before).where("before is not null")
+    chosen = rivals.groupBy("ticker", "month").agg(
+        F.max_by(F.struct("window", "before", "end"), F.struct(F.round("before.balance", 4), -F.col("window"))).alias("c")).select("ticker", "month", "c.*")
+    by_month = Window.partitionBy("ticker").orderBy("month")
+    stood = F.coalesce(F.lag("end.position").over(by_month), F.lit(0))
+    fee = F.when(F.col("before.position") != stood, 1 - fee_rate).otherwise(1.0)
+    factors = chosen.select("ticker", "month", "window", (F.col("end.balance") / F.col("before.balance") * fee).alias("factor"))
+    total = F.product("factor").over(by_month.rowsBetween(Window.unboundedPreceding, 0))
+    return factors.select("ticker", "month", "window", (initial * total).alias("balance"))
