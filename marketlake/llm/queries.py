@@ -59,7 +59,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     prepare(spark)
     found = personal.personal_spans(load(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, rank=rank: s["rank"] == rank)).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(personal.KINDS)]
+    ranks = F.transform("base", lambda s: s["rank"])
+    counts = [(F.size(ranks) - F.size(F.array_remove(ranks, rank))).cast("long").alias(f"n_{kind}") for rank, kind in enumerate(personal.KINDS)]
     return found.select(
         "doc_id", *counts, F.sha2(personal.written(F.col("base")), 256).alias("base_sha256"),
         personal.written(F.array_sort(F.concat("base", "learnt"))).alias("spans"), F.size("learnt").cast("long").alias("n_learnt"),

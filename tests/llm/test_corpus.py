@@ -13,7 +13,7 @@ import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
-from marketlake.llm import chat, language_model, leaks, nearest, packing, personal, quality, repeats, similar, toxicity
+from marketlake.llm import chat, language_model, leaks, nearest, packing, personal, quality, queries, repeats, similar, toxicity
 from marketlake.llm.blockmax import NearestVectors
 
 DOCS = "doc_id long, text string, lang string, n_shingles int, text_key string"
@@ -96,6 +96,14 @@ def test_personal_data_matches_plain_patterns(spark):
     assert found[1] == "ip:6:14,ip:31:38" and found[2] == "card:4:23" and found[3].startswith("phone:5:") and found[4] == found[5] == ""
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made up for the test: addresses and numbers that belong to nobody.
+    texts = ["8.8.8.8 then a@b.example and c@d.example", "card 4111 1111 1111 1111", "call +1 (555) 010-9999, +1 (555) 010-9998", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, rows)) == [(0, 2, 1, 0, 0), (1, 0, 0, 1, 0), (2, 0, 0, 0, 2), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
+
+
 def test_masking_keeps_columns_and_other_text(spark):
     # Made up for the test.
     docs = spark.createDataFrame([(1, "to x@y.example now", "k"), (2, "clean", "k"), (3, None, "k")], "doc_id long, text string, text_key string")
