@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake import schemas
 from marketlake.operators import bars
-from marketlake.sources import store, tables
+from marketlake.sources import folders, store, tables
 
 
 def silver_rows(spark, specs):
@@ -115,3 +115,24 @@ def test_bronze_folders_with_other_columns_are_refused(spark):
         .write.partitionBy(*store.PARTITION_COLUMNS).parquet(root)
     with pytest.raises(tables.SchemaMismatch):
         tables.read_bronze_folders(spark, root)
+
+
+def test_each_partition_is_one_file_that_changes_replace(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    # Made-up names for the test: some must be escaped in a folder's name, null and empty ones share a folder.
+    names = ["A/B", "x=1 %", "é:[]", "007", "", None]
+    df = spark.createDataFrame([(t, i % 2, i) for i, t in enumerate(names * 4)], "ticker string, day int, n int")
+    parts = ["ticker", "day"]
+    store.write_partitioned(df, path, parts)
+
+    def stored():
+        return sorted((r.ticker or "", r.day, r.n) for r in spark.read.schema(df.schema).parquet(path).collect())
+
+    files = [f for folder, _, names in os.walk(path) for f in names if folder != path]
+    assert len(files) == 6 and set(files) == {folders.FILE}
+    assert stored() == sorted((r.ticker or "", r.day, r.n) for r in df.collect())
+    # A file that another writer added is merged into the one.
+    df.where("ticker = '007'").withColumn("n", F.col("n") + 100).write.mode("append").partitionBy(*parts).parquet(path)
+    store.compact(spark, path, df.schema, order="n", partition_by=parts)
+    assert len(stored()) == 28
+    assert {r.files for r in store.partition_files(spark, path, df.schema, partition_by=parts).collect()} == {1}
