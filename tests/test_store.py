@@ -136,3 +136,17 @@ def test_each_partition_is_one_file_that_changes_replace(spark):
     store.compact(spark, path, df.schema, order="n", partition_by=parts)
     assert len(stored()) == 28
     assert {r.files for r in store.partition_files(spark, path, df.schema, partition_by=parts).collect()} == {1}
+
+
+def test_whole_tables_are_read_folder_by_folder(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    # Made-up rows for the test: names that folders escape, a null one, and a file that lacks a column.
+    df = spark.createDataFrame([(t, d, d * 10, None) for t in ("A/B", "007", None) for d in (1, 2)], "ticker string, day tinyint, n int, note string")
+    store.write_partitioned(df.drop("note"), path, ["ticker", "day"])
+    got = store.read_table(spark, path, df.schema)
+    # Spark's scan resolves all partitions in one place, in quadratic time.
+    assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.schema == df.schema and sorted(map(str, got.collect())) == sorted(map(str, df.collect()))
+    only = df.where("ticker = 'A/B' and day = 2").select("ticker", "day")
+    assert [tuple(r) for r in store.read_table(spark, path, df.schema, only=only).collect()] == [("A/B", 2, 20, None)]
+    assert {(r.ticker, r.n) for r in store.read_table(spark, path, df.schema, [f"T{i}" for i in range(20)] + ["007"]).collect()} == {("007", 10), ("007", 20)}
