@@ -92,6 +92,19 @@ def test_upsert_removes_rows_and_empties_partitions(spark):
     assert {r.close for r in store.read_table(spark, path, schemas.SILVER).collect()} == {10.6, 1.0}
 
 
+def test_emptied_partitions_are_sought_among_removed_rows_only(spark, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    base = silver_rows(spark, [("AAA", d, 1, 10.0 + d) for d in range(1, 9)] + [("BBB", 1, h, 5.0) for h in (1, 2)])
+    store.write_partitioned(base, path)
+    reads, read = [], store.read_table
+    monkeypatch.setattr(store, "read_table", lambda *args, **named: reads.append(named) or read(*args, **named))
+    store.upsert(spark, silver_rows(spark, [("BBB", 1, 3, 6.0)]), path, schemas.SILVER, removed=base.limit(0))
+    assert len(reads) == 1
+    store.upsert(spark, silver_rows(spark, [("BBB", 1, 4, 7.0)]), path, schemas.SILVER, removed=base.where("ticker = 'AAA' and day < 8 or close = 5.0"))
+    assert sorted(r.close for r in read(spark, path, schemas.SILVER).collect()) == [6.0, 7.0, 18.0]
+    assert store.partition_files(spark, path, schemas.SILVER).count() == 2
+
+
 def test_bronze_folders_are_pruned_by_ticker_and_day(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
     # Made-up bars for the test; two tickers look like a number and a date.
