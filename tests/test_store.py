@@ -163,3 +163,16 @@ def test_whole_tables_are_read_folder_by_folder(spark):
     only = df.where("ticker = 'A/B' and day = 2").select("ticker", "day")
     assert [tuple(r) for r in store.read_table(spark, path, df.schema, only=only).collect()] == [("A/B", 2, 20, None)]
     assert {(r.ticker, r.n) for r in store.read_table(spark, path, df.schema, [f"T{i}" for i in range(20)] + ["007"]).collect()} == {("007", 10), ("007", 20)}
+
+
+def test_all_tickers_bronze_folders_are_read_folder_by_folder(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="run-"), "bronze")
+    # Made-up bars for the test; one ticker looks like a number.
+    rows = [(dt.datetime(2025, 12, d, 5), 1.0, 2.0, 0.5, 1.5, None, t, "x") for t in ("007", "AAA") for d in (28, 30, 30)]
+    df = spark.createDataFrame(rows, schemas.BRONZE)
+    store.write_partitioned(df.withColumns({"year": F.year("timestamp"), "month": F.month("timestamp"), "day": F.dayofmonth("timestamp")}), root)
+    with open(os.path.join(root, "ticker=AAA/year=2025/month=12/day=28/broken.parquet"), "w") as file:
+        file.write("not parquet")
+    got = tables.read_bronze_folders(spark, root, since=F.to_timestamp(F.lit("2025-12-30 00:00:00")))
+    assert "FileScan" not in got._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, got.collect())) == sorted(map(str, df.where("day(timestamp) = 30").collect()))
