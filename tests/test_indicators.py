@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators import bars, indicators
+from marketlake.plans import hourly
 
 T0 = dt.datetime(2025, 3, 1, 0, 0)
 
@@ -51,6 +54,21 @@ def test_six_bar_example(spark):
         assert r.signal_composite == "HOLD"
 
 
+def test_mean_closes_are_exact_at_any_price(spark):
+    closes = [0.00000001, 123456789.12345678, 0.1, 99999.995, 2e9, 1.005, 33.333333333333, 7.0]
+    rows = gold_of(spark, bronze_rows(spark, closes))
+    for i, row in enumerate(rows):
+        last = [Decimal(repr(c)).quantize(Decimal("1e-12")) for c in closes[max(0, i - 4) : i + 1]]
+        assert row.sma_5 == int((sum(last) / len(last) * 10**8).to_integral_value(ROUND_HALF_UP)) / 1e8
+
+
+def test_generated_code_is_short_enough_for_the_jvm_to_compile(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    bronze_rows(spark, [10, 11, 12]).write.parquet(f"{folder}/bronze_bars.parquet")
+    assert hourly.gold_features(spark, folder).count() == 3
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
 def test_flat_series_and_zero_first_volume(spark):
     df = bronze_rows(spark, [5] * 8, volumes=[0, 0, 10, 10, 10, 10, 10, 10])
     rows = gold_of(spark, df)
