@@ -15,6 +15,7 @@ from marketlake.session import run_folder
 from marketlake.sources import store
 
 SCAN_TICKERS = " qvx, zz9 "
+SUMMARY_COLUMNS = ["ticker", "timestamp", "close", "volume"]
 
 
 def scan_bronze(spark: SparkSession, data_dir: str, tickers: str = SCAN_TICKERS) -> DataFrame:
@@ -48,7 +49,7 @@ def silver_backfill_job(spark: SparkSession, bronze_df: DataFrame, silver_path:
     store.write_partitioned(good, silver_path)
     # Quarantined bars are few; one folder per ticker keeps them in a handful of files.
     store.write_partitioned(bad, quarantine_path, ["ticker"])
-    silver_back = store.read_table(spark, silver_path, schemas.SILVER)
+    silver_back = store.read_table(spark, silver_path, schemas.SILVER, columns=["ticker", "timestamp"])
     quarantined = spark.read.parquet(quarantine_path)
     counts = quality.duplicate_count(bronze_df)
     per_silver = silver_back.groupBy("ticker").agg(F.count(F.lit(1)).alias("silver_rows"),
@@ -86,7 +87,7 @@ def silver_refresh_job(spark: SparkSession, bronze_df: DataFrame, silver_path: s
             store.upsert(spark, batch, silver_path, schemas.SILVER)
             touched = batch.select(*store.PARTITION_COLUMNS).distinct()
             store.compact(spark, silver_path, schemas.SILVER, only=touched)
-            reports.ticker_summary(store.read_table(spark, silver_path, schemas.SILVER)) \
+            reports.ticker_summary(store.read_table(spark, silver_path, schemas.SILVER, columns=SUMMARY_COLUMNS)) \
                 .write.mode("overwrite").parquet(f"{silver_path}_summary")
     finally:
         deduped.unpersist()
@@ -121,7 +122,7 @@ def gold_refresh_job(spark: SparkSession, silver_df: DataFrame, gold_path: str,
     kept = spark.read.schema(schemas.GOLD).parquet(staged)
     store.upsert(spark, kept, gold_path, schemas.GOLD)
     store.publish_snapshot(signals.latest_per_ticker(kept), snapshot_path)
-    signals.signal_distribution(store.read_table(spark, gold_path, schemas.GOLD)) \
+    signals.signal_distribution(store.read_table(spark, gold_path, schemas.GOLD, columns=["ticker", "signal_composite"])) \
         .write.mode("overwrite").parquet(f"{gold_path}_distribution")
     return kept
 
@@ -147,7 +148,7 @@ def gold_backfill_job(spark: SparkSession, silver_df: DataFrame, gold_path: str,
     """Rebuild gold over the whole clean history (overwrite) and report signal counts per ticker."""
     gold = indicators.gold_features(silver_df, as_of, block_rows_for(spark, silver_df if sizing is None else sizing))
     store.write_partitioned(gold, gold_path)
-    return signals.signal_counts(store.read_table(spark, gold_path, schemas.GOLD))
+    return signals.signal_counts(store.read_table(spark, gold_path, schemas.GOLD, columns=["ticker", "timestamp", "signal_composite"]))
 
 
 def gold_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,15 @@ def test_upsert_touches_only_batch_partitions(spark):
     assert sorted(os.listdir(os.path.join(path, "ticker=BBB", "year=2025", "month=3", "day=1"))) == untouched
 
 
+def test_only_named_columns_are_read(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    store.write_partitioned(silver_rows(spark, [("AAA", 1, 1, 10.0), ("BBB", 2, 1, 20.0)]), path)
+    since = F.lit(dt.datetime(2025, 3, 2))
+    assert store.read_table(spark, path, schemas.SILVER, since=since, columns=["close", "ticker"]).collect() == [(20.0, "BBB")]
+    assert store.read_table(spark, path, schemas.SILVER, "aaa", columns=["close"]).collect() == [(10.0,)]
+    assert store.read_table(spark, path, schemas.SILVER, "zzz", columns=["close"]).columns == ["close"]
+
+
 def test_upsert_on_missing_table_writes_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
     store.upsert(spark, silver_rows(spark, [("AAA", 1, 1, 10.0)]), path, schemas.SILVER)
