@@ -172,11 +172,13 @@ def hourly_refresh(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> Da
     """End-to-end hourly lane: silver backfill, gold refresh over stored silver, the snapshot."""
     folder = run_folder(spark, "hourly")
     silver_path = f"{folder}/silver"
-    silver_backfill_job(spark, bronze(spark, data_dir), silver_path, f"{folder}/quarantine", as_of)
+    raw = bronze(spark, data_dir)
+    silver_backfill_job(spark, raw, silver_path, f"{folder}/quarantine", as_of)
     since = as_of_literal(as_of) - F.make_dt_interval(F.lit(90))
     stored = store.read_table(spark, silver_path, schemas.SILVER, since=since)
-    reports.ticker_summary(stored).write.mode("overwrite").parquet(f"{folder}/silver_summary")
-    gold_refresh_job(spark, stored, f"{folder}/gold", f"{folder}/snapshot", as_of)
+    reports.ticker_summary(store.read_table(spark, silver_path, schemas.SILVER, since=since, columns=SUMMARY_COLUMNS)) \
+        .write.mode("overwrite").parquet(f"{folder}/silver_summary")
+    gold_refresh_job(spark, stored, f"{folder}/gold", f"{folder}/snapshot", as_of, sizing=raw)
     return store.read_snapshot(spark, f"{folder}/snapshot")
 
 
