@@ -60,8 +60,8 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, folder:
     kept = spark.read.schema(schemas.GOLD).parquet(fresh_path)
     store.upsert(spark, kept, gold_path, schemas.GOLD)
     if store.exists(spark, gold_path):
-        latest = signals.latest_per_ticker(bars.filter_lookback(
-            store.read_table(spark, gold_path, schemas.GOLD), as_of, hours=fresh_hours))
+        since = as_of_literal(as_of) - F.make_dt_interval(F.lit(0), F.lit(fresh_hours))
+        latest = signals.latest_per_ticker(store.read_table(spark, gold_path, schemas.GOLD, since=since, columns=schemas.SNAPSHOT_COLUMNS))
         store.publish_snapshot(latest, f"{folder}/snapshot")
 
 
