@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,14 @@ def test_only_named_columns_are_read(spark):
     assert store.read_table(spark, path, schemas.SILVER, "zzz", columns=["close"]).columns == ["close"]
 
 
+def test_small_partition_files_have_no_dictionaries(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
+    store.write_partitioned(silver_rows(spark, [("AAA", 1, h, 10.0 + h) for h in range(3)]), path)
+    file = pq.ParquetFile(os.path.join(path, "ticker=AAA", "year=2025", "month=3", "day=1", folders.FILE))
+    assert file.metadata.num_rows == 3
+    assert not any(file.metadata.row_group(0).column(i).has_dictionary_page for i in range(file.metadata.num_columns))
+
+
 def test_upsert_on_missing_table_writes_batch(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-"), "silver")
     store.upsert(spark, silver_rows(spark, [("AAA", 1, 1, 10.0)]), path, schemas.SILVER)
