@@ -3,7 +3,7 @@
 Written out in full, a conversation's examples repeat its earlier turns once per reply. Here the
 examples of a conversation share one rendered transcript instead: each example stores the part that
 it adds, and its context is all that the conversation's earlier rows hold, ``context_chars`` long.
-``with_context`` joins the two where a trainer wants whole examples.
+``whole_examples`` writes them out for the trainer, each with all its context.
 """
 
 from __future__ import annotations
@@ -89,12 +89,26 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=names).astype({"conv_id": "Int64", "reply_start": "Int64", "reply_end": "Int64"})
 
 
+def whole_examples(examples: DataFrame) -> DataFrame:
+    """Every example written out: ``text`` holds all earlier turns too, and the reply span counts from its start.
+
+    Turns after a conversation's last reply give one more row, without a reply span. The rows of a conversation
+    stand together in one task, in order.
+    """
+    turn = Window.partitionBy("conv_id").orderBy("example")
+    earlier = F.array_join(F.collect_list("text").over(turn.rowsBetween(Window.unboundedPreceding, -1)), "")
+    written = examples.select(
+        "conv_id", "example", "context_chars", F.concat(earlier, "text").alias("text"),
+        *((F.col("context_chars") + F.col(c)).alias(c) for c in ("reply_start", "reply_end")),
+        F.lead("example").over(turn).isNull().alias("last"),
+    )
+    return written.where("reply_start is not null or last").drop("last")
+
+
 def with_context(examples: DataFrame) -> DataFrame:
-    """Whole examples: ``prompt`` holds all earlier turns and those up to the reply, ``reply`` the text to train on."""
-    earlier = Window.partitionBy("conv_id").orderBy("example").rowsBetween(Window.unboundedPreceding, -1)
-    context = F.array_join(F.collect_list("text").over(earlier), "")
-    return examples.withColumn("context", context).where("reply_start is not null").select(
-        "conv_id", "example", F.concat("context", F.expr("substring(text, 1, reply_start)")).alias("prompt"),
+    """Examples as pairs: ``prompt`` holds all earlier turns and those up to the reply, ``reply`` the text to train on."""
+    return whole_examples(examples).where("reply_start is not null").select(
+        "conv_id", "example", F.expr("substring(text, 1, reply_start)").alias("prompt"),
         F.expr("substring(text, reply_start + 1, reply_end - reply_start)").alias("reply"),
     )
 
@@ -103,33 +117,37 @@ DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss
 
 
 def transcript_digests(examples: DataFrame) -> DataFrame:
-    """Read examples back: per conversation the turns, the text under the loss mask and the rendered length."""
+    """Read whole examples back: per conversation the turns, the text under the loss masks and the length of all examples.
+
+    The turns are those of the conversation's last example, which holds all of them.
+    """
+    names = [x.split()[0] for x in DIGEST.split(", ")]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        conv, state = None, None
+        conv, last, replies, sizes = None, None, None, None
         for batch in batches:
             out = []
             for c, text, start, end in zip(batch["conv_id"], batch["text"], batch["reply_start"], batch["reply_end"]):
                 c = None if pd.isna(c) else int(c)
-                if state is None or c != conv:
-                    if state:
-                        out.append(_digest(conv, state))
-                    conv, state = c, [0, hashlib.sha256(), 0, hashlib.sha256(), 0]
-                for role, said in read_turns(text):
-                    state[0] += 1
-                    state[1].update(f"{role}\n{said}\n".encode("utf-8", "replace"))
+                if last is None or c != conv:
+                    if last is not None:
+                        out.append(_digest(conv, last, replies, sizes))
+                    conv, replies, sizes = c, hashlib.sha256(), [0, 0]
                 if not pd.isna(start):
                     reply = unescape(text[int(start) : int(end)])
-                    state[2] += len(reply)
-                    state[3].update(reply.encode("utf-8", "replace"))
-                state[4] += len(text)
-            yield pd.DataFrame(out, columns=[x.split()[0] for x in DIGEST.split(", ")]).astype({"conv_id": "Int64"})
-        if state:
-            yield pd.DataFrame([_digest(conv, state)], columns=[x.split()[0] for x in DIGEST.split(", ")]).astype({"conv_id": "Int64"})
-
-    ordered = examples.repartition("conv_id").sortWithinPartitions("conv_id", "example")
+                    replies.update(reply.encode("utf-8", "replace"))
+                    sizes[0] += len(reply)
+                sizes[1] += len(text)
+                last = text
+            yield pd.DataFrame(out, columns=names).astype({"conv_id": "Int64"})
+        if last is not None:
+            yield pd.DataFrame([_digest(conv, last, replies, sizes)], columns=names).astype({"conv_id": "Int64"})
+
+    ordered = whole_examples(examples).sortWithinPartitions("conv_id", "example")
     return ordered.select("conv_id", "text", "reply_start", "reply_end").mapInPandas(run, DIGEST)
 
 
-def _digest(conv, state) -> tuple:
-    return conv, state[0], state[1].hexdigest(), state[2], state[3].hexdigest(), state[4]
+def _digest(conv: int | None, last: str, replies, sizes: list[int]) -> tuple:
+    turns = read_turns(last)
+    said = hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode("utf-8", "replace"))
+    return conv, len(turns), said.hexdigest(), sizes[0], replies.hexdigest(), sizes[1]

@@ -133,6 +133,17 @@ def test_chat_examples_read_back(spark):
     assert whole[1]["prompt"].startswith(whole[0]["prompt"] + whole[0]["reply"])
 
 
+def test_chat_digests_read_whole_examples(spark):
+    # Made-up turns: two replies, then a turn without one.
+    turns = [(1, 0, "user", "q"), (1, 1, "assistant", "one"), (1, 2, "user", "<|end|>"), (1, 3, "assistant", "two"), (1, 4, "user", "bye")]
+    examples = chat.chat_examples(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    texts = [r["text"] for r in chat.whole_examples(examples).orderBy("example").collect()]
+    assert [[text for _, text in chat.read_turns(t)] for t in texts] == [["q", "one"], ["q", "one", "<|end|>", "two"], ["q", "one", "<|end|>", "two", "bye"]]
+    got = chat.transcript_digests(examples).first()
+    said = "".join(f"{role}\n{text}\n" for _, _, role, text in turns)
+    assert got[1:] == (5, hashlib.sha256(said.encode()).hexdigest(), 6, hashlib.sha256(b"onetwo").hexdigest(), sum(map(len, texts)))
+
+
 def test_packing_loses_nothing_and_leaves_no_gaps(spark):
     rng = random.Random(5)
     pieces = [(i, 0, 0, rng.choice([1, 300, 512, 700, 1024, rng.randint(1, 1024)]), i) for i in range(3000)]
